@@ -20,32 +20,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.records import LINE_KEY, level_column, one_row_per_line
 from loglens.plans.report import report_aggregates, rows_from_aggregates, write_report_folders
 from loglens.settings import DEFAULTS, JobSettings
+from loglens.storage import read_parquet_or_none
 
 UNCATALOGUED_BATCH = 1 << 40
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def merge_new_rows(spark: SparkSession, rows: DataFrame, table_path: str,
                    key: list[str]) -> DataFrame:
     """Append to the Parquet table at ``table_path`` the rows whose ``key`` it
     does not hold yet, and return the whole table. Loading the same rows
     again adds nothing."""
-    current = _read_or_none(spark, table_path)
+    current = read_parquet_or_none(spark, table_path)
     new = rows if current is None else rows.join(current.select(*key), key, "left_anti")
     new.write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path)
@@ -72,7 +63,7 @@ def _batches_of(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, list[int
 
 
 def _committed(spark: SparkSession, state_dir: str) -> set[int]:
-    commits = _read_or_none(spark, f"{state_dir}/commits")
+    commits = read_parquet_or_none(spark, f"{state_dir}/commits")
     return set() if commits is None else {r["batch"] for r in commits.collect()}
 
 
