@@ -22,8 +22,22 @@ def first_match(line: Column | str, regex: str) -> Column:
     return F.regexp_substr(_col(line), F.lit(regex))
 
 
+_PLAIN = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789 _-,:;=/@#%'\"<>!~`")
+
+
+def is_plain_literal(regex: str) -> bool:
+    """True when ``regex`` has no metacharacter, so it only matches itself."""
+    return bool(regex) and all(ch in _PLAIN for ch in regex)
+
+
 def contains_match(line: Column | str, regex: str) -> Column:
-    """True when ``regex`` matches anywhere in the line."""
+    """True when ``regex`` matches anywhere in the line.
+
+    A regex without metacharacters is a plain substring test, which Spark
+    runs without the regex engine.
+    """
+    if is_plain_literal(regex):
+        return _col(line).contains(regex)
     return _col(line).rlike(regex)
 
 

@@ -5,7 +5,8 @@ Every function here takes ``(spark, tables_dir)``, reads the tables it needs
 the operators with the default parameters and returns the result DataFrame.
 Jobs whose output is a report or a quarantine table also write it, below a
 fresh folder of the checkpoint root (see ``loglens.storage``); their result
-is checkpointed first so the write and the caller share one computation.
+is written once as a table first, so the report and the caller share one
+computation.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from loglens.plans import incremental
 from loglens.sources import reports as report_io
 from loglens.sources import tables
 from loglens.settings import DEFAULTS
-from loglens.storage import ensure_checkpoint_dir, fresh_dir
+from loglens.storage import ensure_checkpoint_dir, fresh_dir, materialize
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,9 +28,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _written_report(spark: SparkSession, df: DataFrame, folder: str, key: str, value: str,
                     order) -> DataFrame:
-    """Checkpoint a small result, write it as report ``folder``, return it."""
-    ensure_checkpoint_dir(spark)
-    done = df.checkpoint(eager=True)
+    """Write a small result as report ``folder`` and return it."""
+    done = materialize(spark, df, "result")
     out = f"{fresh_dir(spark, 'report')}/{folder}"
     report_io.write_report(done, out, key, value, order)
     return done
@@ -37,9 +37,7 @@ def _written_report(spark: SparkSession, df: DataFrame, folder: str, key: str, v
 
 def _written_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write rows as a Parquet table in a fresh folder and return the table."""
-    path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return materialize(spark, df, purpose)
 
 
 # Job 1 to Job 4 and the ranking, with their report folders.
@@ -89,7 +87,7 @@ def rank_written_interval_report(spark: SparkSession, tables_dir: str) -> DataFr
     root = fresh_dir(spark, "report")
     report_io.write_report(counts, f"{root}/job2", "interval_label", "n", ["interval_label"])
     read_back = report_io.read_interval_counts(spark, f"{root}/job2")
-    ranked = intervals.rank_intervals(read_back).checkpoint(eager=True)
+    ranked = materialize(spark, intervals.rank_intervals(read_back), "result")
     report_io.write_report(ranked, f"{root}/job2Part2", "interval_label", "n", ["position"])
     return ranked
 
@@ -263,7 +261,7 @@ def rank_saved_interval_reports(spark: SparkSession, tables_dir: str) -> DataFra
     raw = tables.read_interval_reports(spark, tables_dir)
     root = fresh_dir(spark, "ranked-reports")
     saved_reports.quarantined_report_lines(raw).write.parquet(f"{root}/quarantine")
-    ranked = saved_reports.rank_saved_interval_reports(raw).checkpoint(eager=True)
+    ranked = materialize(spark, saved_reports.rank_saved_interval_reports(raw), "result")
     saved_reports.write_ranked_reports(ranked, f"{root}/ranked")
     return ranked
 

@@ -136,7 +136,9 @@ def partition_by_chunk(df: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN,
     tagged = df.withColumn("_chunk", chunk.cast("bigint")).withColumn(
         "_block", F.floor(F.col("_chunk") / F.lit(fanout)).cast("bigint")
     )
-    return tagged.repartition("source", "_chunk").dropDuplicates(["source", "_chunk", order])
+    # All columns derive from the line, so copies are identical rows and a
+    # hash-based distinct drops them within the existing partitioning.
+    return tagged.repartition("source", "_chunk").distinct()
 
 
 def assign_cursor_intervals(
@@ -210,14 +212,18 @@ def assign_cursor_intervals(
         f"`{f.name}` {f.dataType.simpleString()}" for f in errors.schema.fields
     ) + ", k bigint"
 
-    def label_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    def label_chunk(pdf: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty:
+            return pdf[carried].assign(k=pd.Series(dtype="int64"))
         pdf = pdf.sort_values(order)
-        k = walk(pdf["second_of_day"].to_numpy(dtype=np.int64), ends, int(pdf["start_k"].iat[0]))
+        k = walk(pdf["second_of_day"].to_numpy(dtype=np.int64), ends, int(start["start_k"].iat[0]))
         out = pdf[carried].copy()
         out["k"] = k
         return out
 
-    # chunk_start holds one row per chunk. The lines are already partitioned
-    # by (source, _chunk), so the join and the grouped walk move no lines.
-    joined = chunked.join(chunk_start, ["source", "_chunk"])
-    return joined.groupBy("source", "_chunk").applyInPandas(label_chunk, out_schema)
+    # chunk_start holds one row per chunk. Co-grouping it with the lines, which
+    # are already partitioned by (source, _chunk), moves no lines, and the
+    # lines' exchange is shared with the summary stage.
+    return chunked.groupBy("source", "_chunk").cogroup(
+        chunk_start.groupBy("source", "_chunk")
+    ).applyInPandas(label_chunk, out_schema)

@@ -20,8 +20,15 @@ LINE_KEY = ["source", "offset"]
 
 
 def one_row_per_line(df: DataFrame) -> DataFrame:
-    """Keep one row per ``(source, offset)``; copies of a line are identical."""
-    return df.dropDuplicates(LINE_KEY)
+    """Keep one row per ``(source, offset)``.
+
+    Every column of ``df`` must be the key or derived from the line, so the
+    rows of copies are identical and ``distinct`` keeps exactly one. Unlike
+    ``dropDuplicates`` on the key, which carries other columns through
+    ``first()`` and falls back to a sort-based aggregate for strings, this
+    plans as a hash aggregate with a map-side partial step.
+    """
+    return df.distinct()
 
 
 def time_column(cfg: JobSettings = DEFAULTS, line: str = "line") -> Column:

@@ -43,3 +43,12 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder and return the
+    table. Later readers share that one computation, and its lineage ends at
+    the files, so a lost executor costs a re-read rather than a re-run."""
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
