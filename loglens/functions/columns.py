@@ -30,6 +30,17 @@ def is_plain_literal(regex: str) -> bool:
     return bool(regex) and all(ch in _PLAIN for ch in regex)
 
 
+def literal_alternatives(regex: str) -> list[str] | None:
+    """The words of a regex that is a plain alternation such as
+    ``(INFO|DEBUG|ERROR|WARN)``; None for any other regex. Such a regex can
+    only ever match one of these words, which bounds the number of groups."""
+    body = regex[1:-1] if regex.startswith("(") and regex.endswith(")") else regex
+    words = body.split("|")
+    if all(is_plain_literal(w) for w in words):
+        return words
+    return None
+
+
 def contains_match(line: Column | str, regex: str) -> Column:
     """True when ``regex`` matches anywhere in the line.
 

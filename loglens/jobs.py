@@ -204,9 +204,7 @@ def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     so loading the same lines again adds no rows."""
     ensure_checkpoint_dir(spark)
     recs = records.log_records(_lines(spark, tables_dir))
-    table = fresh_dir(spark, "records")
-    incremental.merge_new_rows(spark, recs, table, ["source", "offset"])
-    return incremental.merge_new_rows(spark, recs, table, ["source", "offset"])
+    return incremental.merge_new_rows(spark, recs, fresh_dir(spark, "records"), ["source", "offset"])
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

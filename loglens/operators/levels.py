@@ -152,9 +152,11 @@ def max_match_length_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) ->
 def longest_token_lines_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     """Every pattern line whose last token is the longest of its level.
 
-    The per-level maxima are one row per level value, so they join back to the
-    pattern lines without moving those lines across the cluster; only the few
-    winning lines are then de-duplicated.
+    The maxima hold one row per level. When the level regex is a plain
+    alternation of words, that bound is proven and the maxima are broadcast,
+    so the pattern lines never move; otherwise adaptive execution picks the
+    join from the measured size. Only the few winning lines are then
+    de-duplicated.
     """
     picked = lines.where(C.contains_match("line", cfg.pattern_regex)).select(
         "source",
@@ -164,7 +166,9 @@ def longest_token_lines_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS)
         C.last_token_length("line").alias("last_token_length"),
     ).where(F.col("level").isNotNull())
     maxima = picked.groupBy("level").agg(F.max("last_token_length").alias("last_token_length"))
-    winners = picked.join(F.broadcast(maxima), ["level", "last_token_length"], "left_semi")
+    bounded = C.literal_alternatives(cfg.level_regex) is not None
+    winners = picked.join(F.broadcast(maxima) if bounded else maxima,
+                          ["level", "last_token_length"], "left_semi")
     return one_row_per_line(winners).select(
         "level", "source", "offset", "last_token_length", "line"
     )

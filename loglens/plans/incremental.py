@@ -7,6 +7,9 @@ copies inside a batch is enough.
 
 State lives in a folder on shared storage:
 
+``staged/batch=<n>``  the lines of batch ``n``, written once in one pass, so a
+                      batch reads only its own partition
+``staged-done``       marker written after staging completes
 ``state/batch=<n>``   the full merged state after batch ``n`` (small tables)
 ``commits``           one row per finished batch, appended after its state
 
@@ -50,16 +53,27 @@ def landing_batches(files: DataFrame) -> DataFrame:
     )
 
 
-def _batches_of(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Lines tagged with their batch, and the batch numbers in order."""
-    batches = landing_batches(files)
-    tagged = lines.join(batches, "source", "left").withColumn(
-        "batch", F.coalesce(F.col("batch"), F.lit(UNCATALOGUED_BATCH))
-    )
-    catalogued = sorted(r["batch"] for r in batches.select("batch").distinct().collect())
-    uncatalogued = lines.select("source").join(files.select("source"), "source", "left_anti")
-    order = catalogued + ([UNCATALOGUED_BATCH] if not uncatalogued.isEmpty() else [])
-    return tagged, order
+def _staged_batches(spark: SparkSession, lines: DataFrame, files: DataFrame,
+                    state_dir: str) -> tuple[DataFrame, list[int]]:
+    """Lines partitioned by batch on storage, and the batch numbers in order.
+
+    The lines are tagged with their file's batch (a join with the one-row-
+    per-file catalog) and written once, partitioned by batch; a restart
+    reuses them once the staging marker exists.
+    """
+    staged_path = f"{state_dir}/staged"
+    if read_parquet_or_none(spark, f"{state_dir}/staged-done") is None:
+        batches = landing_batches(files)
+        tagged = lines.join(batches, "source", "left").withColumn(
+            "batch", F.coalesce(F.col("batch"), F.lit(UNCATALOGUED_BATCH))
+        )
+        tagged.write.mode("overwrite").partitionBy("batch").parquet(staged_path)
+        spark.createDataFrame([(1,)], "done INT").write.mode("overwrite").parquet(
+            f"{state_dir}/staged-done"
+        )
+    staged = spark.read.parquet(staged_path)
+    order = sorted(r["batch"] for r in staged.select("batch").distinct().collect())
+    return staged, order
 
 
 def _committed(spark: SparkSession, state_dir: str) -> set[int]:
@@ -85,7 +99,7 @@ def run_batches(spark: SparkSession, lines: DataFrame, files: DataFrame, state_d
     to ``state/batch=<n>`` and read back, so the next batch starts from files
     rather than a growing lineage. Returns the final state.
     """
-    tagged, order = _batches_of(lines, files)
+    staged, order = _staged_batches(spark, lines, files, state_dir)
     done = _committed(spark, state_dir)
     state = None
     for batch in order:
@@ -93,7 +107,7 @@ def run_batches(spark: SparkSession, lines: DataFrame, files: DataFrame, state_d
         if batch in done:
             state = spark.read.parquet(path)
             continue
-        batch_lines = tagged.where(F.col("batch") == batch).drop("batch")
+        batch_lines = staged.where(F.col("batch") == batch).drop("batch")
         new_state = step(batch_lines, state)
         new_state.write.mode("overwrite").parquet(path)
         state = spark.read.parquet(path)
