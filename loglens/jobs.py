@@ -14,7 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import catalog, intervals, levels, quality, records, saved_reports, sweep
+from loglens.operators import (
+    catalog,
+    incidents,
+    intervals,
+    levels,
+    quality,
+    records,
+    saved_reports,
+    sweep,
+)
 from loglens.plans import incremental
 from loglens.sources import reports as report_io
 from loglens.sources import tables
@@ -187,6 +196,14 @@ def cursor_grid_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.cursor_grid_mismatch(_lines(spark, tables_dir))
 
 
+def error_message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.error_message_templates(_lines(spark, tables_dir))
+
+
+def error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.error_bursts(_lines(spark, tables_dir))
+
+
 # Strict runs: fail on the first line lacking a needed field.
 
 def strict_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,17 @@ def _error_predicate(cfg: JobSettings, require_pattern: bool):
     return cond
 
 
+def assign_grid_intervals(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
+    """Add the grid interval ``k`` of ``second_of_day``; rows before
+    ``first_start`` (or without a time) are dropped."""
+    return df.withColumn("k", _grid_k("second_of_day", cfg)).where(F.col("k").isNotNull())
+
+
+def with_interval_label(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
+    """Add ``interval_label`` for the interval index ``k``."""
+    return df.withColumn("interval_label", label_of("k", cfg))
+
+
 def error_lines(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     """Every error line with its time of day and level (either may be NULL)."""
     picked = lines.where(C.contains_match("line", cfg.error_regex)).select(
@@ -102,8 +113,11 @@ def _label_counts(keyed: DataFrame, cfg: JobSettings, *keys: str) -> DataFrame:
     return labelled.groupBy(*keys, "interval_label").agg(F.sum("n").alias("n"))
 
 
-def _grid_keys(lines: DataFrame, cfg: JobSettings, require_pattern: bool = False,
-               extra: tuple[str, ...] = ()) -> DataFrame:
+def grid_keys(lines: DataFrame, cfg: JobSettings, require_pattern: bool = False,
+              extra: tuple[str, ...] = ()) -> DataFrame:
+    """``(source, offset, *extra, k)``: one row per error line with its grid
+    interval; lines before ``first_start`` or without a time are dropped.
+    With ``on_malformed='fail'`` any line without a valid time fails the job."""
     t = require_time(cfg) if cfg.on_malformed == "fail" else time_column(cfg)
     if cfg.on_malformed == "fail":
         # The time guard must run on every line, error or not, so it comes
@@ -133,7 +147,7 @@ def error_counts_by_interval(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     if mode == GRID:
-        keyed = _grid_keys(lines, cfg, require_pattern)
+        keyed = grid_keys(lines, cfg, require_pattern)
         counts = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
         return counts.select(label_of("k", cfg).alias("interval_label"), "n")
     errors = timed_error_lines(lines, cfg, require_pattern)
@@ -141,9 +155,16 @@ def error_counts_by_interval(
     return _label_counts(keyed.select("k"), cfg)
 
 
+def pattern_error_counts_by_interval(lines: DataFrame, cfg: JobSettings = DEFAULTS,
+                                     mode: str = GRID) -> DataFrame:
+    """Error lines that also contain the pattern, per interval; in cursor mode
+    the cursor walks only those lines."""
+    return error_counts_by_interval(lines, cfg, mode, require_pattern=True)
+
+
 def error_counts_by_interval_by_source(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     """``(source, interval_label, n)`` with grid intervals."""
-    keyed = _grid_keys(lines, cfg)
+    keyed = grid_keys(lines, cfg)
     counts = keyed.groupBy("source", "k").agg(F.count(F.lit(1)).alias("n"))
     return counts.select("source", label_of("k", cfg).alias("interval_label"), "n")
 
