@@ -41,6 +41,20 @@ from loglens.storage import ensure_checkpoint_dir, read_parquet_or_none
 
 LOG_LINE_SCHEMA = "source STRING, offset BIGINT, line STRING"
 CURSOR_BUCKETS = 64
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+IN_MEMORY_PROVIDER = (
+    "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+)
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep de-duplication state in Spark's RocksDB state store (on local
+    disk, checkpointed incrementally) unless the session chose a provider.
+    Copies can arrive any time later, so that state grows with the lines a
+    query uses and should not live on the JVM heap."""
+    if spark.conf.get(STATE_STORE_KEY, IN_MEMORY_PROVIDER) == IN_MEMORY_PROVIDER:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -239,6 +253,7 @@ def run_from_landing(spark: SparkSession, job: str, landing_dir: str, work_dir:
     """Run one of the ``STARTERS`` over everything landed so far and return
     its output table. Running again with the same ``work_dir`` resumes from
     the checkpoint and only processes files that landed since."""
+    use_disk_state(spark)
     lines = read_landing(spark, landing_dir, files_per_batch)
     query = STARTERS[job](lines, f"{work_dir}/checkpoint", f"{work_dir}/table", cfg)
     run_until_caught_up(query)
@@ -259,6 +274,7 @@ def run_cursor_from_landing(spark: SparkSession, landing_dir: str, work_dir: str
 def run_error_windows_from_landing(spark: SparkSession, landing_dir: str, files: DataFrame,
                                    work_dir: str, cfg: JobSettings = DEFAULTS,
                                    files_per_batch: int = 1) -> DataFrame:
+    use_disk_state(spark)
     lines = read_landing(spark, landing_dir, files_per_batch)
     query = stream_error_windows(lines, files, f"{work_dir}/checkpoint", f"{work_dir}/table", cfg)
     run_until_caught_up(query)
