@@ -286,6 +286,9 @@ SELECT interval_label, n,
 FROM counts
 """
 
+# Records plus the ``cursor`` CTE (timed error lines with their cursor k).
+CURSOR_RECORDS_SQL = (_RECURSIVE_RECORDS_SQL + _CURSOR_CTE.format(where=_TIMED_ERRORS)).rstrip()
+
 CURSOR_INTERVAL_ASSIGNMENT_SQL = _RECURSIVE_RECORDS_SQL + _CURSOR_CTE.format(where=_TIMED_ERRORS) + f"""
 SELECT source, "offset", second_of_day, k, {interval_label_sql('k')} AS interval_label FROM cursor
 """

@@ -5,7 +5,7 @@
 ``try_reflect``), and only the valid rows are brought to the driver, as job
 parameters. A sweep then evaluates every set in *one* scan of the lines: each
 line yields an array of per-set results, which is exploded into
-``(setting_id, ...)`` rows. Sets are taken ``SETTINGS_PER_SCAN`` at a time, so
+``(setting_id, ...)`` rows; a regex shared by several sets runs once per line. Sets are taken ``SETTINGS_PER_SCAN`` at a time, so
 a long table costs more scans, never a cross join of lines and sets.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
-from loglens.operators.records import in_time_range, level_column, one_row_per_line, time_column
+from loglens.operators.records import in_time_range, level_column, time_column
 from loglens.settings import JobSettings
 
 SETTINGS_PER_SCAN = 16
@@ -77,30 +77,71 @@ def valid_settings(settings: DataFrame) -> list[tuple[int, JobSettings]]:
     ]
 
 
-PerSet = Callable[[JobSettings], tuple[Column, dict[str, Column]]]
+class LineFields:
+    """Per-line fields shared by all parameter sets of a sweep.
+
+    Each distinct regex (and the token length) becomes one column of a single
+    code-generated projection, so a regex that several sets use runs once per
+    line, whatever the number of sets.
+    """
+
+    def __init__(self) -> None:
+        self.exprs: dict[tuple, tuple[str, Column]] = {}
+
+    def _get(self, key: tuple, make: Callable[[], Column]) -> Column:
+        if key not in self.exprs:
+            self.exprs[key] = (f"_f{len(self.exprs)}", make())
+        return F.col(self.exprs[key][0])
+
+    def time(self, cfg: JobSettings) -> Column:
+        return self._get(("time", cfg.time_regex), lambda: time_column(cfg))
+
+    def level(self, cfg: JobSettings) -> Column:
+        return self._get(("level", cfg.level_regex), lambda: level_column(cfg))
+
+    def has(self, regex: str) -> Column:
+        return self._get(("has", regex), lambda: C.contains_match("line", regex))
+
+    def token_length(self) -> Column:
+        return self._get(("len",), lambda: C.last_token_length("line"))
+
+    def columns(self) -> list[Column]:
+        return [expr.alias(name) for name, expr in self.exprs.values()]
+
+
+PerSet = Callable[[LineFields, JobSettings], tuple[Column, dict[str, Column]]]
 
 
 def _sweep_rows(lines: DataFrame, sets: list[tuple[int, JobSettings]], per_set: PerSet,
-                keep_line_key: bool) -> DataFrame:
+                one_per_line: bool) -> DataFrame:
     """Exploded per-set hits ``(setting_id, *payload)`` of every line.
 
-    ``per_set(cfg)`` gives the condition a line must meet under that set and
-    the payload columns it contributes. Lines meeting no condition produce no
-    row.
+    ``per_set(fields, cfg)`` gives the condition a line must meet under that
+    set and the payload columns it contributes. Lines meeting no condition
+    produce no row. With ``one_per_line`` the copies of a line are dropped
+    *before* the explode, on ``(source, offset, hits)``: the shuffle then
+    carries each line once with its small array of per-set results, not once
+    per set.
     """
     parts = []
     for i in range(0, len(sets), SETTINGS_PER_SCAN):
-        group = sets[i:i + SETTINGS_PER_SCAN]
-        structs = []
-        for sid, cfg in group:
-            cond, payload = per_set(cfg)
-            fields = [F.lit(sid).cast("bigint").alias("setting_id")]
-            fields += [v.alias(k) for k, v in payload.items()]
-            structs.append(F.when(cond, F.struct(*fields)))
-        hits = F.filter(F.array(*structs), lambda x: x.isNotNull())
-        key = ["source", "offset"] if keep_line_key else []
-        exploded = lines.select(*key, F.explode(hits).alias("h")).select(*key, "h.*")
-        parts.append(exploded)
+        fields = LineFields()
+        entries, any_hit = [], F.lit(False)
+        for sid, cfg in sets[i:i + SETTINGS_PER_SCAN]:
+            cond, payload = per_set(fields, cfg)
+            values = [F.lit(sid).cast("bigint").alias("setting_id")]
+            values += [v.alias(k) for k, v in payload.items()]
+            entries.append(F.when(cond, F.struct(*values)))
+            any_hit = any_hit | F.coalesce(cond, F.lit(False))
+        base = lines.select("source", "offset", *fields.columns())
+        row = F.struct(F.array(*entries).alias("hits"), any_hit.alias("any_hit"))
+        # Exploding the one-element array keeps the filter above the
+        # projection; pushed below it, the filter would re-run the regexes.
+        per_line = base.select("source", "offset", F.inline(F.array(row))).where("any_hit")
+        if one_per_line:
+            per_line = per_line.select("source", "offset", "hits").distinct()
+        exploded = per_line.select(F.explode("hits").alias("h")).where(F.col("h").isNotNull())
+        parts.append(exploded.select("h.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -116,12 +157,11 @@ def sweep_pattern_counts(lines: DataFrame, sets: list[tuple[int, JobSettings]])
     """Job 1 per set: ``(setting_id, level, n)``."""
     _empty_guard(sets)
 
-    def per_set(cfg: JobSettings):
-        cond = in_time_range(time_column(cfg), cfg) & C.contains_match("line", cfg.pattern_regex)
-        return cond, {"level": level_column(cfg)}
+    def per_set(f: LineFields, cfg: JobSettings):
+        cond = in_time_range(f.time(cfg), cfg) & f.has(cfg.pattern_regex)
+        return cond, {"level": f.level(cfg)}
 
-    hits = _sweep_rows(lines, sets, per_set, keep_line_key=True)
-    hits = hits.dropDuplicates(["setting_id", "source", "offset"])
+    hits = _sweep_rows(lines, sets, per_set, one_per_line=True)
     counts = hits.groupBy("setting_id", "level").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("level").isNotNull())
 
@@ -130,12 +170,11 @@ def sweep_level_counts(lines: DataFrame, sets: list[tuple[int, JobSettings]]) ->
     """Job 3 per set: ``(setting_id, level, n)``."""
     _empty_guard(sets)
 
-    def per_set(cfg: JobSettings):
-        level = level_column(cfg)
+    def per_set(f: LineFields, cfg: JobSettings):
+        level = f.level(cfg)
         return level.isNotNull(), {"level": level}
 
-    hits = _sweep_rows(lines, sets, per_set, keep_line_key=True)
-    hits = hits.dropDuplicates(["setting_id", "source", "offset"])
+    hits = _sweep_rows(lines, sets, per_set, one_per_line=True)
     return hits.groupBy("setting_id", "level").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -143,14 +182,13 @@ def sweep_max_token_length(lines: DataFrame, sets: list[tuple[int, JobSettings]]
     """Job 4 per set: ``(setting_id, level, max_length)``; a maximum needs no
     de-duplication."""
     _empty_guard(sets)
-    length = C.last_token_length("line")
 
-    def per_set(cfg: JobSettings):
-        level = level_column(cfg)
-        cond = level.isNotNull() & C.contains_match("line", cfg.pattern_regex)
-        return cond, {"level": level, "len": length}
+    def per_set(f: LineFields, cfg: JobSettings):
+        level = f.level(cfg)
+        cond = level.isNotNull() & f.has(cfg.pattern_regex)
+        return cond, {"level": level, "len": f.token_length()}
 
-    hits = _sweep_rows(lines, sets, per_set, keep_line_key=False)
+    hits = _sweep_rows(lines, sets, per_set, one_per_line=False)
     return hits.groupBy("setting_id", "level").agg(F.max("len").alias("max_length"))
 
 
@@ -158,14 +196,12 @@ def sweep_error_intervals(lines: DataFrame, sets: list[tuple[int, JobSettings]])
     """Job 2 with grid intervals per set: ``(setting_id, interval_label, n)``."""
     _empty_guard(sets)
 
-    def per_set(cfg: JobSettings):
-        t = time_column(cfg)
-        k = C.grid_interval(t, cfg.first_start, cfg.first_end, cfg.step_seconds)
-        cond = C.contains_match("line", cfg.error_regex) & k.isNotNull()
+    def per_set(f: LineFields, cfg: JobSettings):
+        k = C.grid_interval(f.time(cfg), cfg.first_start, cfg.first_end, cfg.step_seconds)
+        cond = f.has(cfg.error_regex) & k.isNotNull()
         return cond, {"k": k}
 
-    hits = _sweep_rows(lines, sets, per_set, keep_line_key=True)
-    hits = hits.dropDuplicates(["setting_id", "source", "offset"])
+    hits = _sweep_rows(lines, sets, per_set, one_per_line=True)
     counts = hits.groupBy("setting_id", "k").agg(F.count(F.lit(1)).alias("n"))
     label = None
     for sid, cfg in sets:
