@@ -1,8 +1,8 @@
 """The lagging error-interval cursor, computed in parallel.
 
-Job 2 as originally coded walks each file's error lines in order with a
-cursor ``c`` that starts at 0 and moves one interval forward whenever a line's
-time is later than the end of interval ``c``::
+Job 2's lagging cursor walks each file's error lines in order with a cursor
+``c`` that starts at 0 and moves one interval forward whenever a line's time
+is later than the end of interval ``c``::
 
     E(c) = (first_end + step * c) mod 86400
     c    = c + 1  if t > E(c)

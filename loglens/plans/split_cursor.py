@@ -1,11 +1,11 @@
-"""Job 2 exactly as a split-by-split engine runs it.
-
-The original job kept its interval cursor in each map task, so the cursor
-started again at 0 at the start of every input split. Here the splits are the
-ones Spark's text scan chooses (``spark.sql.files.maxPartitionBytes``): a
-``mapInPandas`` walks each scan partition's error lines in file order and
-restarts the cursor whenever a new file split begins. The counts therefore
-depend on how the input is split, as they did originally.
+"""Job 2 with a cursor that restarts at every input split.
+
+A job that keeps its interval cursor in the state of each task that reads a
+split starts the cursor again at 0 at the start of every split. Here the
+splits are the ones Spark's text scan chooses
+(``spark.sql.files.maxPartitionBytes``): a ``mapInPandas`` walks each scan
+partition's error lines in file order and restarts the cursor whenever a new
+file split begins. The counts therefore depend on how the input is split.
 """
 
 from __future__ import annotations

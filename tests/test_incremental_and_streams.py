@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from loglens.operators import intervals, levels, records
@@ -89,3 +90,32 @@ def test_stream_quarantine_once_per_line(spark, scratch_dir):
     expected = records.find_malformed_lines(lines)
     assert normalise(tuple(r) for r in got.select("source", "offset", "line", "reason").collect()) \
         == normalise(tuple(r) for r in expected.collect())
+
+
+def test_error_windows_close_behind_the_watermark(spark, scratch_dir):
+    # Made-up error lines of one file dated 2026-03-05 by the catalog.
+    source = "/var/log/shards/2026-03-05/h/app.0.log"
+    files = spark.createDataFrame(
+        [(source, "app", datetime.date(2026, 3, 5))],
+        "source string, service string, log_date date")
+
+    def rows(pairs):
+        return [(source, off, f"{clock}.000 [t] ERROR a - e") for off, clock in pairs]
+
+    first = rows([(i, f"10:{i:02d}:00") for i in range(21)])
+    second = rows([(100 + i, f"10:{30 + i:02d}:00") for i in range(11)]
+                  + [(200, "09:58:00"), (201, "10:07:00")]) + [first[12]]
+    landing = os.path.join(scratch_dir, "landing")
+    schema = "source string, offset bigint, line string"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(landing + "/part=0")
+    work = os.path.join(scratch_dir, "work")
+    streaming.run_error_windows_from_landing(spark, landing, files, work)
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(landing + "/part=1")
+    got = streaming.run_error_windows_from_landing(spark, landing, files, work)
+    counts = {r["window_start"].strftime("%H:%M"): r["n"] for r in got.collect()}
+    # 09:58 arrives after the watermark (10:05) and is dropped; 10:07 is late
+    # but within it; the copy of 10:12 counts once; windows from 10:25 on are
+    # still open when the input ends.
+    assert {k: v for k, v in counts.items() if k < "10:25"} == {
+        "10:00": 5, "10:05": 6, "10:10": 5, "10:15": 5, "10:20": 1}
+    assert "09:55" not in counts
