@@ -4,9 +4,8 @@ Every function here takes ``(spark, tables_dir)``, reads the tables it needs
 (``log_lines``, ``log_files``, ``run_settings``, ``interval_reports``), runs
 the operators with the default parameters and returns the result DataFrame.
 Jobs whose output is a report or a quarantine table also write it, below a
-fresh folder of the checkpoint root (see ``loglens.storage``); their result
-is written once as a table first, so the report and the caller share one
-computation.
+fresh folder of the checkpoint root (see ``loglens.storage``), and return
+what they wrote, read back: the result is computed once, by the write.
 """
 
 from __future__ import annotations
@@ -36,12 +35,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _written_report(spark: SparkSession, df: DataFrame, folder: str, key: str, value: str,
-                    order) -> DataFrame:
-    """Write a small result as report ``folder`` and return it."""
-    done = materialize(spark, df, "result")
+                    order, value_type: str = "bigint") -> DataFrame:
+    """Write a small result as report ``folder`` and return it, read back
+    from the report file: the result is computed once, by the write."""
     out = f"{fresh_dir(spark, 'report')}/{folder}"
-    report_io.write_report(done, out, key, value, order)
-    return done
+    report_io.write_report(df, out, key, value, order)
+    return report_io.read_report(spark, out, key, value, value_type)
 
 
 def _written_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -63,7 +62,7 @@ def level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def max_token_length_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = levels.max_token_length_by_level(_lines(spark, tables_dir))
-    return _written_report(spark, df, "job4", "level", "max_length", ["level"])
+    return _written_report(spark, df, "job4", "level", "max_length", ["level"], "int")
 
 
 def error_counts_by_interval_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,16 +75,21 @@ def error_counts_by_interval_cursor(spark: SparkSession, tables_dir: str) -> Dat
     return _written_report(spark, df, "job2", "interval_label", "n", ["interval_label"])
 
 
+def _ranked_report(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """Write the job2Part2 report and return its rows with their positions."""
+    ranked = intervals.rank_intervals(counts)
+    written = _written_report(spark, ranked, "job2Part2", "interval_label", "n", ["position"])
+    return intervals.rank_intervals(written)
+
+
 def ranked_error_intervals_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = intervals.error_counts_by_interval(_lines(spark, tables_dir), mode="grid")
-    ranked = intervals.rank_intervals(counts)
-    return _written_report(spark, ranked, "job2Part2", "interval_label", "n", ["position"])
+    return _ranked_report(spark, counts)
 
 
 def ranked_error_intervals_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = intervals.error_counts_by_interval(_lines(spark, tables_dir), mode="cursor")
-    ranked = intervals.rank_intervals(counts)
-    return _written_report(spark, ranked, "job2Part2", "interval_label", "n", ["position"])
+    return _ranked_report(spark, counts)
 
 
 def rank_written_interval_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,9 +100,11 @@ def rank_written_interval_report(spark: SparkSession, tables_dir: str) -> DataFr
     root = fresh_dir(spark, "report")
     report_io.write_report(counts, f"{root}/job2", "interval_label", "n", ["interval_label"])
     read_back = report_io.read_interval_counts(spark, f"{root}/job2")
-    ranked = materialize(spark, intervals.rank_intervals(read_back), "result")
+    ranked = intervals.rank_intervals(read_back)
     report_io.write_report(ranked, f"{root}/job2Part2", "interval_label", "n", ["position"])
-    return ranked
+    return intervals.rank_intervals(
+        report_io.read_report(spark, f"{root}/job2Part2", "interval_label", "n")
+    )
 
 
 def intervals_latest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
