@@ -18,8 +18,9 @@ large share of all lines. Instead the walk is an associative scan:
 * Each file is cut into chunks of ``chunk_span`` bytes of offset. Every chunk's
   transfer function is computed in parallel (stage 1).
 * Chunks are composed in order inside blocks of ``fanout`` chunks, and blocks
-  in order per file, which gives each chunk's starting cursor (stage 2). No
-  group ever holds more than ``fanout`` rows of ``P`` integers.
+  in order per file, which gives each chunk's starting cursor (stages 2 to 4,
+  array functions in the JVM over one small row per chunk). No group ever
+  holds more than ``fanout`` rows of ``P`` integers.
 * Every chunk is walked again from its known start to label its lines
   (stage 3).
 
@@ -141,6 +142,40 @@ def partition_by_chunk(df: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN,
     return tagged.repartition("source", "_chunk").distinct()
 
 
+def composed_transfer(sorted_items: str, period: int) -> Column:
+    """Transfer of a run of stretches: ``sorted_items`` is an array of
+    structs with an ``adv`` array, in walk order. For each start residue the
+    cursor is carried through every stretch, adding its advances."""
+    def through(r):
+        def step(acc, item):
+            moved = item["adv"][acc["res"]]
+            return F.struct(
+                F.pmod(acc["res"] + moved, F.lit(period)).cast("int").alias("res"),
+                (acc["a"] + moved).cast("bigint").alias("a"),
+            )
+
+        zero = F.struct(r.cast("int").alias("res"), F.lit(0).cast("bigint").alias("a"))
+        return F.aggregate(F.col(sorted_items), zero, step, lambda acc: acc["a"])
+
+    return F.transform(F.sequence(F.lit(0), F.lit(period - 1)), through)
+
+
+def start_points(sorted_items: str, start_k: Column, period: int) -> Column:
+    """Cursor value at the start of each stretch of ``sorted_items`` (structs
+    with an ``adv`` array, in walk order) when the first starts at
+    ``start_k``."""
+    def step(acc, item):
+        moved = item["adv"][F.pmod(acc["k"], F.lit(period)).cast("int")]
+        return F.struct(
+            (acc["k"] + moved).cast("bigint").alias("k"),
+            F.concat(acc["starts"], F.array(acc["k"])).alias("starts"),
+        )
+
+    zero = F.struct(start_k.cast("bigint").alias("k"),
+                    F.array().cast("array<bigint>").alias("starts"))
+    return F.aggregate(F.col(sorted_items), zero, step, lambda acc: acc["starts"])
+
+
 def assign_cursor_intervals(
     errors: DataFrame,
     cfg: JobSettings = DEFAULTS,
@@ -175,37 +210,27 @@ def assign_cursor_intervals(
         "source", "_block", "_chunk"
     ).applyInPandas(summarize, "source string, _block bigint, _chunk bigint, adv array<int>")
 
-    def block_transfer(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk")
-        _, total = compose([np.asarray(a, dtype=np.int64) for a in pdf["adv"]], 0)
-        return pd.DataFrame(
-            {"source": [pdf["source"].iat[0]], "_block": [int(pdf["_block"].iat[0])],
-             "adv": [total.astype(np.int32)]}
-        )
-
-    blocks = transfers.groupBy("source", "_block").applyInPandas(
-        block_transfer, "source string, _block bigint, adv array<int>"
+    period = len(ends)
+    # Stages 2 to 4 compose one small array per chunk; they run in the JVM.
+    chunk_list = F.array_sort(F.collect_list(F.struct("_chunk", "adv")))
+    blocks = transfers.groupBy("source", "_block").agg(chunk_list.alias("cs")).select(
+        "source", "_block", composed_transfer("cs", period).alias("adv")
     )
-
-    def block_starts(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_block")
-        starts, _ = compose([np.asarray(a, dtype=np.int64) for a in pdf["adv"]], 0)
-        return pd.DataFrame({"source": pdf["source"], "_block": pdf["_block"], "start_k": starts})
-
-    block_start = blocks.groupBy("source").applyInPandas(
-        block_starts, "source string, _block bigint, start_k bigint"
+    block_list = F.array_sort(F.collect_list(F.struct("_block", "adv")))
+    block_start = (
+        blocks.groupBy("source").agg(block_list.alias("bs"))
+        .select("source", "bs", start_points("bs", F.lit(0).cast("bigint"), period).alias("st"))
+        .select("source", "bs", F.posexplode("st").alias("i", "start_k"))
+        .select("source", F.col("bs")[F.col("i")]["_block"].alias("_block"), "start_k")
+    )
+    chunk_start = (
+        transfers.join(block_start, ["source", "_block"])
+        .groupBy("source", "_block")
+        .agg(F.max("start_k").alias("start_k"), chunk_list.alias("cs"))
+        .select("source", "cs", start_points("cs", F.col("start_k"), period).alias("st"))
+        .select("source", "cs", F.posexplode("st").alias("i", "start_k"))
+        .select("source", F.col("cs")[F.col("i")]["_chunk"].alias("_chunk"), "start_k")
     )
-
-    def chunk_starts(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk")
-        starts, _ = compose(
-            [np.asarray(a, dtype=np.int64) for a in pdf["adv"]], int(pdf["start_k"].iat[0])
-        )
-        return pd.DataFrame({"source": pdf["source"], "_chunk": pdf["_chunk"], "start_k": starts})
-
-    chunk_start = transfers.join(block_start, ["source", "_block"]).groupBy(
-        "source", "_block"
-    ).applyInPandas(chunk_starts, "source string, _chunk bigint, start_k bigint")
 
     carried = list(errors.columns)
     out_schema = ", ".join(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators import intervals, levels, records
+from loglens.operators.cursor import assign_cursor_intervals
 from loglens.operators.intervals import label_of
 from loglens.settings import DEFAULTS, JobSettings
 
@@ -148,6 +149,9 @@ def test_cursor_across_many_chunks_and_blocks(spark):
     whole = intervals.cursor_interval_assignment(lines).orderBy("offset").collect()
     tiny = intervals.cursor_interval_assignment(lines, chunk_span=150).orderBy("offset").collect()
     assert [r["k"] for r in whole] == [r["k"] for r in tiny]
+    errors = intervals.timed_error_lines(lines)
+    blocks = assign_cursor_intervals(errors, chunk_span=150, fanout=2).orderBy("offset").collect()
+    assert [r["k"] for r in whole] == [r["k"] for r in blocks]
     ends = [(36300 + 300 * k) % 86400 for k in range(400)]
     k, expected = 0, []
     for t in times:
