@@ -16,19 +16,22 @@ large share of all lines. Instead the walk is an associative scan:
   *transfer function*: for each start residue ``r`` in ``0..P-1``, how many
   times the cursor advances over the stretch.
 * Each file is cut into chunks of ``chunk_span`` bytes of offset. Every chunk's
-  transfer function is computed in parallel (stage 1).
+  transfer function is computed in parallel (stage 1), in time close to
+  linear in the chunk's lines (see ``chunk_transfer``).
 * Chunks are composed in order inside blocks of ``fanout`` chunks, and blocks
   in order per file, which gives each chunk's starting cursor (stages 2 to 4,
   array functions in the JVM over one small row per chunk). No group ever
   holds more than ``fanout`` rows of ``P`` integers.
 * Every chunk is walked again from its known start to label its lines
-  (stage 3).
+  (stage 5).
 
 The result is exactly the sequential walk, whatever the chunk span.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -49,41 +52,50 @@ def interval_ends(cfg: JobSettings) -> np.ndarray:
 def chunk_transfer(times: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Advances of the cursor over ``times`` for every start residue.
 
-    A residue whose interval ends at or after the latest time never moves.
-    The others are walked together; walks that reach the same residue behave
-    alike from then on, so every 64 lines they are merged, and once a single
-    walk is left the rest of the chunk is walked as one plain cursor.
-    Each start residue ``s`` ends with ``base[s] + adv[owner[s]]`` advances.
+    The ``P`` walks are kept as groups, one per current residue, in a min-heap
+    on the end of their current interval. A line only touches the groups
+    whose end it passes: each moves one interval forward, and a group that
+    lands on a residue another group holds joins it, since from then on both
+    walk alike. So a line costs a heap peek plus a heap step per advance, and
+    a chunk costs about ``n + advances * log P`` steps instead of ``n * P``.
+    A member that joins another group keeps the difference of the two
+    groups' advances at that moment in ``offset``.
     """
     period = len(ends)
+    ends_list = [int(e) for e in ends]
+    residue = list(range(period))  # group -> its current residue
+    advanced = [0] * period  # group -> advances so far
+    holder = {r: r for r in range(period)}  # residue -> group standing there
+    joined = list(range(period))  # group -> group it joined (itself if alive)
+    offset = [0] * period
+    heap = [(ends_list[r], r) for r in range(period)]
+    heapq.heapify(heap)
+    for t in times.tolist():
+        if heap[0][0] >= t:
+            continue
+        moving = []
+        while heap and heap[0][0] < t:
+            moving.append(heapq.heappop(heap)[1])
+        for g in moving:
+            del holder[residue[g]]
+        for g in moving:
+            advanced[g] += 1
+            residue[g] = residue[g] + 1 if residue[g] + 1 < period else 0
+        for g in moving:
+            other = holder.get(residue[g])
+            if other is None:
+                holder[residue[g]] = g
+                heapq.heappush(heap, (ends_list[residue[g]], g))
+            else:
+                joined[g] = other
+                offset[g] = advanced[g] - advanced[other]
     result = np.zeros(period, dtype=np.int64)
-    if len(times) == 0:
-        return result
-    movable = np.flatnonzero(ends < times.max())
-    if len(movable) == 0:
-        return result
-    live = movable.astype(np.int64)
-    adv = np.zeros(len(live), dtype=np.int64)
-    owner = np.arange(len(live), dtype=np.int64)
-    base = np.zeros(len(live), dtype=np.int64)
-    n = len(times)
-    for i in range(n):
-        step = times[i] > ends[live]
-        adv += step
-        live += step
-        live[live == period] = 0
-        if i % 64 == 63 and len(live) > 1:
-            uniq, first, inverse = np.unique(live, return_index=True, return_inverse=True)
-            if len(uniq) < len(live):
-                base += adv[owner] - adv[first][inverse[owner]]
-                owner = inverse[owner]
-                live = uniq.astype(np.int64)
-                adv = adv[first]
-        if len(live) == 1 and i + 1 < n:
-            rest = walk(times[i + 1:], ends, int(live[0]))
-            adv = adv + (int(rest[-1]) - int(live[0]))
-            break
-    result[movable] = base + adv[owner]
+    for start in range(period):
+        g, extra = start, 0
+        while joined[g] != g:
+            extra += offset[g]
+            g = joined[g]
+        result[start] = extra + advanced[g]
     return result
 
 
