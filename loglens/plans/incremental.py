@@ -5,22 +5,23 @@ processed oldest first; lines of files missing from the catalog go in one
 last batch. Copies of a line share its file, hence its batch, so dropping
 copies inside a batch is enough.
 
-State lives in a folder on shared storage:
-
-``staged/batch=<n>``  the lines of batch ``n``, written once in one pass, so a
-                      batch reads only its own partition
-``staged-done``       marker written after staging completes
-``state/batch=<n>``   the full merged state after batch ``n`` (small tables)
-``commits``           one row per finished batch, appended after its state
-
-A batch counts as done only once its commit row exists. On restart the last
-committed state is loaded and every later batch runs again, overwriting any
-half-written state it left, so stopping between or inside a batch changes
-nothing. Re-running a committed batch is skipped.
+State lives in a folder on shared storage, as logged versions (see
+``loglens.storage.write_version``):
+
+``staged``  the lines tagged with their batch, written once in one pass and
+            partitioned by batch, so a batch reads only its own partition
+``state``   one version per finished batch: the full merged state after it
+            (small tables); its log row is the batch's commit
+
+On restart the committed state is loaded and every later batch runs again in
+a fresh folder; a half-written folder from the stop is left unlogged, so
+stopping between or inside a batch changes nothing. Re-running a committed
+batch is skipped. Nothing is overwritten or removed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from loglens.operators.records import LINE_KEY, level_column, one_row_per_line
 from loglens.plans.report import report_aggregates, rows_from_aggregates, write_report_folders
 from loglens.settings import DEFAULTS, JobSettings
-from loglens.storage import read_parquet_or_none
+from loglens.storage import read_latest, read_parquet_or_none, version_log, write_version
 
 UNCATALOGUED_BATCH = 1 << 40
 
@@ -59,61 +60,45 @@ def _staged_batches(spark: SparkSession, lines: DataFrame, files: DataFrame,
 
     The lines are tagged with their file's batch (a join with the one-row-
     per-file catalog) and written once, partitioned by batch; a restart
-    reuses them once the staging marker exists.
+    reuses them once that version is logged.
     """
-    staged_path = f"{state_dir}/staged"
-    if read_parquet_or_none(spark, f"{state_dir}/staged-done") is None:
+    staged = read_latest(spark, f"{state_dir}/staged")
+    if staged is None:
         batches = landing_batches(files)
         tagged = lines.join(batches, "source", "left").withColumn(
             "batch", F.coalesce(F.col("batch"), F.lit(UNCATALOGUED_BATCH))
         )
-        tagged.write.mode("overwrite").partitionBy("batch").parquet(staged_path)
-        spark.createDataFrame([(1,)], "done INT").write.mode("overwrite").parquet(
-            f"{state_dir}/staged-done"
-        )
-    staged = spark.read.parquet(staged_path)
+        path = write_version(spark, tagged, f"{state_dir}/staged", 0, partition_by=["batch"])
+        staged = spark.read.parquet(path)
     order = sorted(r["batch"] for r in staged.select("batch").distinct().collect())
     return staged, order
 
 
-def _committed(spark: SparkSession, state_dir: str) -> set[int]:
-    commits = read_parquet_or_none(spark, f"{state_dir}/commits")
-    return set() if commits is None else {r["batch"] for r in commits.collect()}
-
-
-def _commit(spark: SparkSession, state_dir: str, batch: int) -> None:
-    spark.createDataFrame([(batch,)], "batch BIGINT").write.mode("append").parquet(
-        f"{state_dir}/commits"
-    )
-
-
 StepFn = Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
 def run_batches(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir: str,
-                step: StepFn, after_batch: Callable[[DataFrame], None] | None = None,
-                ) -> DataFrame:
+                step: StepFn,
+                after_batch: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Fold ``step(batch_lines, previous_state) -> state`` over the batches.
 
     ``previous_state`` is None for the first batch. Each new state is written
-    to ``state/batch=<n>`` and read back, so the next batch starts from files
-    rather than a growing lineage. Returns the final state.
+    as a version of ``state`` and read back, so the next batch starts from
+    files rather than a growing lineage. Returns the final state.
     """
     staged, order = _staged_batches(spark, lines, files, state_dir)
-    done = _committed(spark, state_dir)
+    log = version_log(spark, f"{state_dir}/state")
+    done = {} if log is None else {r["version"]: r["path"] for r in log.collect()}
     state = None
     for batch in order:
-        path = f"{state_dir}/state/batch={batch}"
         if batch in done:
-            state = spark.read.parquet(path)
+            state = spark.read.parquet(done[batch])
             continue
         batch_lines = staged.where(F.col("batch") == batch).drop("batch")
-        new_state = step(batch_lines, state)
-        new_state.write.mode("overwrite").parquet(path)
+        path = write_version(spark, step(batch_lines, state), f"{state_dir}/state", batch)
         state = spark.read.parquet(path)
-        _commit(spark, state_dir, batch)
         if after_batch is not None:
-            after_batch(state)
+            after_batch(state, batch)
     if state is None:
         raise ValueError("no log lines to process")
     return state
@@ -151,8 +136,9 @@ def incremental_log_report(spark: SparkSession, lines: DataFrame, files: DataFra
 
     The state is the two report aggregates: per level (Job 1 and Job 3 counts,
     Job 4 maximum) and per interval index. After each batch the five report
-    folders below ``output_path`` are rewritten. Returns the final report
-    rows ``(report, position, key, value)``.
+    folders are written afresh below ``output_path/batch-<n>-<id>``; the
+    newest batch's set is current. Returns the final report rows
+    ``(report, position, key, value)``.
     """
 
     def step(batch_lines: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -179,8 +165,9 @@ def incremental_log_report(spark: SparkSession, lines: DataFrame, files: DataFra
         per_k = state.where(F.col("part") == "interval").select("k", "n")
         return rows_from_aggregates(per_level, per_k, cfg)
 
-    def publish(state: DataFrame) -> None:
-        write_report_folders(rows_of(state), output_path, mode="overwrite")
+    def publish(state: DataFrame, batch: int) -> None:
+        folder = f"{output_path.rstrip('/')}/batch-{batch:012d}-{uuid.uuid4().hex}"
+        write_report_folders(rows_of(state), folder)
 
     final = run_batches(spark, lines, files, state_dir, step, after_batch=publish)
     return rows_of(final)

@@ -4,7 +4,9 @@ Scratch output goes below the folder the cluster names in
 ``spark.checkpoint.dir``, which must be shared storage visible to every
 executor; when it is unset, below the session's warehouse folder
 (``spark.sql.warehouse.dir``), the other place a cluster configures for
-tables. Each run takes a fresh sub-folder, so nothing is ever overwritten.
+tables. Each run takes a fresh sub-folder, and tables that change over time
+are kept as logged versions (``write_version``), so nothing is ever
+overwritten or removed.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,3 +55,39 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def write_version(spark: SparkSession, df: DataFrame, table_root: str, version: int,
+                  partition_by: list[str] | None = None, **tags: int | str) -> str:
+    """Write ``df`` as a new version of the table at ``table_root``.
+
+    Each version goes to a fresh folder and is then recorded in the table's
+    append-only log (``_log``); the log row is the commit. Nothing is ever
+    overwritten or removed, so a write interrupted by a crash leaves only an
+    unlogged folder behind, and a replayed write adds a second, equal version.
+    ``tags`` are extra log columns (for example the bucket a version holds).
+    """
+    path = f"{table_root.rstrip('/')}/v{version:012d}-{uuid.uuid4().hex}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    names = ["version", "path", *tags]
+    row = [(int(version), path, *tags.values())]
+    types = ["BIGINT", "STRING"] + ["BIGINT" if isinstance(v, int) else "STRING"
+                                    for v in tags.values()]
+    schema = ", ".join(f"{n} {t}" for n, t in zip(names, types))
+    spark.createDataFrame(row, schema).write.mode("append").parquet(f"{table_root}/_log")
+    return path
+
+
+def version_log(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The committed versions of a table: ``(version, path, *tags)``."""
+    return read_parquet_or_none(spark, f"{table_root.rstrip('/')}/_log")
+
+
+def read_latest(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The newest committed version of the table, or None if there is none."""
+    log = version_log(spark, table_root)
+    if log is None:
+        return None
+    newest = log.orderBy(F.col("version").desc(), F.col("path")).select("path").first()
+    return spark.read.parquet(newest["path"])

@@ -10,9 +10,9 @@ Copies of a line may land in different files. Each query filters first and
 then drops copies with ``dropDuplicates(["source", "offset"])`` on the narrow
 filtered rows, so the de-duplication state holds only keys of lines the job
 uses. (Job 4's maximum needs no de-duplication at all.) Aggregates are small
-(one row per level or interval), so the output table is rewritten whole from
-the complete result after each batch, which is idempotent if a batch is
-replayed.
+(one row per level or interval), so after each batch the complete result is
+written as a new logged version of the output table (``write_version``); a
+replayed batch adds an equal version, and nothing is overwritten.
 
 ``run_until_caught_up`` drives a query with ``availableNow``: it processes
 everything that has landed and stops.
@@ -37,7 +37,13 @@ from loglens.operators.records import (
     time_column,
 )
 from loglens.settings import DEFAULTS, JobSettings
-from loglens.storage import ensure_checkpoint_dir, read_parquet_or_none
+from loglens.storage import (
+    ensure_checkpoint_dir,
+    read_latest,
+    read_parquet_or_none,
+    version_log,
+    write_version,
+)
 
 LOG_LINE_SCHEMA = "source STRING, offset BIGINT, line STRING"
 CURSOR_BUCKETS = 64
@@ -73,9 +79,9 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _replace_table(path: str) -> Callable[[DataFrame, int], None]:
+def _new_version(table_root: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_version(batch.sparkSession, batch, table_root, epoch_id)
 
     return write
 
@@ -83,7 +89,7 @@ def _replace_table(path: str) -> Callable[[DataFrame, int], None]:
 def _complete_to_table(result: DataFrame, checkpoint_dir: str, output_dir: str) -> StreamingQuery:
     return (
         result.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(output_dir))
+        .foreachBatch(_new_version(output_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -200,9 +206,10 @@ def stream_cursor_intervals(lines: DataFrame, checkpoint_dir: str, store_dir: st
     change later lines' intervals. Each batch appends its new timed error
     lines (not already stored) to ``store_dir``, bucketed by a hash of the
     source, and recomputes the cursor with the parallel cursor operator for
-    the buckets the batch touched, overwriting only those buckets of
-    ``output_dir``. A replayed batch finds its lines stored and rewrites the
-    same buckets, so the output is unchanged.
+    the buckets the batch touched, writing them as a new logged version of
+    ``output_dir`` tagged with those buckets; ``read_cursor_table`` takes each
+    bucket from its newest version. A replayed batch finds its lines stored
+    and writes an equal version, so the output is unchanged.
     """
     spark = lines.sparkSession
     bucket = F.pmod(F.xxhash64("source"), F.lit(buckets)).cast("int")
@@ -228,8 +235,8 @@ def stream_cursor_intervals(lines: DataFrame, checkpoint_dir: str, store_dir: st
             "source", "offset", "second_of_day", "k",
             label_of("k", cfg).alias("interval_label"), "bucket",
         )
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(output_dir))
+        write_version(spark, out, output_dir, epoch_id, partition_by=["bucket"],
+                      buckets=",".join(str(b) for b in sorted(touched)))
 
     return (
         errors.writeStream.foreachBatch(process)
@@ -239,6 +246,7 @@ def stream_cursor_intervals(lines: DataFrame, checkpoint_dir: str, store_dir: st
     )
 
 
+APPEND_JOBS = ("malformed_quarantine",)
 STARTERS = {
     "level_counts": stream_level_counts,
     "pattern_counts_in_range": stream_pattern_counts_in_range,
@@ -257,7 +265,10 @@ def run_from_landing(spark: SparkSession, job: str, landing_dir: str, work_dir:
     lines = read_landing(spark, landing_dir, files_per_batch)
     query = STARTERS[job](lines, f"{work_dir}/checkpoint", f"{work_dir}/table", cfg)
     run_until_caught_up(query)
-    return spark.read.parquet(f"{work_dir}/table")
+    if job in APPEND_JOBS:
+        # The file sink lists only the files of committed batches.
+        return spark.read.parquet(f"{work_dir}/table")
+    return read_latest(spark, f"{work_dir}/table")
 
 
 def run_cursor_from_landing(spark: SparkSession, landing_dir: str, work_dir: str,
@@ -268,7 +279,26 @@ def run_cursor_from_landing(spark: SparkSession, landing_dir: str, work_dir: str
         lines, f"{work_dir}/checkpoint", f"{work_dir}/store", f"{work_dir}/table", cfg
     )
     run_until_caught_up(query)
-    return spark.read.parquet(f"{work_dir}/table").drop("bucket")
+    return read_cursor_table(spark, f"{work_dir}/table")
+
+
+def read_cursor_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The cursor table: every bucket from the newest version holding it."""
+    log = version_log(spark, output_dir)
+    if log is None:
+        return spark.createDataFrame(
+            [], "source STRING, offset BIGINT, second_of_day INT, k BIGINT, interval_label STRING"
+        )
+    newest: dict[int, tuple[int, str]] = {}
+    for row in log.collect():
+        for b in (int(x) for x in row["buckets"].split(",")):
+            if b not in newest or row["version"] > newest[b][0]:
+                newest[b] = (row["version"], row["path"])
+    parts = [spark.read.parquet(f"{path}/bucket={b}") for b, (_, path) in sorted(newest.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def run_error_windows_from_landing(spark: SparkSession, landing_dir: str, files: DataFrame,

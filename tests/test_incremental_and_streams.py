@@ -25,7 +25,9 @@ def test_incremental_report_equals_batch_and_resumes(spark, scratch_dir):
     # A restart after every batch committed runs nothing and gives the same rows.
     again = incremental.incremental_log_report(spark, lines, files, state, out)
     assert normalise(tuple(r) for r in again.collect()) == expected
-    assert sorted(os.listdir(out)) == ["job1", "job2", "job2Part2", "job3", "job4"]
+    newest = sorted(os.listdir(out))[-1]
+    assert sorted(os.listdir(os.path.join(out, newest))) == [
+        "job1", "job2", "job2Part2", "job3", "job4"]
 
 
 def test_incremental_resumes_after_losing_later_batches(spark, scratch_dir):
@@ -35,15 +37,11 @@ def test_incremental_resumes_after_losing_later_batches(spark, scratch_dir):
     state = os.path.join(scratch_dir, "state")
     full = incremental.merge_daily_level_counts(spark, lines, files, state)
     expected = normalise(tuple(r) for r in full.collect())
-    # A second state folder holding only the first two batches, as if the
-    # run had stopped there.
+    # A second state folder whose log holds only the first two batches, as
+    # if the run had stopped there.
     kept = os.path.join(scratch_dir, "state2")
-    first_two = [r["batch"] for r in spark.read.parquet(state + "/commits").orderBy("batch")
-                 .limit(2).collect()]
-    for batch in first_two:
-        spark.read.parquet(f"{state}/state/batch={batch}").write.parquet(
-            f"{kept}/state/batch={batch}")
-    spark.createDataFrame([(b,) for b in first_two], "batch BIGINT").write.parquet(kept + "/commits")
+    log = spark.read.parquet(state + "/state/_log").orderBy("version").limit(2)
+    log.write.parquet(kept + "/state/_log")
     resumed = incremental.merge_daily_level_counts(spark, lines, files, kept)
     assert normalise(tuple(r) for r in resumed.collect()) == expected
 
