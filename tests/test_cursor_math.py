@@ -22,7 +22,7 @@ def sequential(times, ends, k=0):
 CONFIGS = [JobSettings(), JobSettings(first_start=82800, first_end=84000, step_seconds=1200)]
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(min_value=0, max_value=86399), max_size=300),
        st.integers(min_value=0, max_value=1), st.lists(st.integers(0, 300), max_size=4))
 def test_chunks_compose_to_the_sequential_walk(times, which, cuts):
