@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglens.settings import SECONDS_PER_DAY
+from loglens.settings import PATTERN_PREFILTERS, SECONDS_PER_DAY
 
 
 def _col(c: Column | str) -> Column:
@@ -52,6 +52,25 @@ def contains_match(line: Column | str, regex: str) -> Column:
     return _col(line).rlike(regex)
 
 
+def pattern_test(line: Column | str, pattern: str) -> Column:
+    """True when the pattern occurs in the line. For a pattern with a known
+    necessary condition (``PATTERN_PREFILTERS``) that cheaper regex runs
+    first, and the full one only on the lines it lets through."""
+    prefilter = PATTERN_PREFILTERS.get(pattern)
+    if prefilter is None:
+        return contains_match(line, pattern)
+    return _col(line).rlike(prefilter) & _col(line).rlike(pattern)
+
+
+def pattern_match(line: Column | str, pattern: str) -> Column:
+    """Leftmost match of the pattern, NULL when there is none; the known
+    necessary condition, if any, is tested first."""
+    prefilter = PATTERN_PREFILTERS.get(pattern)
+    if prefilter is None:
+        return first_match(line, pattern)
+    return F.when(_col(line).rlike(prefilter), first_match(line, pattern))
+
+
 def clock_seconds(clock: Column) -> Column:
     """``HH:mm:ss`` text -> seconds after midnight; NULL if not a possible time.
 

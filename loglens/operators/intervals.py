@@ -46,7 +46,7 @@ def label_of(k, cfg: JobSettings = DEFAULTS):
 def _error_predicate(cfg: JobSettings, require_pattern: bool):
     cond = C.contains_match("line", cfg.error_regex)
     if require_pattern:
-        cond = cond & C.contains_match("line", cfg.pattern_regex)
+        cond = cond & C.pattern_test("line", cfg.pattern_regex)
     return cond
 
 

@@ -43,7 +43,7 @@ def pattern_lines_in_range(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> Dat
     copies of a line are dropped.
     """
     t = _time(cfg)
-    picked = lines.where(in_time_range(t, cfg) & C.contains_match("line", cfg.pattern_regex))
+    picked = lines.where(in_time_range(t, cfg) & C.pattern_test("line", cfg.pattern_regex))
     rows = picked.select(
         "source",
         "offset",
@@ -56,7 +56,7 @@ def pattern_lines_in_range(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> Dat
 
 def _in_range_pattern_keys(lines: DataFrame, cfg: JobSettings, *extra: str) -> DataFrame:
     t = _time(cfg)
-    picked = lines.where(in_time_range(t, cfg) & C.contains_match("line", cfg.pattern_regex))
+    picked = lines.where(in_time_range(t, cfg) & C.pattern_test("line", cfg.pattern_regex))
     return one_row_per_line(picked.select(*LINE_KEY, *extra, level_for(cfg).alias("level")))
 
 
@@ -107,7 +107,7 @@ def level_counts_by_hour(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataF
 
 def pattern_counts_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     """Per level, lines containing the pattern at any time of day."""
-    picked = lines.where(C.contains_match("line", cfg.pattern_regex))
+    picked = lines.where(C.pattern_test("line", cfg.pattern_regex))
     return _count_by(one_row_per_line(picked.select(*LINE_KEY, level_for(cfg).alias("level"))),
                      "level")
 
@@ -117,7 +117,7 @@ def pattern_match_share_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS)
         lines.select(
             *LINE_KEY,
             level_for(cfg).alias("level"),
-            C.contains_match("line", cfg.pattern_regex).alias("has_pattern"),
+            C.pattern_test("line", cfg.pattern_regex).alias("has_pattern"),
         )
     )
     counted = keyed.where(F.col("level").isNotNull()).groupBy("level").agg(
@@ -132,7 +132,7 @@ def max_token_length_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) ->
 
     A maximum is unchanged by copies of a line, so no de-duplication shuffle.
     """
-    picked = lines.where(C.contains_match("line", cfg.pattern_regex))
+    picked = lines.where(C.pattern_test("line", cfg.pattern_regex))
     maxima = picked.select(
         level_for(cfg).alias("level"), C.last_token_length("line").alias("len")
     ).groupBy("level").agg(F.max("len").alias("max_length"))
@@ -141,7 +141,7 @@ def max_token_length_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) ->
 
 def max_match_length_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     """Per level, the longest first match of the pattern, in characters."""
-    picked = lines.where(C.contains_match("line", cfg.pattern_regex))
+    picked = lines.where(C.pattern_test("line", cfg.pattern_regex))
     maxima = picked.select(
         level_for(cfg).alias("level"),
         F.char_length(C.first_match("line", cfg.pattern_regex)).alias("len"),
@@ -158,7 +158,7 @@ def longest_token_lines_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS)
     join from the measured size. Only the few winning lines are then
     de-duplicated.
     """
-    picked = lines.where(C.contains_match("line", cfg.pattern_regex)).select(
+    picked = lines.where(C.pattern_test("line", cfg.pattern_regex)).select(
         "source",
         "offset",
         "line",
@@ -189,7 +189,7 @@ def approx_token_length_quantiles_by_level(
     among lines containing the pattern. ``accuracy`` bounds the rank error to
     about ``n / accuracy``; the sketch merges map-side, so no group is ever
     gathered in one task."""
-    picked = lines.where(C.contains_match("line", cfg.pattern_regex))
+    picked = lines.where(C.pattern_test("line", cfg.pattern_regex))
     keyed = one_row_per_line(
         picked.select(
             *LINE_KEY,
@@ -215,7 +215,7 @@ def approx_distinct_matches_by_level(
 
     Copies of a line carry the same match, so they need no de-duplication.
     """
-    picked = lines.where(C.contains_match("line", cfg.pattern_regex)).select(
+    picked = lines.where(C.pattern_test("line", cfg.pattern_regex)).select(
         level_for(cfg).alias("level"), C.first_match("line", cfg.pattern_regex).alias("m")
     )
     agg = picked.where(F.col("level").isNotNull()).groupBy("level").agg(

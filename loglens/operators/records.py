@@ -61,7 +61,7 @@ def with_level(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
 
 
 def with_pattern_match(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    return df.withColumn("pattern_match", C.first_match("line", cfg.pattern_regex))
+    return df.withColumn("pattern_match", C.pattern_match("line", cfg.pattern_regex))
 
 
 def with_last_token_length(df: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def filter_time_range(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
 
 
 def filter_pattern(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    return df.where(C.contains_match("line", cfg.pattern_regex))
+    return df.where(C.pattern_test("line", cfg.pattern_regex))
 
 
 def filter_error_lines(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
@@ -88,7 +88,7 @@ def log_records(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
         "offset",
         time_column(cfg).alias("second_of_day"),
         level_column(cfg).alias("level"),
-        C.first_match("line", cfg.pattern_regex).alias("pattern_match"),
+        C.pattern_match("line", cfg.pattern_regex).alias("pattern_match"),
         C.last_token_length("line").alias("last_token_length"),
     )
     return one_row_per_line(records)

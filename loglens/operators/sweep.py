@@ -100,7 +100,7 @@ class LineFields:
         return self._get(("level", cfg.level_regex), lambda: level_column(cfg))
 
     def has(self, regex: str) -> Column:
-        return self._get(("has", regex), lambda: C.contains_match("line", regex))
+        return self._get(("has", regex), lambda: C.pattern_test("line", regex))
 
     def token_length(self) -> Column:
         return self._get(("len",), lambda: C.last_token_length("line"))

@@ -23,6 +23,14 @@ DEFAULT_RANGE = ("10:00:00", "14:30:00")
 DEFAULT_FIRST_INTERVAL = ("10:00:00", "10:05:00")
 DEFAULT_INTERVAL_MINUTES = 5
 
+# A cheap necessary condition for the default pattern: five consecutive
+# three-character units, each character class merged across the two unit
+# kinds. Every match of the default pattern also matches it, so testing it
+# first (without alternation) only skips lines that cannot match.
+PATTERN_PREFILTERS = {
+    DEFAULT_PATTERN_REGEX: "(?:[a-cA-Z][e-g5-9][0-3f-w]){5}",
+}
+
 # Label of an error interval as written in saved reports.
 INTERVAL_LABEL_REGEX = (
     "[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3} to [0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}"

@@ -110,7 +110,7 @@ def stream_pattern_counts_in_range(lines: DataFrame, checkpoint_dir: str, output
                                    cfg: JobSettings = DEFAULTS) -> StreamingQuery:
     """Job 1: per-level counts of in-range lines containing the pattern."""
     picked = lines.where(
-        in_time_range(time_column(cfg), cfg) & C.contains_match("line", cfg.pattern_regex)
+        in_time_range(time_column(cfg), cfg) & C.pattern_test("line", cfg.pattern_regex)
     )
     keyed = picked.select(*LINE_KEY, level_column(cfg).alias("level")).where(
         F.col("level").isNotNull()
@@ -135,7 +135,7 @@ def stream_max_token_length_by_level(lines: DataFrame, checkpoint_dir: str, outp
                                      cfg: JobSettings = DEFAULTS) -> StreamingQuery:
     """Job 4: per-level longest last token among pattern lines. A maximum is
     unchanged by copies, so this query keeps no de-duplication state."""
-    picked = lines.where(C.contains_match("line", cfg.pattern_regex)).select(
+    picked = lines.where(C.pattern_test("line", cfg.pattern_regex)).select(
         level_column(cfg).alias("level"), C.last_token_length("line").alias("len")
     ).where(F.col("level").isNotNull())
     maxima = picked.groupBy("level").agg(F.max("len").alias("max_length"))

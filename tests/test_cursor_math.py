@@ -45,3 +45,26 @@ def test_mostly_ordered_day_merges_walks():
     adv = chunk_transfer(t, ends)
     for r in (0, 5, 100, 287):
         assert adv[r] == sequential(t, ends, r)[-1] - r
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text(alphabet="abcdefgABCZ0123456789fghuvw #", max_size=60))
+def test_pattern_prefilter_is_a_necessary_condition(text):
+    import re
+
+    from loglens.settings import PATTERN_PREFILTERS
+
+    for pattern, prefilter in PATTERN_PREFILTERS.items():
+        if re.search(pattern, text):
+            assert re.search(prefilter, text)
+
+
+def test_pattern_prefilter_keeps_long_runs():
+    import re
+
+    from loglens.settings import DEFAULT_PATTERN_REGEX, PATTERN_PREFILTERS
+
+    # Made-up token with a run of 15 units embedded in noise.
+    text = "x#" + "bf2Q7k" * 7 + "ae1!"
+    assert re.search(DEFAULT_PATTERN_REGEX, text)
+    assert re.search(PATTERN_PREFILTERS[DEFAULT_PATTERN_REGEX], text)
