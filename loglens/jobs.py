@@ -264,6 +264,12 @@ def daily_error_counts_by_interval(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def late_files_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.late_files_by_day(
+        _lines(spark, tables_dir), tables.read_log_files(spark, tables_dir)
+    )
+
+
 # Saved interval reports.
 
 def parse_interval_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,3 +97,19 @@ def test_plain_literal_regex_uses_substring_test():
     assert not C.is_plain_literal("ERROR|FATAL")
     assert C.literal_alternatives("(INFO|DEBUG|ERROR|WARN)") == ["INFO", "DEBUG", "ERROR", "WARN"]
     assert C.literal_alternatives("\\b(INFO|WARN)\\b") is None
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from loglens import jobs
+
+    folder = tables_dir("odd")
+    checks = (jobs.late_files_by_day, jobs.level_counts_by_hour,
+              jobs.error_counts_by_interval_by_source_grid, jobs.daily_error_counts_by_interval)
+    before = [normalise(tuple(r) for r in job(spark, folder).collect()) for job in checks]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        after = [normalise(tuple(r) for r in job(spark, folder).collect()) for job in checks]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
