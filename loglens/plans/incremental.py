@@ -30,7 +30,13 @@ from pyspark.sql import functions as F
 from loglens.operators.records import LINE_KEY, level_column, one_row_per_line
 from loglens.plans.report import report_aggregates, rows_from_aggregates, write_report_folders
 from loglens.settings import DEFAULTS, JobSettings
-from loglens.storage import read_latest, read_parquet_or_none, version_log, write_version
+from loglens.storage import (
+    join_counted,
+    read_latest,
+    read_parquet_or_none,
+    version_log,
+    write_version,
+)
 
 UNCATALOGUED_BATCH = 1 << 40
 
@@ -65,7 +71,7 @@ def _staged_batches(spark: SparkSession, lines: DataFrame, files: DataFrame,
     staged = read_latest(spark, f"{state_dir}/staged")
     if staged is None:
         batches = landing_batches(files)
-        tagged = lines.join(batches, "source", "left").withColumn(
+        tagged = join_counted(lines, batches, ["source"], "left").withColumn(
             "batch", F.coalesce(F.col("batch"), F.lit(UNCATALOGUED_BATCH))
         )
         path = write_version(spark, tagged, f"{state_dir}/staged", 0, partition_by=["batch"])
@@ -125,7 +131,7 @@ def merge_daily_level_counts(spark: SparkSession, lines: DataFrame, files: DataF
             F.sum("n").alias("n")
         )
 
-    landed = lines.join(files.select("source"), "source", "left_semi")
+    landed = join_counted(lines, files.select("source"), ["source"], "left_semi")
     return run_batches(spark, landed, files, state_dir, step)
 
 

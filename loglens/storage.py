@@ -91,3 +91,17 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame | None:
         return None
     newest = log.orderBy(F.col("version").desc(), F.col("path")).select("path").first()
     return spark.read.parquet(newest["path"])
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def join_counted(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when counting
+    it shows at most ``max_rows`` rows; otherwise a sort-merge join, whose
+    skewed partitions adaptive execution splits. ``small`` should be cheap to
+    count (a catalog table or a written result)."""
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
