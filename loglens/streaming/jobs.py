@@ -218,17 +218,22 @@ def stream_cursor_intervals(lines: DataFrame, checkpoint_dir: str, store_dir: st
     ).where(F.col("second_of_day").isNotNull()).withColumn("bucket", bucket)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.dropDuplicates(LINE_KEY)
+        # Rows derive from the line, so copies are equal rows. The batch is
+        # checkpointed because it is read several times below.
+        batch = batch.distinct().checkpoint(eager=True)
+        touched = sorted(r["bucket"] for r in batch.select("bucket").distinct().collect())
+        if not touched:
+            return
         stored = read_parquet_or_none(spark, store_dir)
-        new = batch if stored is None else batch.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
+        if stored is None:
+            new = batch
+        else:
+            # Only the batch's buckets of the store are read (partition pruning).
+            seen = stored.where(F.col("bucket").isin(touched)).select(*LINE_KEY)
+            new = batch.join(seen, LINE_KEY, "left_anti")
         new = new.checkpoint(eager=True)
-        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-        if touched:
+        if not new.isEmpty():
             new.write.mode("append").partitionBy("bucket").parquet(store_dir)
-        else:
-            touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-            if not touched:
-                return
         affected = spark.read.parquet(store_dir).where(F.col("bucket").isin(touched))
         assigned = assign_cursor_intervals(affected, cfg)
         out = assigned.select(
@@ -236,7 +241,7 @@ def stream_cursor_intervals(lines: DataFrame, checkpoint_dir: str, store_dir: st
             label_of("k", cfg).alias("interval_label"), "bucket",
         )
         write_version(spark, out, output_dir, epoch_id, partition_by=["bucket"],
-                      buckets=",".join(str(b) for b in sorted(touched)))
+                      buckets=",".join(str(b) for b in touched))
 
     return (
         errors.writeStream.foreachBatch(process)
