@@ -148,17 +148,7 @@ def incremental_log_report(spark: SparkSession, lines: DataFrame, files: DataFra
     """
 
     def step(batch_lines: DataFrame, previous: DataFrame | None) -> DataFrame:
-        per_level, per_k = report_aggregates(batch_lines, cfg, "grid")
-        state = per_level.select(
-            F.lit("level").alias("part"), "level", F.lit(None).cast("bigint").alias("k"),
-            "n1", "n3", "n4", F.lit(None).cast("bigint").alias("n"),
-        ).unionByName(
-            per_k.select(
-                F.lit("interval").alias("part"), F.lit(None).cast("string").alias("level"), "k",
-                F.lit(None).cast("bigint").alias("n1"), F.lit(None).cast("bigint").alias("n3"),
-                F.lit(None).cast("int").alias("n4"), "n",
-            )
-        )
+        state = report_aggregates(batch_lines, cfg, "grid")
         if previous is not None:
             state = previous.unionByName(state)
         return state.groupBy("part", "level", "k").agg(
@@ -167,9 +157,7 @@ def incremental_log_report(spark: SparkSession, lines: DataFrame, files: DataFra
         )
 
     def rows_of(state: DataFrame) -> DataFrame:
-        per_level = state.where(F.col("part") == "level").select("level", "n1", "n3", "n4")
-        per_k = state.where(F.col("part") == "interval").select("k", "n")
-        return rows_from_aggregates(per_level, per_k, cfg)
+        return rows_from_aggregates(state, cfg)
 
     def publish(state: DataFrame, batch: int) -> None:
         folder = f"{output_path.rstrip('/')}/batch-{batch:012d}-{uuid.uuid4().hex}"
