@@ -146,6 +146,10 @@ def partition_by_chunk(df: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN,
     """
     if chunk is None:
         chunk = F.floor(F.col(order) / F.lit(chunk_span))
+    # Stating that the keys are present up front keeps Catalyst from adding
+    # the same test below the repartition later (for a join on the keys),
+    # which would stop the branches from sharing this one exchange.
+    df = df.where(F.col("source").isNotNull() & F.col(order).isNotNull())
     tagged = df.withColumn("_chunk", chunk.cast("bigint")).withColumn(
         "_block", F.floor(F.col("_chunk") / F.lit(fanout)).cast("bigint")
     )
