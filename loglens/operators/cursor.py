@@ -99,8 +99,9 @@ def chunk_transfer(times: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return result
 
 
-def walk(times: np.ndarray, ends: np.ndarray, start_k: int) -> np.ndarray:
-    """Sequential cursor from ``start_k``; the interval index of each line."""
+def walk_lines(times: np.ndarray, ends: np.ndarray, start_k: int) -> np.ndarray:
+    """Sequential cursor from ``start_k``, line by line; the interval index
+    of each line."""
     period = len(ends)
     k = int(start_k)
     r = k % period
@@ -116,6 +117,62 @@ def walk(times: np.ndarray, ends: np.ndarray, start_k: int) -> np.ndarray:
     return out
 
 
+WALK_BLOCK = 64
+WALK_MIN_LINES = 2048
+
+
+def walk(times: np.ndarray, ends: np.ndarray, start_k: int,
+         min_lines: int = WALK_MIN_LINES) -> np.ndarray:
+    """Sequential cursor from ``start_k``; the interval index of each line.
+
+    The cursor only moves when a line's time passes the end of its current
+    interval, a few hundred times in a day of lines. So instead of stepping
+    line by line, each move looks for the next such line with numpy: first in
+    the current block of ``WALK_BLOCK`` lines, then through the blocks'
+    maxima. Lines in between take the current index in one slice. Should
+    moves turn out to be frequent (many lines far out of order), the rest is
+    walked line by line.
+    """
+    n = len(times)
+    if n < min_lines:
+        return walk_lines(times, ends, start_k)
+    period = len(ends)
+    ends_list = ends.tolist()
+    blocks = (n + WALK_BLOCK - 1) // WALK_BLOCK
+    padded = np.full(blocks * WALK_BLOCK, -1, dtype=np.int64)
+    padded[:n] = times
+    block_max = padded.reshape(blocks, WALK_BLOCK).max(axis=1)
+    out = np.empty(n, dtype=np.int64)
+    k = int(start_k)
+    r = k % period
+    pos = moves = 0
+    while pos < n:
+        if moves > (pos >> 5) + 64:
+            out[pos:] = walk_lines(times[pos:], ends, k)
+            break
+        end = ends_list[r]
+        b = pos // WALK_BLOCK
+        hit = np.flatnonzero(times[pos:min((b + 1) * WALK_BLOCK, n)] > end)
+        if hit.size:
+            j = pos + int(hit[0])
+        else:
+            later = np.flatnonzero(block_max[b + 1:] > end)
+            if later.size == 0:
+                j = n
+            else:
+                first = (b + 1 + int(later[0])) * WALK_BLOCK
+                j = first + int(np.flatnonzero(times[first:first + WALK_BLOCK] > end)[0])
+        out[pos:j] = k
+        if j >= n:
+            break
+        k += 1
+        r = r + 1 if r + 1 < period else 0
+        out[j] = k
+        pos = j + 1
+        moves += 1
+    return out
+
+
 def compose(transfers: list[np.ndarray], start_k: int) -> tuple[list[int], np.ndarray]:
     """Start cursor of each transfer in order, and the composed transfer."""
     period = len(transfers[0]) if transfers else 0

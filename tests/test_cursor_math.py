@@ -68,3 +68,25 @@ def test_pattern_prefilter_keeps_long_runs():
     text = "x#" + "bf2Q7k" * 7 + "ae1!"
     assert re.search(DEFAULT_PATTERN_REGEX, text)
     assert re.search(PATTERN_PREFILTERS[DEFAULT_PATTERN_REGEX], text)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=86399), max_size=400),
+       st.integers(min_value=0, max_value=1), st.integers(min_value=0, max_value=700))
+def test_jumping_walk_equals_the_line_walk(times, which, start):
+    from loglens.operators.cursor import walk_lines
+
+    ends = interval_ends(CONFIGS[which])
+    t = np.array(times, dtype=np.int64)
+    assert list(walk(t, ends, start, min_lines=0)) == list(walk_lines(t, ends, start))
+
+
+def test_jumping_walk_on_a_long_mostly_ordered_day():
+    from loglens.operators.cursor import walk_lines
+
+    rng = np.random.default_rng(11)
+    t = np.sort(rng.integers(0, 86400, 50000))
+    late = rng.random(50000) < 0.02
+    t[late] = np.maximum(0, t[late] - rng.integers(0, 900, late.sum()))
+    ends = interval_ends(JobSettings())
+    assert (walk(t, ends, 0) == walk_lines(t, ends, 0)).all()
