@@ -27,7 +27,7 @@ from loglens.plans import incremental
 from loglens.sources import reports as report_io
 from loglens.sources import tables
 from loglens.settings import DEFAULTS
-from loglens.storage import ensure_checkpoint_dir, fresh_dir, materialize
+from loglens.storage import fresh_dir, materialize
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,11 +43,6 @@ def _written_report(spark: SparkSession, df: DataFrame, folder: str, key: str, v
     return report_io.read_report(spark, out, key, value, value_type)
 
 
-def _written_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write rows as a Parquet table in a fresh folder and return the table."""
-    return materialize(spark, df, purpose)
-
-
 # Job 1 to Job 4 and the ranking, with their report folders.
 
 def pattern_counts_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +90,6 @@ def ranked_error_intervals_cursor(spark: SparkSession, tables_dir: str) -> DataF
 def rank_written_interval_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the grid job2 report as text, read it back as the ranking step
     does (two fixed columns, failing on a bad line) and rank it."""
-    ensure_checkpoint_dir(spark)
     counts = intervals.error_counts_by_interval(_lines(spark, tables_dir), mode="grid")
     root = fresh_dir(spark, "report")
     report_io.write_report(counts, f"{root}/job2", "interval_label", "n", ["interval_label"])
@@ -225,15 +219,13 @@ def strict_error_counts_by_interval(spark: SparkSession, tables_dir: str) -> Dat
 def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records table, merged into a table folder on ``(source, offset)``
     so loading the same lines again adds no rows."""
-    ensure_checkpoint_dir(spark)
     recs = records.log_records(_lines(spark, tables_dir))
     return incremental.merge_new_rows(spark, recs, fresh_dir(spark, "records"), ["source", "offset"])
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     bad = records.find_malformed_lines(_lines(spark, tables_dir))
-    return _written_table(spark, bad, "quarantine")
+    return materialize(spark, bad, "quarantine")
 
 
 def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +265,6 @@ def late_files_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Saved interval reports.
 
 def parse_interval_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     raw = tables.read_interval_reports(spark, tables_dir)
     saved_reports.quarantined_report_lines(raw).write.parquet(fresh_dir(spark, "quarantine"))
     return saved_reports.parse_interval_reports(raw)
@@ -284,7 +275,6 @@ def merge_interval_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_saved_interval_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     raw = tables.read_interval_reports(spark, tables_dir)
     root = fresh_dir(spark, "ranked-reports")
     saved_reports.quarantined_report_lines(raw).write.parquet(f"{root}/quarantine")
@@ -296,7 +286,6 @@ def rank_saved_interval_reports(spark: SparkSession, tables_dir: str) -> DataFra
 # Parameter sets.
 
 def validate_run_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     settings = tables.read_run_settings(spark, tables_dir)
     checked = sweep.validate_run_settings(settings)
     invalid = settings.join(checked.where(~F.col("valid")), "setting_id")
@@ -327,7 +316,6 @@ def settings_sweep_max_token_length(spark: SparkSession, tables_dir: str) -> Dat
 # Incremental runs as files land.
 
 def merge_daily_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     return incremental.merge_daily_level_counts(
         spark,
         _lines(spark, tables_dir),
@@ -337,7 +325,6 @@ def merge_daily_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     root = fresh_dir(spark, "incremental-report")
     return incremental.incremental_log_report(
         spark,
