@@ -234,13 +234,20 @@ def stream_cursor_intervals(lines: DataFrame, checkpoint_dir: str, store_dir: st
         new = new.checkpoint(eager=True)
         if not new.isEmpty():
             new.write.mode("append").partitionBy("bucket").parquet(store_dir)
-        affected = spark.read.parquet(store_dir).where(F.col("bucket").isin(touched))
+        # Only the batch's sources are walked again; the other sources of the
+        # touched buckets keep their rows from the newest version.
+        sources = batch.select("source").distinct()
+        affected = spark.read.parquet(store_dir).where(F.col("bucket").isin(touched)).join(
+            sources, "source", "left_semi"
+        )
         assigned = assign_cursor_intervals(affected, cfg)
         out = assigned.select(
             "source", "offset", "second_of_day", "k",
             label_of("k", cfg).alias("interval_label"), "bucket",
         )
-        write_version(spark, out, output_dir, epoch_id, partition_by=["bucket"],
+        previous = read_cursor_table(spark, output_dir, touched, with_bucket=True)
+        kept = previous.join(sources, "source", "left_anti").select(*out.columns)
+        write_version(spark, out.unionByName(kept), output_dir, epoch_id, partition_by=["bucket"],
                       buckets=",".join(str(b) for b in touched))
 
     return (
@@ -277,33 +284,41 @@ def run_from_landing(spark: SparkSession, job: str, landing_dir: str, work_dir:
 
 
 def run_cursor_from_landing(spark: SparkSession, landing_dir: str, work_dir: str,
-                            cfg: JobSettings = DEFAULTS, files_per_batch: int = 1) -> DataFrame:
+                            cfg: JobSettings = DEFAULTS, files_per_batch: int = 1,
+                            buckets: int = CURSOR_BUCKETS) -> DataFrame:
     ensure_checkpoint_dir(spark)
     lines = read_landing(spark, landing_dir, files_per_batch)
     query = stream_cursor_intervals(
-        lines, f"{work_dir}/checkpoint", f"{work_dir}/store", f"{work_dir}/table", cfg
+        lines, f"{work_dir}/checkpoint", f"{work_dir}/store", f"{work_dir}/table", cfg, buckets
     )
     run_until_caught_up(query)
     return read_cursor_table(spark, f"{work_dir}/table")
 
 
-def read_cursor_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The cursor table: every bucket from the newest version holding it."""
+def read_cursor_table(spark: SparkSession, output_dir: str, buckets: list[int] | None = None,
+                      with_bucket: bool = False) -> DataFrame:
+    """The cursor table: every bucket (or the given ``buckets``) from the
+    newest version holding it."""
+    columns = "source STRING, offset BIGINT, second_of_day INT, k BIGINT, interval_label STRING"
     log = version_log(spark, output_dir)
-    if log is None:
-        return spark.createDataFrame(
-            [], "source STRING, offset BIGINT, second_of_day INT, k BIGINT, interval_label STRING"
-        )
     newest: dict[int, tuple[int, str]] = {}
-    for row in log.collect():
+    for row in [] if log is None else log.collect():
         for b in (int(x) for x in row["buckets"].split(",")):
+            if buckets is not None and b not in buckets:
+                continue
             if b not in newest or row["version"] > newest[b][0]:
                 newest[b] = (row["version"], row["path"])
-    parts = [spark.read.parquet(f"{path}/bucket={b}") for b, (_, path) in sorted(newest.items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [
+        spark.read.parquet(f"{path}/bucket={b}").withColumn("bucket", F.lit(b))
+        for b, (_, path) in sorted(newest.items())
+    ]
+    if not parts:
+        out = spark.createDataFrame([], columns + ", bucket INT")
+    else:
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+    return out if with_bucket else out.drop("bucket")
 
 
 def run_error_windows_from_landing(spark: SparkSession, landing_dir: str, files: DataFrame,

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import os
 
+from pyspark.sql import functions as F
+
 from loglens.operators import intervals, levels, records
 from loglens.plans import incremental
 from loglens.plans.report import report_rows
@@ -117,3 +119,22 @@ def test_error_windows_close_behind_the_watermark(spark, scratch_dir):
     assert {k: v for k, v in counts.items() if k < "10:25"} == {
         "10:00": 5, "10:05": 6, "10:10": 5, "10:15": 5, "10:20": 1}
     assert "09:55" not in counts
+
+
+def test_stream_cursor_keeps_other_files_of_a_bucket(spark, scratch_dir):
+    folder = tables_dir("sf0.001")
+    lines = tables.read_log_lines(spark, folder)
+    one = lines.select("source").distinct().orderBy("source").first()["source"]
+    late = lines.where((F.col("source") == one) & (F.col("offset") % 3 == 0))
+    rest = lines.join(late.select("source", "offset"), ["source", "offset"], "left_anti")
+    landing = os.path.join(scratch_dir, "landing")
+    rest.repartition(2).write.parquet(landing + "/part=0")
+    work = os.path.join(scratch_dir, "work")
+    streaming.run_cursor_from_landing(spark, landing, work, buckets=2)
+    # The second batch holds late lines of a single file only.
+    late.coalesce(1).write.parquet(landing + "/part=1")
+    got = streaming.run_cursor_from_landing(spark, landing, work, buckets=2)
+    expected = intervals.cursor_interval_assignment(lines)
+    cols = ["source", "offset", "second_of_day", "k", "interval_label"]
+    assert normalise(tuple(r) for r in got.select(*cols).collect()) == normalise(
+        tuple(r) for r in expected.select(*cols).collect())
