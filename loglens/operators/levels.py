@@ -152,23 +152,35 @@ def max_match_length_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) ->
 def longest_token_lines_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     """Every pattern line whose last token is the longest of its level.
 
-    The maxima hold one row per level. When the level regex is a plain
-    alternation of words, that bound is proven and the maxima are broadcast,
-    so the pattern lines never move; otherwise adaptive execution picks the
-    join from the measured size. Only the few winning lines are then
-    de-duplicated.
+    Two passes: the per-level maxima (one row per level), then the lines that
+    reach them. When the level regex is a plain alternation of words, the
+    maxima are provably few: they are collected, the second pass tests the
+    cheap token length before any regex, and the maxima are broadcast, so the
+    pattern lines never move. Otherwise adaptive execution picks the join
+    from the measured size. Only the few winning lines are de-duplicated.
     """
-    picked = lines.where(C.pattern_test("line", cfg.pattern_regex)).select(
-        "source",
-        "offset",
-        "line",
-        level_for(cfg).alias("level"),
-        C.last_token_length("line").alias("last_token_length"),
-    ).where(F.col("level").isNotNull())
-    maxima = picked.groupBy("level").agg(F.max("last_token_length").alias("last_token_length"))
-    bounded = C.literal_alternatives(cfg.level_regex) is not None
-    winners = picked.join(F.broadcast(maxima) if bounded else maxima,
-                          ["level", "last_token_length"], "left_semi")
+    def pattern_lines(df: DataFrame) -> DataFrame:
+        return df.where(C.pattern_test("line", cfg.pattern_regex)).select(
+            "source",
+            "offset",
+            "line",
+            level_for(cfg).alias("level"),
+            C.last_token_length("line").alias("last_token_length"),
+        ).where(F.col("level").isNotNull())
+
+    maxima = pattern_lines(lines).groupBy("level").agg(
+        F.max("last_token_length").alias("last_token_length")
+    )
+    if C.literal_alternatives(cfg.level_regex) is None:
+        winners = pattern_lines(lines).join(maxima, ["level", "last_token_length"], "left_semi")
+    else:
+        top = maxima.collect()
+        lengths = sorted({r["last_token_length"] for r in top})
+        candidates = lines.where(C.last_token_length("line").isin(lengths))
+        winners = pattern_lines(candidates).join(
+            F.broadcast(maxima.sparkSession.createDataFrame(top, maxima.schema)),
+            ["level", "last_token_length"], "left_semi",
+        )
     return one_row_per_line(winners).select(
         "level", "source", "offset", "last_token_length", "line"
     )

@@ -113,3 +113,13 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+def test_longest_token_lines_same_with_and_without_a_word_list(spark, odd_lines):
+    from loglens.settings import JobSettings
+
+    words = levels.longest_token_lines_by_level(odd_lines)
+    same_regex = JobSettings(level_regex="(?:INFO|DEBUG|ERROR|WARN)")
+    joined = levels.longest_token_lines_by_level(odd_lines, same_regex)
+    assert normalise(tuple(r) for r in words.collect()) == \
+        normalise(tuple(r) for r in joined.collect())
