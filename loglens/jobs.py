@@ -207,11 +207,17 @@ def error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Strict runs: fail on the first line lacking a needed field.
 
 def strict_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return levels.level_counts(_lines(spark, tables_dir), DEFAULTS.strict())
+    """Job 3 that fails on the first line without a level. The failure
+    happens inside the report write, so no report file is committed."""
+    df = levels.level_counts(_lines(spark, tables_dir), DEFAULTS.strict())
+    return _written_report(spark, df, "job3", "level", "n", ["level"])
 
 
 def strict_error_counts_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intervals.error_counts_by_interval(_lines(spark, tables_dir), DEFAULTS.strict(), "grid")
+    """Grid Job 2 that fails on the first line, error or not, without a valid
+    time; as above, nothing is written when it fails."""
+    df = intervals.error_counts_by_interval(_lines(spark, tables_dir), DEFAULTS.strict(), "grid")
+    return _written_report(spark, df, "job2", "interval_label", "n", ["interval_label"])
 
 
 # Records, quarantine and data quality.

@@ -189,3 +189,21 @@ def test_range_starting_after_its_end_matches_nothing(spark):
     lines = frame(spark, [(1, "23:00:00.000 [t] INFO  a - bf2bf2bf2bf2bf2"),
                           (2, "01:00:00.000 [t] INFO  a - bf2bf2bf2bf2bf2")])
     assert levels.pattern_counts_in_range(lines, cfg).count() == 0
+
+
+def test_strict_job_writes_nothing_when_it_fails(spark):
+    import glob
+    import os
+
+    from loglens import jobs
+    from loglens.storage import checkpoint_root
+
+    root = checkpoint_root(spark).removeprefix("file:")
+
+    def report_parts():
+        return set(glob.glob(os.path.join(root, "**", "job3", "part-*"), recursive=True))
+
+    before = report_parts()
+    with pytest.raises(Exception, match="line without a level"):
+        jobs.strict_level_counts(spark, os.environ["TEST_DATA_DIR"] + "/odd")
+    assert report_parts() == before
