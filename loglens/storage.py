@@ -105,3 +105,14 @@ def join_counted(big: DataFrame, small: DataFrame, on: list[str], how: str = "in
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (a folder, even an empty one, or a file)."""
+    try:
+        spark.read.format("text").load(path)
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
