@@ -1,22 +1,17 @@
-"""Incremental runs: process log files in the order they land, restartably.
-
-Files are grouped into batches by the day they landed (``log_files.landed_at``),
-processed oldest first; lines of files missing from the catalog go in one
-last batch. Copies of a line share its file, hence its batch, so dropping
-copies inside a batch is enough.
-
-State lives in a folder on shared storage, as logged versions (see
-``loglens.storage.write_version``):
-
-``staged``  the lines tagged with their batch, written once in one pass and
-            partitioned by batch, so a batch reads only its own partition
-``state``   one version per finished batch: the full merged state after it
-            (small tables); its log row is the batch's commit
-
-On restart the committed state is loaded and every later batch runs again in
-a fresh folder; a half-written folder from the stop is left unlogged, so
-stopping between or inside a batch changes nothing. Re-running a committed
-batch is skipped. Nothing is overwritten or removed.
+"""Incremental runs: take in log files as they land, restartably.
+
+Each run takes the files that no earlier run has finished. They form batches by
+the day they landed (``log_files.landed_at``), oldest first; files missing from
+the catalog come last. The new files' lines are read once and aggregated by
+batch; the small aggregates are then merged into the state, batch by batch.
+Copies of a line share its file, so dropping copies inside a batch is enough. A
+file counts as complete when it lands: lines added to a finished file are not
+read.
+
+The state is kept as logged versions (see ``loglens.storage.write_version``),
+one for each finished batch, each with the list of files it added. The log row
+commits both, so a run that stops anywhere goes on with the files that are not
+yet in a version. Nothing is overwritten or removed.
 """
 
 from __future__ import annotations
@@ -30,13 +25,7 @@ from pyspark.sql import functions as F
 from loglens.operators.records import LINE_KEY, level_column, one_row_per_line
 from loglens.plans.report import report_aggregates, rows_from_aggregates, write_report_folders
 from loglens.settings import DEFAULTS, JobSettings
-from loglens.storage import (
-    join_counted,
-    read_latest,
-    read_parquet_or_none,
-    version_log,
-    write_version,
-)
+from loglens.storage import join_counted, materialize, read_parquet_or_none, version_log, write_version
 
 UNCATALOGUED_BATCH = 1 << 40
 
@@ -60,54 +49,37 @@ def landing_batches(files: DataFrame) -> DataFrame:
     )
 
 
-def _staged_batches(spark: SparkSession, lines: DataFrame, files: DataFrame,
-                    state_dir: str) -> tuple[DataFrame, list[int]]:
-    """Lines partitioned by batch on storage, and the batch numbers in order.
-
-    The lines are tagged with their file's batch (a join with the one-row-
-    per-file catalog) and written once, partitioned by batch; a restart
-    reuses them once that version is logged.
-    """
-    staged = read_latest(spark, f"{state_dir}/staged")
-    if staged is None:
-        batches = landing_batches(files)
-        tagged = join_counted(lines, batches, ["source"], "left").withColumn(
-            "batch", F.coalesce(F.col("batch"), F.lit(UNCATALOGUED_BATCH))
-        )
-        path = write_version(spark, tagged, f"{state_dir}/staged", 0, partition_by=["batch"])
-        staged = spark.read.parquet(path)
-    order = sorted(r["batch"] for r in staged.select("batch").distinct().collect())
-    return staged, order
-
-
-StepFn = Callable[[DataFrame, DataFrame | None], DataFrame]
+def committed(spark: SparkSession, state_dir: str) -> list:
+    """The log rows ``(version, path, files)`` of finished batches, in order."""
+    log = version_log(spark, f"{state_dir}/state")
+    return [] if log is None else log.orderBy("version").collect()
 
 
 def run_batches(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir: str,
-                step: StepFn,
-                after_batch: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
-    """Fold ``step(batch_lines, previous_state) -> state`` over the batches.
+                aggregate: Callable[[DataFrame], DataFrame],
+                merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge the lines of all new files into the state and return it.
 
-    ``previous_state`` is None for the first batch. Each new state is written
-    as a version of ``state`` and read back, so the next batch starts from
-    files rather than a growing lineage. Returns the final state.
+    ``aggregate`` turns lines with a ``batch`` column into a small table that
+    still has it; ``merge`` adds up rows of such tables without the column.
     """
-    staged, order = _staged_batches(spark, lines, files, state_dir)
-    log = version_log(spark, f"{state_dir}/state")
-    done = {} if log is None else {r["version"]: r["path"] for r in log.collect()}
-    state = None
-    for batch in order:
-        if batch in done:
-            state = spark.read.parquet(done[batch])
-            continue
-        batch_lines = staged.where(F.col("batch") == batch).drop("batch")
-        path = write_version(spark, step(batch_lines, state), f"{state_dir}/state", batch)
-        state = spark.read.parquet(path)
-        if after_batch is not None:
-            after_batch(state, batch)
-    if state is None:
-        raise ValueError("no log lines to process")
-    return state
+    versions = committed(spark, state_dir)
+    sources = lines.select("source").distinct().join(landing_batches(files), "source", "left")
+    new = sources.select("source", F.coalesce("batch", F.lit(UNCATALOGUED_BATCH)).alias("batch"))
+    if versions:
+        new = new.join(spark.read.parquet(*(v["files"] for v in versions)), "source", "left_anti")
+    new = materialize(spark, new, "new-files")
+    sums = materialize(spark, aggregate(join_counted(lines, new, ["source"])), "batch-aggregates")
+    state = spark.read.parquet(versions[-1]["path"]) if versions else None
+    number = versions[-1]["version"] + 1 if versions else 0
+    for batch in sorted(r["batch"] for r in new.select("batch").distinct().collect()):
+        part = sums.where(F.col("batch") == batch).drop("batch")
+        added = f"{state_dir}/files/{uuid.uuid4().hex}"
+        new.where(F.col("batch") == batch).select("source").write.parquet(added)
+        merged = merge(part if state is None else state.unionByName(part))
+        state = spark.read.parquet(write_version(spark, merged, f"{state_dir}/state", number, files=added))
+        number += 1
+    return merge(sums.drop("batch")) if state is None else state
 
 
 def merge_daily_level_counts(spark: SparkSession, lines: DataFrame, files: DataFrame,
@@ -117,22 +89,20 @@ def merge_daily_level_counts(spark: SparkSession, lines: DataFrame, files: DataF
     earlier day. Lines of uncatalogued files never land."""
     catalogued = files.select("source", "log_date")
 
-    def step(batch_lines: DataFrame, previous: DataFrame | None) -> DataFrame:
-        keyed = one_row_per_line(batch_lines.select(*LINE_KEY, level_column(cfg).alias("level")))
-        per_source = keyed.where(F.col("level").isNotNull()).groupBy("source", "level").agg(
+    def aggregate(tagged: DataFrame) -> DataFrame:
+        keyed = one_row_per_line(tagged.select(*LINE_KEY, "batch", level_column(cfg).alias("level")))
+        per_source = keyed.where(F.col("level").isNotNull()).groupBy("source", "batch", "level").agg(
             F.count(F.lit(1)).alias("n")
         )
-        per_day = per_source.join(catalogued, "source").groupBy("log_date", "level").agg(
-            F.sum("n").alias("n")
-        )
-        if previous is None:
-            return per_day
-        return previous.unionByName(per_day).groupBy("log_date", "level").agg(
+        return per_source.join(catalogued, "source").groupBy("batch", "log_date", "level").agg(
             F.sum("n").alias("n")
         )
 
+    def merge(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("log_date", "level").agg(F.sum("n").alias("n"))
+
     landed = join_counted(lines, files.select("source"), ["source"], "left_semi")
-    return run_batches(spark, landed, files, state_dir, step)
+    return run_batches(spark, landed, files, state_dir, aggregate, merge)
 
 
 def incremental_log_report(spark: SparkSession, lines: DataFrame, files: DataFrame,
@@ -141,27 +111,29 @@ def incremental_log_report(spark: SparkSession, lines: DataFrame, files: DataFra
     """The five reports with grid intervals, kept up to date batch by batch.
 
     The state is the two report aggregates: per level (Job 1 and Job 3 counts,
-    Job 4 maximum) and per interval index. After each batch the five report
-    folders are written afresh below ``output_path/batch-<n>-<id>``; the
-    newest batch's set is current. Returns the final report rows
+    Job 4 maximum) and per interval index. Every batch gets its own five report
+    folders below ``output_path/batch-<n>-<id>``; the newest set is current. A
+    table in ``state_dir`` lists the sets written, so a run that stopped before
+    one was complete writes it again. Returns the final report rows
     ``(report, position, key, value)``.
     """
 
-    def step(batch_lines: DataFrame, previous: DataFrame | None) -> DataFrame:
-        state = report_aggregates(batch_lines, cfg, "grid")
-        if previous is not None:
-            state = previous.unionByName(state)
-        return state.groupBy("part", "level", "k").agg(
+    def merge(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("part", "level", "k").agg(
             F.sum("n1").alias("n1"), F.sum("n3").alias("n3"),
             F.max("n4").alias("n4"), F.sum("n").alias("n"),
         )
 
-    def rows_of(state: DataFrame) -> DataFrame:
-        return rows_from_aggregates(state, cfg)
-
-    def publish(state: DataFrame, batch: int) -> None:
-        folder = f"{output_path.rstrip('/')}/batch-{batch:012d}-{uuid.uuid4().hex}"
-        write_report_folders(rows_of(state), folder)
-
-    final = run_batches(spark, lines, files, state_dir, step, after_batch=publish)
-    return rows_of(final)
+    def aggregate(tagged: DataFrame) -> DataFrame:
+        return report_aggregates(tagged, cfg, "grid", key=(*LINE_KEY, "batch"), by=("batch",))
+
+    final = run_batches(spark, lines, files, state_dir, aggregate, merge)
+    written = read_parquet_or_none(spark, f"{state_dir}/published")
+    seen = set() if written is None else {r["version"] for r in written.collect()}
+    for version in committed(spark, state_dir):
+        if version["version"] not in seen:
+            folder = f"{output_path.rstrip('/')}/batch-{version['version']:012d}-{uuid.uuid4().hex}"
+            write_report_folders(rows_from_aggregates(spark.read.parquet(version["path"]), cfg), folder)
+            spark.createDataFrame([(version["version"], folder)], "version BIGINT, path STRING").write.mode(
+                "append").parquet(f"{state_dir}/published")
+    return rows_from_aggregates(final, cfg)
