@@ -5,9 +5,13 @@ Examples::
     python -m loglens report /data/raw-logs /data/reports/run-1 --mode grid
     python -m loglens job level_counts /data/tables
     python -m loglens job error_bursts /data/tables --output /data/out/bursts
+    python -m loglens rank /data/reports/run-1/job2
+    python -m loglens records /data/tables /data/records
     python -m loglens jobs
 
-``report`` reads a folder of text logs and writes the five report folders.
+``report`` reads a folder of text logs and writes the five report folders; options set the
+time range, the intervals and the regexes. ``rank`` orders a saved interval
+report by count. ``records`` adds the line records that a table lacks to it.
 ``job`` runs one job of ``loglens.jobs`` over a folder of Parquet tables and
 prints its rows, or writes them as Parquet with ``--output``. The Spark
 session comes from the environment (``spark-submit`` settings or defaults).
@@ -20,7 +24,13 @@ import inspect
 import sys
 
 from loglens import jobs
+from loglens.operators.intervals import rank_intervals
+from loglens.operators.records import log_records
+from loglens.plans.incremental import merge_new_rows
 from loglens.plans.report import log_report
+from loglens.settings import JobSettings
+from loglens.sources.reports import read_interval_counts
+from loglens.sources.tables import read_log_lines
 
 
 def job_names() -> list[str]:
@@ -30,6 +40,16 @@ def job_names() -> list[str]:
     )
 
 
+CLOCK_OPTIONS = ("range_start", "range_end", "first_start", "first_end")
+REGEX_OPTIONS = ("time_regex", "level_regex", "pattern_regex", "error_regex")
+
+
+def settings_of(args: argparse.Namespace) -> JobSettings:
+    """The parameter set that the options give; the rest keeps its defaults."""
+    given = {name: getattr(args, name) for name in (*CLOCK_OPTIONS, "interval_minutes", *REGEX_OPTIONS)}
+    return JobSettings.from_clock(**{name: value for name, value in given.items() if value is not None})
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m loglens", description=__doc__.split("\n")[0])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -37,6 +57,16 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("input")
     report.add_argument("output")
     report.add_argument("--mode", choices=["grid", "cursor"], default="cursor")
+    for name in CLOCK_OPTIONS:
+        report.add_argument(f"--{name.replace('_', '-')}", metavar="HH:mm:ss")
+    report.add_argument("--interval-minutes", type=int)
+    for name in REGEX_OPTIONS:
+        report.add_argument(f"--{name.replace('_', '-')}")
+    rank = commands.add_parser("rank", help="order a saved interval report by count")
+    rank.add_argument("path")
+    records = commands.add_parser("records", help="add new line records to a table")
+    records.add_argument("tables")
+    records.add_argument("path")
     job = commands.add_parser("job", help="run one job over a folder of Parquet tables")
     job.add_argument("name", choices=job_names())
     job.add_argument("tables")
@@ -52,8 +82,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName("loglens").getOrCreate()
     if args.command == "report":
-        rows = log_report(spark, args.input, args.output, mode=args.mode)
+        rows = log_report(spark, args.input, args.output, settings_of(args), args.mode)
         rows.orderBy("report", "position").show(1000, truncate=False)
+    elif args.command == "rank":
+        rank_intervals(read_interval_counts(spark, args.path)).show(1000, truncate=False)
+    elif args.command == "records":
+        found = log_records(read_log_lines(spark, args.tables))
+        print(merge_new_rows(spark, found, args.path, ["source", "offset"]).count())
     else:
         result = getattr(jobs, args.name)(spark, args.tables)
         if args.output:

@@ -15,7 +15,7 @@ label text is only formatted once per interval.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
@@ -73,15 +73,23 @@ def error_lines(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     return one_row_per_line(picked)
 
 
+def _timed(lines: DataFrame, cfg: JobSettings, wanted: Column, columns: tuple[str, ...]) -> DataFrame:
+    """``columns`` and the time ``t`` of the lines that are ``wanted``. With
+    ``on_malformed='fail'`` every line must have a time, wanted or not: both are
+    then worked out before filtering, where Parquet cannot skip lines."""
+    if cfg.on_malformed != "fail":
+        return lines.where(wanted).select(*columns, time_column(cfg).alias("t"))
+    row = F.struct(require_time(cfg).alias("t"), wanted.alias("wanted"))
+    return lines.select(*columns, F.inline(F.array(row))).where("wanted").select(*columns, "t")
+
+
 def timed_error_lines(lines: DataFrame, cfg: JobSettings = DEFAULTS,
                       require_pattern: bool = False) -> DataFrame:
     """``(source, offset, second_of_day)`` of error lines that have a valid
     time. Copies of a line are kept; the cursor drops them in its own
     shuffle."""
-    picked = lines.where(_error_predicate(cfg, require_pattern)).select(
-        "source", "offset", time_column(cfg).alias("second_of_day")
-    )
-    return picked.where(F.col("second_of_day").isNotNull())
+    picked = _timed(lines, cfg, _error_predicate(cfg, require_pattern), ("source", "offset"))
+    return picked.withColumnRenamed("t", "second_of_day").where(F.col("second_of_day").isNotNull())
 
 
 def grid_interval_assignment(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
@@ -118,16 +126,7 @@ def grid_keys(lines: DataFrame, cfg: JobSettings, require_pattern: bool = False,
     """``(source, offset, *extra, k)``: one row per error line with its grid
     interval; lines before ``first_start`` or without a time are dropped.
     With ``on_malformed='fail'`` any line without a valid time fails the job."""
-    t = require_time(cfg) if cfg.on_malformed == "fail" else time_column(cfg)
-    if cfg.on_malformed == "fail":
-        # The time guard must run on every line, error or not, so it comes
-        # first in the conjunction.
-        cond = t.isNotNull() & _error_predicate(cfg, require_pattern)
-        picked = lines.where(cond).select(*LINE_KEY, *extra, time_column(cfg).alias("t"))
-    else:
-        picked = lines.where(_error_predicate(cfg, require_pattern)).select(
-            *LINE_KEY, *extra, t.alias("t")
-        )
+    picked = _timed(lines, cfg, _error_predicate(cfg, require_pattern), (*LINE_KEY, *extra))
     keyed = picked.select(*LINE_KEY, *extra, _grid_k("t", cfg).alias("k"))
     return one_row_per_line(keyed.where(F.col("k").isNotNull()))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
 from loglens.operators.records import in_time_range, level_column, time_column
-from loglens.settings import JobSettings
+from loglens.settings import DEFAULTS, JobSettings
 
 SETTINGS_PER_SCAN = 16
 REGEX_COLUMNS = ("time_regex", "level_regex", "pattern_regex", "error_regex")
@@ -148,14 +148,15 @@ def _sweep_rows(lines: DataFrame, sets: list[tuple[int, JobSettings]], per_set:
     return out
 
 
-def _empty_guard(sets):
-    if not sets:
-        raise ValueError("no valid parameter set to run")
+def _runnable(lines: DataFrame, sets: list) -> tuple[DataFrame, list]:
+    """The arguments as given, or no lines for a default set: without parameter
+    sets a sweep has no rows, but its columns stay."""
+    return (lines, sets) if sets else (lines.limit(0), [(0, DEFAULTS)])
 
 
 def sweep_pattern_counts(lines: DataFrame, sets: list[tuple[int, JobSettings]]) -> DataFrame:
     """Job 1 per set: ``(setting_id, level, n)``."""
-    _empty_guard(sets)
+    lines, sets = _runnable(lines, sets)
 
     def per_set(f: LineFields, cfg: JobSettings):
         cond = in_time_range(f.time(cfg), cfg) & f.has(cfg.pattern_regex)
@@ -168,7 +169,7 @@ def sweep_pattern_counts(lines: DataFrame, sets: list[tuple[int, JobSettings]])
 
 def sweep_level_counts(lines: DataFrame, sets: list[tuple[int, JobSettings]]) -> DataFrame:
     """Job 3 per set: ``(setting_id, level, n)``."""
-    _empty_guard(sets)
+    lines, sets = _runnable(lines, sets)
 
     def per_set(f: LineFields, cfg: JobSettings):
         level = f.level(cfg)
@@ -181,7 +182,7 @@ def sweep_level_counts(lines: DataFrame, sets: list[tuple[int, JobSettings]]) ->
 def sweep_max_token_length(lines: DataFrame, sets: list[tuple[int, JobSettings]]) -> DataFrame:
     """Job 4 per set: ``(setting_id, level, max_length)``; a maximum needs no
     de-duplication."""
-    _empty_guard(sets)
+    lines, sets = _runnable(lines, sets)
 
     def per_set(f: LineFields, cfg: JobSettings):
         level = f.level(cfg)
@@ -194,7 +195,7 @@ def sweep_max_token_length(lines: DataFrame, sets: list[tuple[int, JobSettings]]
 
 def sweep_error_intervals(lines: DataFrame, sets: list[tuple[int, JobSettings]]) -> DataFrame:
     """Job 2 with grid intervals per set: ``(setting_id, interval_label, n)``."""
-    _empty_guard(sets)
+    lines, sets = _runnable(lines, sets)
 
     def per_set(f: LineFields, cfg: JobSettings):
         k = C.grid_interval(f.time(cfg), cfg.first_start, cfg.first_end, cfg.step_seconds)
