@@ -134,10 +134,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
             .filter("n > 1").select("shingle", "hub.*"))
     met = materialize(spark, postings.join(hubs.select("shingle"), "shingle"), "met-prefixes")
 
-    # One text for each set that shares a prefix shingle with another.
-    owners = (known.join(met.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-              .select("doc_id").dropna())
-
     def gather(stream):
         for _, group in batches(stream):
             sets = [shingles(word_hashes(text), size)[0] for text in group]
@@ -145,9 +141,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
                 [pa.array(map(set_key, sets), pa.int64()),
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set", "shingles"])
 
-    owned = join_counted(texts, materialize(spark, owners, "set-owners"), ["doc_id"])
-    sets = materialize(spark, owned.select("doc_id", "text").mapInArrow(gather, "set bigint, shingles array<bigint>")
-                       .dropDuplicates(["set"]), "shingle-sets")
+    def whole_sets(pairs: DataFrame) -> DataFrame:
+        """The shingles of the sets in ``pairs``, from one text for each."""
+        wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+        owners = (known.join(wanted, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id").dropna())
+        owned = join_counted(texts, materialize(spark, owners, "set-owners"), ["doc_id"])
+        found = owned.select("doc_id", "text").mapInArrow(gather, "set bigint, shingles array<bigint>")
+        return materialize(spark, found.dropDuplicates(["set"]), "shingle-sets")
 
     def links(left: DataFrame, right: DataFrame, apart) -> DataFrame:
         """Pairs of sets that share enough of their prefixes and are similar."""
@@ -159,6 +159,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
                          & (100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)))
                   .groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
                   .agg(F.count("*").alias("n"), F.min(need).alias("need")).filter("n >= need").select("a", "b"))
+        shared = materialize(spark, shared, "candidates")
+        sets = whole_sets(shared)
         both = (shared.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
                 .withColumn("same", F.size(F.array_intersect("of_a", "of_b"))))
         union = F.size("of_a") + F.size("of_b") - F.col("same")
