@@ -67,13 +67,13 @@ def repeated_anchors(texts: DataFrame, size: int) -> DataFrame:
 
 
 def paths(texts: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
-    """``(anchor, path, check, doc, tie, start, windows)`` for each run of
+    """``(anchor, path, check, doc, tie, start, n, windows)`` for each run of
     windows with a repeated anchor. ``path`` and ``check`` are independent
-    hashes of its words, ``windows`` those of its windows."""
+    hashes of its words, ``windows`` those of its ``n`` windows."""
 
     def walk(stream):
         for batch in stream:
-            columns = [[] for _ in range(7)]
+            columns = [[] for _ in range(8)]
             for text, doc, tie, wanted in zip(
                     batch.column("text").cast(pa.binary()).to_pylist(), batch.column("doc").to_pylist(),
                     batch.column("tie").to_pylist(), batch.column("anchors").to_pylist()):
@@ -85,15 +85,15 @@ def paths(texts: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
                     a, b = int(starts[i]), int(starts[i + 1])
                     of_words = xxhash.xxh3_128_digest(b" ".join(words[a:b + size - 1]))
                     row = (int(runs[i]), int.from_bytes(of_words[:8], "big", signed=True),
-                           int.from_bytes(of_words[8:], "big", signed=True), doc, tie, a, windows[a:b])
+                           int.from_bytes(of_words[8:], "big", signed=True), doc, tie, a, b - a, windows[a:b])
                     for column, value in zip(columns, row):
                         column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [*[pa.int64()] * 4, pa.int32(), pa.int32(), pa.list_(pa.int64())])],
-                ["anchor", "path", "check", "doc", "tie", "start", "windows"])
+                [pa.array(c, t) for c, t in zip(columns, [*[pa.int64()] * 4, *[pa.int32()] * 3, pa.list_(pa.int64())])],
+                ["anchor", "path", "check", "doc", "tie", "start", "n", "windows"])
 
     return texts.join(anchors, ["doc", "tie"]).select("text", "doc", "tie", "anchors").mapInArrow(
-        walk, "anchor bigint, path bigint, check bigint, doc bigint, tie int, start int, windows array<bigint>")
+        walk, "anchor bigint, path bigint, check bigint, doc bigint, tie int, start int, n int, windows array<bigint>")
 
 
 def later_spans(found: DataFrame) -> DataFrame:
@@ -102,11 +102,12 @@ def later_spans(found: DataFrame) -> DataFrame:
     path = ["anchor", "path", "check"]
     here = F.struct("doc", "tie", "start")
     firsts = materialize(found.sparkSession, found.groupBy(*path).agg(
-        F.min(here).alias("first"), F.any_value("windows").alias("windows"), F.count("*").alias("n")), "paths")
+        F.min(here).alias("first"), F.any_value("windows").alias("windows"), F.count("*").alias("times")), "paths")
 
     # All windows of a later occurrence are repeats.
-    copies = (found.join(firsts.filter("n > 1").select(*path, "first"), path).filter(here != F.col("first"))
-              .select("doc", "tie", "start", F.size("windows").alias("n")))
+    copies = (found.select("path", "check", "doc", "tie", "start", "n")
+              .join(firsts.filter("times > 1").select("path", "check", "first"), ["path", "check"])
+              .filter(here != F.col("first")).select("doc", "tie", "start", "n"))
     # A first occurrence can hold windows that other paths had before.
     several = firsts.groupBy("anchor").agg(F.count("*").alias("paths")).filter("paths > 1").select("anchor")
     single = (firsts.join(several, "anchor").select("anchor", "first", F.posexplode("windows").alias("at", "window"))
