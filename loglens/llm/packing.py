@@ -8,19 +8,36 @@ levels open, so later documents find one they fill exactly.
 
 from __future__ import annotations
 
+import struct
 import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from loglens.llm.text import batches, keyed_texts, word_bpe_file
-from loglens.llm.token_counts import Pieces, check_cuts_at_space
+from loglens.llm.token_counts import check_cuts_at_space
 from loglens.sources.tables import read_table
 
 OPEN_WINDOWS = 4096  # partly filled windows a task holds before it joins them
 BATCH_IDS = 1_000_000
+CACHED = 500_000  # distinct words whose ids a task remembers before it starts afresh
+
+
+class WordIds(dict):
+    """The token ids of a word as bytes, encoded when first asked for."""
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED:
+            self.clear()
+        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        made = self[word] = struct.pack(f"<{len(ids)}i", *ids)
+        return made
 
 
 class Windows:
@@ -101,7 +118,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def pack(stream):
-        encoded = Pieces(tokenizer_file, lambda ids: np.array(ids, "<i4").tobytes())
+        encoded = WordIds(tokenizer_file)
         end = np.array([end_id], "<i4").tobytes()
         windows, full, waiting = Windows(capacity), [], 0
         sequence = TaskContext.get().partitionId() << 33

@@ -2,9 +2,12 @@
 
 A tokenizer that cuts at white space and drops it never merges across a gap,
 so a text has as many tokens as its white-space separated pre-tokens together.
-Each task counts the pieces of a distinct pre-token once, looks the pre-tokens
-of a document up in those counts and adds frequency times pieces. No list of
-token ids is kept for a document, and no rows are shuffled.
+Each distinct pre-token of the corpus is encoded once. Its number of pieces is
+then joined to the frequencies of pre-tokens in each document and summed; no
+list of token ids is kept.
+
+The most frequent pre-tokens are joined inside the tasks that read the texts,
+so only rare ones are shuffled.
 """
 
 from __future__ import annotations
@@ -19,23 +22,11 @@ from tokenizers import Tokenizer
 
 from loglens.llm.text import batches, keyed_texts, word_bpe_file
 from loglens.sources.tables import read_table
+from loglens.storage import materialize
 
-CACHED = 500_000  # distinct pre-tokens a task remembers before it starts afresh
-
-
-class Pieces(dict):
-    """What the tokenizer makes of a pre-token, computed when first asked for."""
-
-    def __init__(self, tokenizer_file: str, make):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.make = make
-
-    def __missing__(self, word: bytes):
-        if len(self) >= CACHED:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        made = self[word] = self.make(ids)
-        return made
+LOCAL_WORDS = 131_072  # most frequent pre-tokens whose pieces every task holds
+LOCAL_BYTES = 256  # longer ones are always shuffled, which bounds what tasks hold
+HELD = 500_000  # distinct pre-tokens a task counts before it passes them on
 
 
 def check_cuts_at_space(tokenizer_file: str) -> None:
@@ -45,8 +36,38 @@ def check_cuts_at_space(tokenizer_file: str) -> None:
         raise ValueError(f"{tokenizer_file} does not drop white space between its pre-tokens")
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+def pretoken_pieces(texts: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``(word, n, pieces)`` for each distinct pre-token of ``(doc_id, text)``:
+    how often it occurs and how many tokens it makes."""
+
+    def count(stream):
+        seen: Counter[bytes] = Counter()
+
+        def rows():
+            return pa.RecordBatch.from_arrays(
+                [pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+        for _, group in batches(stream):
+            for text in group:
+                seen.update(text.split())
+                if len(seen) >= HELD:
+                    yield rows()
+                    seen.clear()
+        yield rows()
+
+    def encode(stream):
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        for batch in stream:
+            pieces = [len(tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+                      for word in batch.column("word").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces, pa.int64())], ["word", "n", "pieces"])
+
+    distinct = texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return distinct.mapInArrow(encode, "word binary, n bigint, pieces bigint")
+
+
+def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+                 local_words: int = LOCAL_WORDS) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)``, one row per row of ``docs``.
 
     Counts equal the tokenizer's own for the whole text, without added
@@ -55,19 +76,36 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     must be readable on every executor.
     """
     check_cuts_at_space(tokenizer_file)
-
-    def count(stream):
-        pieces = Pieces(tokenizer_file, len)
-        for ids, texts in batches(stream):
-            tokens = [sum(n * pieces[word] for word, n in Counter(text.split()).items())
-                      for text in texts]
+    spark = docs.sparkSession
+    texts = keyed_texts(docs, id_col, text_col)
+    pieces = materialize(spark, pretoken_pieces(texts, tokenizer_file), "pretoken-pieces")
+    frequent = {bytes(r["word"]): r["pieces"] for r in
+                pieces.filter(F.octet_length("word") <= LOCAL_BYTES).orderBy(F.desc("n"), "word")
+                .limit(local_words).select("word", "pieces").collect()}
+
+    def add_up(stream):
+        for ids, group in batches(stream):
+            tokens, rare, times = [], [], []
+            for text in group:
+                often = Counter(text.split())
+                others = [word for word in often if word not in frequent]
+                rare.append(others)
+                times.append([often.pop(word) for word in others])
+                tokens.append(sum(n * frequent[word] for word, n in often.items()))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(map(len, texts), pa.int64()), pa.array(tokens, pa.int64())],
-                ["doc_id", "n_bytes", "n_tokens"])
-
-    rows = keyed_texts(docs, id_col, text_col)
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(count, f"doc_id {id_type}, n_bytes bigint, n_tokens bigint")
+                [ids, pa.array(map(len, group), pa.int64()), pa.array(tokens, pa.int64()),
+                 pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int64()))],
+                ["doc_id", "n_bytes", "tokens", "rare", "times"])
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    local = texts.mapInArrow(add_up, f"doc_id {id_type}, n_bytes bigint, tokens bigint, "
+                                     "rare array<binary>, times array<bigint>")
+    local = materialize(spark, local.withColumn("row", F.monotonically_increasing_id()), "frequent-pretokens")
+    rest = (local.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("times"))))
+            .toDF("row", "word", "times").join(pieces.select("word", "pieces"), "word")
+            .groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("rare_tokens")))
+    return local.join(rest, "row", "left").select(
+        "doc_id", "n_bytes", (F.col("tokens") + F.coalesce("rare_tokens", F.lit(0))).alias("n_tokens"))
 
 
 def document_token_counts(spark, tables_dir: str, max_tokens: int = 2048) -> DataFrame:
