@@ -24,8 +24,8 @@ from loglens.llm.text import batches, keyed_texts, word_bpe_file
 from loglens.sources.tables import read_table
 from loglens.storage import materialize
 
-LOCAL_WORDS = 131_072  # most frequent pre-tokens whose pieces every task holds
-LOCAL_BYTES = 256  # longer ones are always shuffled, which bounds what tasks hold
+LOCAL_WORDS = 1_000_000  # a pre-token that is one in this many is joined inside the tasks
+LOCAL_BYTES = 64  # longer ones are always shuffled, which bounds what tasks hold
 HELD = 500_000  # distinct pre-tokens a task counts before it passes them on
 
 
@@ -74,14 +74,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     beginning or end tokens. A null or empty text has 0 bytes and 0 tokens;
     repeated rows and null ids are counted like any other. ``tokenizer_file``
     must be readable on every executor.
+
+    Tasks hold the pieces of every pre-token that makes up at least one in
+    ``local_words`` of all, so they never hold more than ``local_words``.
     """
     check_cuts_at_space(tokenizer_file)
     spark = docs.sparkSession
     texts = keyed_texts(docs, id_col, text_col)
     pieces = materialize(spark, pretoken_pieces(texts, tokenizer_file), "pretoken-pieces")
-    frequent = {bytes(r["word"]): r["pieces"] for r in
-                pieces.filter(F.octet_length("word") <= LOCAL_BYTES).orderBy(F.desc("n"), "word")
-                .limit(local_words).select("word", "pieces").collect()}
+    total = pieces.agg(F.sum("n")).first()[0] or 0
+    common = (F.col("n") >= total / local_words) & (F.octet_length("word") <= LOCAL_BYTES)
+    frequent = {bytes(r["word"]): r["pieces"] for r in pieces.filter(common).select("word", "pieces").collect()}
 
     def add_up(stream):
         for ids, group in batches(stream):

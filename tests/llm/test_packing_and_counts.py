@@ -21,7 +21,7 @@ def whole(text):
     return tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("local_words", [0, 3, 1000])
+@pytest.mark.parametrize("local_words", [1, 3, 1000])
 def test_counts_equal_whole_text_encoding(spark, local_words):
     docs = documents(spark, enumerate(ODD_TEXTS)).selectExpr("*", "1 AS n_tokens")
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(docs, WORD_BPE, local_words=local_words).collect()}
