@@ -30,6 +30,7 @@ OWN_UNITS, ENDINGS, CLASSES = 640, 383, 64
 UNITS = ENDINGS + 1 + OWN_UNITS  # endings, the end of a text, frequent words
 END = ENDINGS
 LOCAL_WORDS = 131_072  # most frequent words whose counts every task holds
+COMMON = 1_000_000  # only words that are one in this many can be among them, which keeps the sort small
 HELD = 500_000  # distinct words a task counts before it passes them on
 
 
@@ -182,7 +183,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = training.select("doc_id", "text")
     counts = materialize(spark, word_counts(texts), "word-counts")
-    frequent = [(r["word"], r["n"]) for r in counts.filter(F.col("ending") != END)
+    counted = counts.filter(F.col("ending") != END)
+    common = F.col("n") >= (counted.agg(F.sum("n")).first()[0] or 0) / COMMON
+    frequent = [(r["word"], r["n"]) for r in counted.filter(common)
                 .orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).select("word", "n").toLocalIterator()]
     words = Words(frequent)
     pairs = unit_pairs(texts, words)
