@@ -81,11 +81,6 @@ def clock_seconds(clock: Column) -> Column:
     return F.unix_seconds(parsed).cast("int")
 
 
-def time_of_day(line: Column | str, time_regex: str) -> Column:
-    """Seconds after midnight of the leftmost time in the line, or NULL."""
-    return clock_seconds(first_match(line, time_regex))
-
-
 def last_token_length(line: Column | str) -> Column:
     """Length in UTF-16 code units of the text after the last space.
 
@@ -128,7 +123,3 @@ def interval_label(k: Column | str, first_start: int, first_end: int,
     end = F.lit(first_end) + k * F.lit(step_seconds)
     start = F.when(k == 0, F.lit(first_start)).otherwise(end - F.lit(step_seconds) + 1)
     return F.concat(_clock_text(start), F.lit(" to "), _clock_text(end))
-
-
-def utf16_length(text: Column | str) -> Column:
-    return (F.octet_length(F.encode(_col(text), "UTF-16BE")) / 2).cast("int")

@@ -204,6 +204,10 @@ def error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.error_bursts(_lines(spark, tables_dir))
 
 
+def multiline_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.multiline_log_entries(_lines(spark, tables_dir))
+
+
 # Strict runs: fail on the first line lacking a needed field.
 
 def strict_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,6 +266,12 @@ def daily_error_counts_by_interval(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def services_failing_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.services_failing_together(
+        _lines(spark, tables_dir), tables.read_log_files(spark, tables_dir)
+    )
+
+
 def late_files_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.late_files_by_day(
         _lines(spark, tables_dir), tables.read_log_files(spark, tables_dir)

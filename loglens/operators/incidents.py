@@ -8,7 +8,9 @@
   each hold at least ``min_errors`` error lines: outages rather than single
   busy intervals.
 
-Both aggregate before any ordering work: templates in a partial-then-final
+* ``multiline_log_entries`` joins stack traces to the entries they belong to.
+
+The first two aggregate before any ordering work: templates in a partial-then-final
 aggregate, bursts over the per-file, per-interval counts (at most one row per
 interval of a day for each file).
 """
@@ -19,12 +21,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
+from loglens.operators.cursor import DEFAULT_CHUNK_SPAN, partition_by_chunk
 from loglens.operators.intervals import grid_keys, label_of
-from loglens.operators.records import LINE_KEY, RECORDS_SQL, interval_label_sql, one_row_per_line
+from loglens.operators.records import (
+    LINE_KEY,
+    RECORDS_SQL,
+    interval_label_sql,
+    level_column,
+    one_row_per_line,
+    time_column,
+)
 from loglens.settings import DEFAULTS, JobSettings
 
 VARIABLE_TOKEN = "\\S*[0-9]\\S*"
 MESSAGE_SEPARATOR = " - "
+NOT_BLANK = "[^ \t\r]"
+CONTINUATION = "^([ \t]|Caused by:)"
 
 
 def message_template(line) -> F.Column:
@@ -67,6 +79,34 @@ def error_bursts(lines: DataFrame, cfg: JobSettings = DEFAULTS, min_errors: int
     )
 
 
+def multiline_log_entries(lines: DataFrame, cfg: JobSettings = DEFAULTS,
+                          chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+    """``(source, offset, second_of_day, level, n_lines, entry)``: a line and
+    the stack trace or other continuation lines after it as one record.
+
+    Blank lines are left out. A file's first line begins an entry whatever it
+    looks like. Files are worked on in chunks of offsets; a chunk that begins
+    with continuation lines takes their entry from the chunks before it.
+    """
+    begins = ~F.col("line").rlike(CONTINUATION)
+    chunks = partition_by_chunk(lines.where(F.col("line").rlike(NOT_BLANK)).select(
+        *LINE_KEY, "line", F.when(begins, F.col("offset")).alias("start")), chunk_span)
+    file = Window.partitionBy("source")
+    earlier = file.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = chunks.groupBy("source", "_chunk").agg(
+        F.max("start").alias("last"), F.min("offset").alias("first")
+    ).select("source", "_chunk", F.coalesce(F.max("last").over(earlier), F.min("first").over(file)).alias("open"))
+    so_far = F.max("start").over(Window.partitionBy("source", "_chunk").orderBy("offset"))
+    placed = chunks.withColumn("start", so_far).join(before, ["source", "_chunk"])
+    entries = placed.groupBy("source", F.coalesce("start", "open").alias("offset")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("offset").alias("at"), "line"))).alias("parts")
+    ).withColumn("head", F.col("parts")[0]["line"])
+    return entries.select(
+        *LINE_KEY, time_column(cfg, "head").alias("second_of_day"), level_column(cfg, "head").alias("level"),
+        F.size("parts").cast("bigint").alias("n_lines"), F.array_join("parts.line", "\n").alias("entry"),
+    )
+
+
 # DuckDB SQL stating what the operators above compute (see records.RECORDS_SQL).
 ERROR_MESSAGE_TEMPLATES_SQL = RECORDS_SQL + r"""
 SELECT template, count(*) AS n, count(DISTINCT source) AS n_sources FROM (
@@ -88,3 +128,16 @@ SELECT source, {interval_label_sql('min(k)')} AS first_interval,
   count(*) AS n_intervals, sum(n) AS n_errors
 FROM islands GROUP BY source, run
 """
+
+MULTILINE_LOG_ENTRIES_SQL = RECORDS_SQL + r""", marked AS (
+  SELECT *, lag("offset") OVER (PARTITION BY source ORDER BY "offset") IS NULL
+    OR NOT regexp_matches(line, '^([ \t]|Caused by:)') AS begins
+  FROM records WHERE regexp_matches(line, '[^ \t\r]')
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY source ORDER BY "offset") AS number FROM marked
+)
+SELECT source, min("offset") AS "offset", first(second_of_day ORDER BY "offset") AS second_of_day,
+  first(level ORDER BY "offset") AS level, count(*) AS n_lines,
+  string_agg(line, chr(10) ORDER BY "offset") AS entry
+FROM numbered GROUP BY source, number
+"""

@@ -15,7 +15,7 @@ label text is only formatted once per interval.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
@@ -25,8 +25,8 @@ from loglens.operators.records import (
     RECORDS_SQL,
     interval_label_sql,
     one_row_per_line,
-    require_time,
     time_column,
+    timed_lines,
 )
 from loglens.settings import DEFAULTS, JobSettings
 
@@ -50,17 +50,6 @@ def _error_predicate(cfg: JobSettings, require_pattern: bool):
     return cond
 
 
-def assign_grid_intervals(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    """Add the grid interval ``k`` of ``second_of_day``; rows before
-    ``first_start`` (or without a time) are dropped."""
-    return df.withColumn("k", _grid_k("second_of_day", cfg)).where(F.col("k").isNotNull())
-
-
-def with_interval_label(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    """Add ``interval_label`` for the interval index ``k``."""
-    return df.withColumn("interval_label", label_of("k", cfg))
-
-
 def error_lines(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     """Every error line with its time of day and level (either may be NULL)."""
     picked = lines.where(C.contains_match("line", cfg.error_regex)).select(
@@ -73,22 +62,12 @@ def error_lines(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     return one_row_per_line(picked)
 
 
-def _timed(lines: DataFrame, cfg: JobSettings, wanted: Column, columns: tuple[str, ...]) -> DataFrame:
-    """``columns`` and the time ``t`` of the lines that are ``wanted``. With
-    ``on_malformed='fail'`` every line must have a time, wanted or not: both are
-    then worked out before filtering, where Parquet cannot skip lines."""
-    if cfg.on_malformed != "fail":
-        return lines.where(wanted).select(*columns, time_column(cfg).alias("t"))
-    row = F.struct(require_time(cfg).alias("t"), wanted.alias("wanted"))
-    return lines.select(*columns, F.inline(F.array(row))).where("wanted").select(*columns, "t")
-
-
 def timed_error_lines(lines: DataFrame, cfg: JobSettings = DEFAULTS,
                       require_pattern: bool = False) -> DataFrame:
     """``(source, offset, second_of_day)`` of error lines that have a valid
     time. Copies of a line are kept; the cursor drops them in its own
     shuffle."""
-    picked = _timed(lines, cfg, _error_predicate(cfg, require_pattern), ("source", "offset"))
+    picked = timed_lines(lines, cfg, _error_predicate(cfg, require_pattern), LINE_KEY)
     return picked.withColumnRenamed("t", "second_of_day").where(F.col("second_of_day").isNotNull())
 
 
@@ -126,7 +105,7 @@ def grid_keys(lines: DataFrame, cfg: JobSettings, require_pattern: bool = False,
     """``(source, offset, *extra, k)``: one row per error line with its grid
     interval; lines before ``first_start`` or without a time are dropped.
     With ``on_malformed='fail'`` any line without a valid time fails the job."""
-    picked = _timed(lines, cfg, _error_predicate(cfg, require_pattern), (*LINE_KEY, *extra))
+    picked = timed_lines(lines, cfg, _error_predicate(cfg, require_pattern), [*LINE_KEY, *extra])
     keyed = picked.select(*LINE_KEY, *extra, _grid_k("t", cfg).alias("k"))
     return one_row_per_line(keyed.where(F.col("k").isNotNull()))
 

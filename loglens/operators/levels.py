@@ -18,11 +18,13 @@ from loglens.functions import columns as C
 from loglens.operators.records import (
     LINE_KEY,
     RECORDS_SQL,
+    derive,
     in_time_range,
     level_for,
     one_row_per_line,
     require_time,
     time_column,
+    timed_lines,
 )
 from loglens.settings import DEFAULTS, JobSettings
 
@@ -31,20 +33,26 @@ def _time(cfg: JobSettings):
     return require_time(cfg) if cfg.on_malformed == "fail" else time_column(cfg)
 
 
+def _pattern_lines(lines: DataFrame, cfg: JobSettings) -> DataFrame:
+    return lines.where(C.pattern_test("line", cfg.pattern_regex))
+
+
+def _pattern_lines_in_range(lines: DataFrame, cfg: JobSettings) -> DataFrame:
+    """The cheap time test runs before the pattern regex."""
+    has_pattern = C.pattern_test("line", cfg.pattern_regex)
+    if cfg.on_malformed == "fail":
+        return timed_lines(lines, cfg, has_pattern, lines.columns).where(in_time_range("t", cfg))
+    return lines.where(in_time_range(time_column(cfg), cfg) & has_pattern)
+
+
 def _count_by(df: DataFrame, *keys: str) -> DataFrame:
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return counted.where(F.col("level").isNotNull()) if "level" in keys else counted
 
 
 def pattern_lines_in_range(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    """Lines within the time range that contain the pattern, with the first match.
-
-    The cheap time test runs before the pattern regex, and both before the
-    copies of a line are dropped.
-    """
-    t = _time(cfg)
-    picked = lines.where(in_time_range(t, cfg) & C.pattern_test("line", cfg.pattern_regex))
-    rows = picked.select(
+    """Lines within the time range that contain the pattern, with the first match."""
+    rows = _pattern_lines_in_range(lines, cfg).select(
         "source",
         "offset",
         time_column(cfg).alias("second_of_day"),
@@ -55,9 +63,8 @@ def pattern_lines_in_range(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> Dat
 
 
 def _in_range_pattern_keys(lines: DataFrame, cfg: JobSettings, *extra: str) -> DataFrame:
-    t = _time(cfg)
-    picked = lines.where(in_time_range(t, cfg) & C.pattern_test("line", cfg.pattern_regex))
-    return one_row_per_line(picked.select(*LINE_KEY, *extra, level_for(cfg).alias("level")))
+    picked = _pattern_lines_in_range(lines, cfg)
+    return one_row_per_line(derive(picked, *LINE_KEY, *extra, level=level_for(cfg)))
 
 
 def pattern_counts_in_range(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
@@ -70,7 +77,7 @@ def pattern_counts_in_range_by_source(lines: DataFrame, cfg: JobSettings = DEFAU
 
 
 def _level_keys(lines: DataFrame, cfg: JobSettings) -> DataFrame:
-    return one_row_per_line(lines.select(*LINE_KEY, level_for(cfg).alias("level")))
+    return one_row_per_line(derive(lines, *LINE_KEY, level=level_for(cfg)))
 
 
 def level_counts(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
@@ -92,34 +99,26 @@ def level_counts_with_total(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> Da
 
 
 def level_counts_in_range(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    picked = lines.where(in_time_range(_time(cfg), cfg))
-    keyed = one_row_per_line(picked.select(*LINE_KEY, level_for(cfg).alias("level")))
-    return _count_by(keyed, "level")
+    return _count_by(_level_keys(lines.where(in_time_range(_time(cfg), cfg)), cfg), "level")
 
 
 def level_counts_by_hour(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     """Per hour of day (0-23) and level, lines with a valid time."""
     hour = F.floor(_time(cfg) / 3600).cast("int")
-    keyed = lines.select(*LINE_KEY, hour.alias("hour"), level_for(cfg).alias("level"))
+    keyed = derive(lines, *LINE_KEY, hour=hour, level=level_for(cfg))
     keyed = one_row_per_line(keyed.where(F.col("hour").isNotNull()))
     return _count_by(keyed, "hour", "level")
 
 
 def pattern_counts_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     """Per level, lines containing the pattern at any time of day."""
-    picked = lines.where(C.pattern_test("line", cfg.pattern_regex))
-    return _count_by(one_row_per_line(picked.select(*LINE_KEY, level_for(cfg).alias("level"))),
-                     "level")
+    return _count_by(_level_keys(_pattern_lines(lines, cfg), cfg), "level")
 
 
 def pattern_match_share_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    keyed = one_row_per_line(
-        lines.select(
-            *LINE_KEY,
-            level_for(cfg).alias("level"),
-            C.pattern_test("line", cfg.pattern_regex).alias("has_pattern"),
-        )
-    )
+    keyed = one_row_per_line(derive(
+        lines, *LINE_KEY, level=level_for(cfg), has_pattern=C.pattern_test("line", cfg.pattern_regex)
+    ))
     counted = keyed.where(F.col("level").isNotNull()).groupBy("level").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("has_pattern")).alias("n_pattern"),
@@ -132,19 +131,17 @@ def max_token_length_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) ->
 
     A maximum is unchanged by copies of a line, so no de-duplication shuffle.
     """
-    picked = lines.where(C.pattern_test("line", cfg.pattern_regex))
-    maxima = picked.select(
-        level_for(cfg).alias("level"), C.last_token_length("line").alias("len")
+    maxima = derive(
+        _pattern_lines(lines, cfg), level=level_for(cfg), len=C.last_token_length("line")
     ).groupBy("level").agg(F.max("len").alias("max_length"))
     return maxima.where(F.col("level").isNotNull())
 
 
 def max_match_length_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     """Per level, the longest first match of the pattern, in characters."""
-    picked = lines.where(C.pattern_test("line", cfg.pattern_regex))
-    maxima = picked.select(
-        level_for(cfg).alias("level"),
-        F.char_length(C.first_match("line", cfg.pattern_regex)).alias("len"),
+    maxima = derive(
+        _pattern_lines(lines, cfg), level=level_for(cfg),
+        len=F.char_length(C.first_match("line", cfg.pattern_regex)),
     ).groupBy("level").agg(F.max("len").cast("int").alias("max_match_length"))
     return maxima.where(F.col("level").isNotNull())
 
@@ -160,12 +157,9 @@ def longest_token_lines_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS)
     from the measured size. Only the few winning lines are de-duplicated.
     """
     def pattern_lines(df: DataFrame) -> DataFrame:
-        return df.where(C.pattern_test("line", cfg.pattern_regex)).select(
-            "source",
-            "offset",
-            "line",
-            level_for(cfg).alias("level"),
-            C.last_token_length("line").alias("last_token_length"),
+        return derive(
+            _pattern_lines(df, cfg), *LINE_KEY, "line", level=level_for(cfg),
+            last_token_length=C.last_token_length("line"),
         ).where(F.col("level").isNotNull())
 
     maxima = pattern_lines(lines).groupBy("level").agg(
@@ -188,10 +182,9 @@ def longest_token_lines_by_level(lines: DataFrame, cfg: JobSettings = DEFAULTS)
 
 def error_count_in_range(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
     """One row: the number of error lines strictly inside the time range."""
-    picked = lines.where(
-        in_time_range(_time(cfg), cfg) & C.contains_match("line", cfg.error_regex)
-    )
-    return one_row_per_line(picked.select(*LINE_KEY)).agg(F.count(F.lit(1)).alias("n"))
+    errors = timed_lines(lines, cfg, C.contains_match("line", cfg.error_regex), LINE_KEY)
+    picked = errors.where(in_time_range("t", cfg)).select(*LINE_KEY)
+    return one_row_per_line(picked).agg(F.count(F.lit(1)).alias("n"))
 
 
 def approx_token_length_quantiles_by_level(
@@ -201,14 +194,9 @@ def approx_token_length_quantiles_by_level(
     among lines containing the pattern. ``accuracy`` bounds the rank error to
     about ``n / accuracy``; the sketch merges map-side, so no group is ever
     gathered in one task."""
-    picked = lines.where(C.pattern_test("line", cfg.pattern_regex))
-    keyed = one_row_per_line(
-        picked.select(
-            *LINE_KEY,
-            level_for(cfg).alias("level"),
-            C.last_token_length("line").alias("len"),
-        )
-    ).where(F.col("level").isNotNull())
+    keyed = one_row_per_line(derive(
+        _pattern_lines(lines, cfg), *LINE_KEY, level=level_for(cfg), len=C.last_token_length("line")
+    )).where(F.col("level").isNotNull())
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     agg = keyed.groupBy("level").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select(
@@ -227,8 +215,8 @@ def approx_distinct_matches_by_level(
 
     Copies of a line carry the same match, so they need no de-duplication.
     """
-    picked = lines.where(C.pattern_test("line", cfg.pattern_regex)).select(
-        level_for(cfg).alias("level"), C.first_match("line", cfg.pattern_regex).alias("m")
+    picked = derive(
+        _pattern_lines(lines, cfg), level=level_for(cfg), m=C.first_match("line", cfg.pattern_regex)
     )
     agg = picked.where(F.col("level").isNotNull()).groupBy("level").agg(
         F.approx_count_distinct("m", rsd).alias("distinct_matches")

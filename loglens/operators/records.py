@@ -52,32 +52,22 @@ def in_time_range(second_of_day: Column | str, cfg: JobSettings = DEFAULTS) -> C
     return F.abs(t * 2 - F.lit(lo + hi)) < F.lit(hi - lo)
 
 
-def with_time_of_day(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    return df.withColumn("second_of_day", time_column(cfg))
-
-
-def with_level(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    return df.withColumn("level", level_column(cfg))
-
-
-def with_pattern_match(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    return df.withColumn("pattern_match", C.pattern_match("line", cfg.pattern_regex))
-
-
-def with_last_token_length(df: DataFrame) -> DataFrame:
-    return df.withColumn("last_token_length", C.last_token_length("line"))
-
-
-def filter_time_range(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    return df.where(in_time_range("second_of_day", cfg))
-
-
-def filter_pattern(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    return df.where(C.pattern_test("line", cfg.pattern_regex))
-
-
-def filter_error_lines(df: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:
-    return df.where(C.contains_match("line", cfg.error_regex))
+def derive(lines: DataFrame, *columns: str, **fields: Column) -> DataFrame:
+    """``columns`` of the lines and the computed ``fields``.
+
+    Filters on a field stay above the one-element ``inline``. In a plain
+    projection they would move below it and run the field's regex twice."""
+    row = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return lines.select(*columns, F.inline(F.array(row)))
+
+
+def timed_lines(lines: DataFrame, cfg: JobSettings, wanted: Column, columns: list[str]) -> DataFrame:
+    """``columns`` and the time ``t`` of the lines that are ``wanted``. With
+    ``on_malformed='fail'`` every line must have a time, wanted or not: both are
+    then worked out before filtering, where Parquet cannot skip lines."""
+    if cfg.on_malformed != "fail":
+        return lines.where(wanted).select(*columns, time_column(cfg).alias("t"))
+    return derive(lines, *columns, t=require_time(cfg), wanted=wanted).where("wanted").select(*columns, "t")
 
 
 def log_records(lines: DataFrame, cfg: JobSettings = DEFAULTS) -> DataFrame:

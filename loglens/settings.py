@@ -50,11 +50,6 @@ def clock_to_seconds(clock: str) -> int:
     return h * 3600 + m * 60 + s
 
 
-def seconds_to_clock(seconds: int) -> str:
-    seconds %= SECONDS_PER_DAY
-    return f"{seconds // 3600:02d}:{seconds // 60 % 60:02d}:{seconds % 60:02d}"
-
-
 @dataclass(frozen=True)
 class JobSettings:
     """One parameter set of the log jobs.
@@ -115,8 +110,4 @@ class JobSettings:
         """Number of intervals after which interval ends repeat (mod one day)."""
         return SECONDS_PER_DAY // math.gcd(self.step_seconds, SECONDS_PER_DAY)
 
-    def interval_end(self, k: int) -> int:
-        return (self.first_end + self.step_seconds * k) % SECONDS_PER_DAY
-
-
 DEFAULTS = JobSettings()

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from loglens.operators import intervals, levels, quality
-from loglens.plans.report import report_aggregates
+from loglens.operators import incidents, intervals, levels, quality
+from loglens.plans.report import report_aggregates, split_number
 from loglens.sources import tables
+from loglens.sources.text import scan_log_folder
 from tests.conftest import tables_dir
 
 
@@ -49,6 +51,33 @@ def test_report_aggregates_read_the_lines_once(lines):
     assert scans(final_plan(report_aggregates(lines, mode="grid"))) == 1
 
 
+def test_the_cursor_report_does_not_read_the_lines_again(lines):
+    aggregates = report_aggregates(lines, mode="cursor")
+    assert not any("log_lines" in file for file in aggregates.inputFiles())
+
+
+def test_the_level_regex_runs_once_a_line(lines):
+    steps = [s for s in final_plan(levels.level_counts(lines)).splitlines() if "INFO|DEBUG|ERROR|WARN" in s]
+    assert len(steps) == 1, steps
+
+
+def test_splits_of_a_file_are_numbered_in_a_row(spark, tmp_path):
+    (tmp_path / "a.log").write_text("10:00:00 ERROR made up for this test\n" * 2000)
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        splits = scan_log_folder(spark, str(tmp_path)).select(F.col("split_start").alias("offset"))
+        numbers = sorted(r[0] for r in splits.select(split_number(splits)).distinct().collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    assert len(numbers) > 4 and numbers == list(range(len(numbers)))
+
+
+def test_entries_do_not_depend_on_chunks(lines):
+    whole, cut = (incidents.multiline_log_entries(lines, chunk_span=span) for span in (1 << 26, 500))
+    assert whole.exceptAll(cut).isEmpty() and cut.exceptAll(whole).isEmpty()
+
+
 def test_cursor_and_late_lines_share_one_exchange(lines):
     for df in (intervals.error_counts_by_interval(lines, mode="cursor"),
                quality.out_of_order_lines(lines)):
