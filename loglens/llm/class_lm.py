@@ -1,14 +1,17 @@
 """A class-based bigram language model that scores documents.
 
-Words fall into classes found by exchange clustering: each word in turn moves
-to the class that makes the bigrams of classes most predictable. A word's
-probability is that of its class after the previous word's class, times that of
-the word within its class.
-
-Frequent words are clustered one by one and all others by their endings, so
-every word has a class while the table to cluster stays small. Counts cover
-all words of all training documents. Those of the most frequent words go to
-every task; the rest are joined by a shuffle.
+Words fall into classes found by exchange clustering: each word moves to the
+class that makes the bigrams of classes most predictable. A word's probability
+is that of its class after the previous word's class, times that of the word
+within its class.
+
+Every word seen at least ``LEAST`` times has a class of its own choice; rarer
+ones share that of their ending. The most frequent words and the endings are
+clustered first, one after the other. From there all words choose at once, sweep
+by sweep, each by the classes of its neighbours, as long as the likelihood grows.
+
+A word's key is a negative number that holds its hash and its ending. Counts and
+classes of the most frequent words go to every task; the rest are joined.
 """
 
 from __future__ import annotations
@@ -18,20 +21,23 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.quality_gam import remainder
 from loglens.llm.text import batches, hash_words
 from loglens.sources.tables import read_table
-from loglens.storage import materialize
+from loglens.storage import join_counted, materialize
 
 OWN_UNITS, ENDINGS, CLASSES = 640, 383, 64
 UNITS = ENDINGS + 1 + OWN_UNITS  # endings, the end of a text, frequent words
 END = ENDINGS
+LEAST = 10  # a word seen as often has a class of its own
+SWEEPS = 4
 LOCAL_WORDS = 131_072  # most frequent words whose counts every task holds
 COMMON = 1_000_000  # only words that are one in this many can be among them, which keeps the sort small
 HELD = 500_000  # distinct words a task counts before it passes them on
+HELD_PAIRS = 2_000_000  # word pairs a task gathers before it passes on their counts
 
 
 def ending(word: bytes) -> int:
@@ -43,45 +49,33 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), b""]
 
 
-class Words:
-    """The counts of frequent words and the clustering unit of every word."""
-
-    def __init__(self, frequent: list[tuple[int, int]]):
-        """``frequent``: (hash, count) of words, most frequent first."""
-        hashes = np.array([h for h, _ in frequent], np.int64).view(np.uint64)
-        units = np.arange(len(hashes)) + ENDINGS + 1
-        units[OWN_UNITS:] = -1
-        order = np.argsort(hashes)
-        self.hashes, self.units = hashes[order], units[order]
-        self.counts = np.array([n for _, n in frequent], np.int64)[order]
-
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes, units and counts of words; a count of -1 is not known here."""
-        hashes = hash_words(words)
-        if len(self.hashes):
-            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            found = self.hashes[at] == hashes
-            units, counts = np.where(found, self.units[at], -1), np.where(found, self.counts[at], -1)
-        else:
-            units, counts = np.full(len(words), -1), np.full(len(words), -1)
-        for i in np.flatnonzero(units < 0):
-            units[i] = ending(words[i]) if words[i] else END
-        return hashes, units, counts
+def word_keys(words: list[bytes]) -> np.ndarray:
+    """The sign bit, 54 bits of the hash and 9 bits of the ending; ``END`` for
+    the end of a text."""
+    endings = np.fromiter(map(ending, words), np.uint64, len(words))
+    keys = (hash_words(words) & np.uint64(2**63 - 512) | np.uint64(2**63) | endings).view(np.int64)
+    keys[[i for i, w in enumerate(words) if not w]] = END
+    return keys
+
+
+def numbered(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of texts, the number of each token's word, and where
+    each text ends."""
+    ids: dict[bytes, int] = {}
+    found = [[ids.setdefault(w, len(ids)) for w in tokens(text)] for text in texts]
+    return list(ids), np.concatenate(found), np.cumsum([len(f) for f in found])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, ending, n)``: the hash, the ending and the count of every word
-    of ``(doc_id, text)``. Tasks pass on sums, not single words."""
+    """``(word, n)``: the key and the count of every word of ``(doc_id, text)``.
+    Tasks pass on sums, not single words."""
 
     def count(stream):
         seen: Counter[bytes] = Counter()
 
         def rows():
-            words = list(seen)
-            columns = [pa.array(hash_words(words).view(np.int64)),
-                       pa.array([ending(w) if w else END for w in words], pa.int32()),
-                       pa.array(seen.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["word", "ending", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(word_keys(list(seen))), pa.array(seen.values(), pa.int64())],
+                                              ["word", "n"])
 
         for _, group in batches(stream):
             for text in group:
@@ -91,36 +85,95 @@ def word_counts(texts: DataFrame) -> DataFrame:
                     seen.clear()
         yield rows()
 
-    parts = texts.mapInArrow(count, "word bigint, ending int, n bigint")
-    return parts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def unit_pairs(texts: DataFrame, words: Words) -> np.ndarray:
-    """How often each unit follows each; at most ``UNITS`` squared numbers. A
-    text begins after an end."""
+def word_pairs(texts: DataFrame, own: DataFrame) -> DataFrame:
+    """``(left, right, n)``: how often each word follows each, in partial sums. Words
+    that are not in ``own (word)`` are replaced by their endings. A text begins
+    after an end."""
 
     def count(stream):
-        cells = np.zeros(UNITS * UNITS, np.int64)
+        ids, parts, held = {b"": 0}, [], 0
+
+        def rows():
+            keys = word_keys(list(ids))
+            found, n = np.unique(np.concatenate(parts), return_counts=True)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(keys[found >> 32]), pa.array(keys[found & (2**32 - 1)]), pa.array(n)], ["left", "right", "n"])
+
         for _, group in batches(stream):
             for text in group:
-                units = words.look_up(tokens(text))[1]
-                np.add.at(cells, np.concatenate(([END], units[:-1])) * UNITS + units, 1)
-        used = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], ["cell", "n"])
+                words = np.array([ids.setdefault(w, len(ids)) for w in tokens(text)], np.int64)
+                parts.append(np.concatenate(([0], words[:-1])) << 32 | words)
+                held += len(words)
+                if held >= HELD_PAIRS:
+                    yield rows()
+                    ids, parts, held = {b"": 0}, [], 0
+        if parts:
+            yield rows()
 
-    sums = texts.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    pairs = texts.mapInArrow(count, "left bigint, right bigint, n bigint")
+    for side in ("left", "right"):
+        pairs = join_counted(pairs, own.select(F.col("word").alias(side), F.lit(True).alias("own")), [side], "left")
+        pairs = pairs.withColumn(side, F.when(F.col("own"), F.col(side)).otherwise(ending_of(side))).drop("own")
+    return pairs.select("left", "right", "n")
+
+
+def ending_of(key: str) -> Column:
+    return F.col(key).bitwiseAND(511)
+
+
+def unit_pairs(pairs: DataFrame, frequent: DataFrame) -> np.ndarray:
+    """How often each unit follows each; at most ``UNITS`` squared numbers. Units
+    are the words of ``frequent (word, unit)`` and the endings of all others."""
+    for side in ("left", "right"):
+        pairs = (pairs.join(F.broadcast(frequent.toDF(side, "unit")), side, "left")
+                 .withColumn(side, F.coalesce("unit", ending_of(side))).drop("unit"))
+    sums = pairs.groupBy((F.col("left") * UNITS + F.col("right")).alias("cell")).agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(UNITS * UNITS, np.int64)
     table[sums["cell"].to_numpy()] = sums["n"].to_numpy()
     return table.reshape(UNITS, UNITS)
 
 
+def information(n: np.ndarray) -> np.ndarray:
+    return n * np.log(np.maximum(n, 1))
+
+
+def likelihood(table: np.ndarray) -> float:
+    """The part of the log likelihood that depends on the classes."""
+    return information(table).sum() - information(table.sum(0)).sum() - information(table.sum(1)).sum()
+
+
+def shift(table: np.ndarray, of: int, after: np.ndarray, before: np.ndarray, own: int, sign: int) -> None:
+    """Add a unit to a class of the table, or take it out. ``after`` and
+    ``before`` count its neighbours by class, ``own`` how often it follows itself."""
+    table[of] += sign * after
+    table[:, of] += sign * before
+    table[of, of] += sign * own
+
+
+def gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, own: int) -> np.ndarray:
+    """The gain in likelihood when a unit outside the table joins each class: by
+    the class's row, its column, their common cell, and the two sums."""
+    a, b = np.flatnonzero(after), np.flatnonzero(before)
+    rows = (information(table[:, a] + after[a]) - information(table[:, a])).sum(1)
+    columns = (information(table[b] + before[b, None]) - information(table[b])).sum(0)
+    cell = table.diagonal()
+    corner = (information(cell + after + before + own) - information(cell + after)
+              - information(cell + before) + information(cell))
+    out, into = table.sum(1), table.sum(0)
+    leaves, enters = after.sum() + own, before.sum() + own
+    sums = (information(out + leaves) - information(out)) + (information(into + enters) - information(into))
+    gain = rows + columns + corner - sums
+    gain[0] = -np.inf
+    return gain
+
+
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.ndarray:
     """A class for each unit of a bigram table. Units start spread by frequency
     and move, one at a time, to the class with the greatest gain in likelihood;
     the search ends when none moves. The end of a text keeps class 0 to itself."""
-    def information(n):
-        return n * np.log(np.maximum(n, 1))
-
     order = [u for u in np.argsort(-pairs.sum(0), kind="stable") if u != END]
     of = np.zeros(len(pairs), int)
     of[order] = 1 + np.arange(len(order)) % (classes - 1)
@@ -133,27 +186,12 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12
             after[of[u]] -= own
             before[of[u]] -= own
             old = of[u]
-            table[old] -= after
-            table[:, old] -= before
-            table[old, old] -= own
-            # The change in every class when the unit joins it: its row, its
-            # column, their common cell, and the two sums.
-            rows = information(table + after).sum(1) - information(table).sum(1)
-            columns = (information(table + before[:, None]) - information(table)).sum(0)
-            cell = table.diagonal()
-            corner = (information(cell + after + before + own) - information(cell + after)
-                      - information(cell + before) + information(cell))
-            out, into = table.sum(1), table.sum(0)
-            leaves, enters = after.sum() + own, before.sum() + own
-            sums = (information(out + leaves) - information(out)) + (information(into + enters) - information(into))
-            gain = rows + columns + corner - sums
-            gain[0] = -np.inf
+            shift(table, old, after, before, own, -1)
+            gain = gains(table, after, before, own)
             new = int(gain.argmax())
             if gain[new] <= gain[old] + 1e-9:
                 new = old
-            table[new] += after
-            table[:, new] += before
-            table[new, new] += own
+            shift(table, new, after, before, own, 1)
             member[u, old], of[u] = 0, new
             member[u, new] = 1
             moved += new != old
@@ -162,11 +200,67 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12
     return of
 
 
-def transition_logs(pairs: np.ndarray, of: np.ndarray, prior: float = 10.0) -> np.ndarray:
+def neighbour_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(word, class, cell, n, own)``: how often each class stands before a word
+    (cells from 0) and after it (from ``CLASSES``), and the word itself after it."""
+    both = join_counted(pairs, classes.toDF("left", "a"), ["left"])
+    both = join_counted(both, classes.toDF("right", "b"), ["right"])
+    sides = F.array(F.struct(F.col("left").alias("word"), F.col("a").alias("class"), (F.col("b") + CLASSES).alias("cell"),
+                             "n", F.when(F.col("left") == F.col("right"), F.col("n")).otherwise(0).alias("own")),
+                    F.struct(F.col("right").alias("word"), F.col("b").alias("class"), F.col("a").alias("cell"),
+                             "n", F.lit(0).cast("bigint").alias("own")))
+    return (both.select(F.inline(sides)).groupBy("word", "class", "cell")
+            .agg(F.sum("n").alias("n"), F.sum("own").alias("own")))
+
+
+def best_classes(cells: DataFrame, table: np.ndarray) -> DataFrame:
+    """``(word, class)``: the class that suits each word best while all others stay."""
+
+    def choose(stream):
+        now = table.copy()
+        for batch in stream:
+            of = batch.column(1).to_numpy().copy()
+            ends = batch.column(2).offsets.to_numpy()
+            at, n = (batch.column(k).flatten().to_numpy() for k in (2, 3))
+            for i, (word, old, own) in enumerate(zip(batch.column(0).to_pylist(), of.tolist(), batch.column(4).to_pylist())):
+                if word == END:
+                    continue
+                near = np.zeros(2 * CLASSES, np.int64)
+                near[at[ends[i]:ends[i + 1]]] = n[ends[i]:ends[i + 1]]
+                before, after = near[:CLASSES], near[CLASSES:]
+                before[old] -= own
+                after[old] -= own
+                shift(now, old, after, before, own, -1)
+                gain = gains(now, after, before, own)
+                shift(now, old, after, before, own, 1)
+                new = int(gain.argmax())
+                of[i] = new if gain[new] > gain[old] + 1e-9 else old
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(of)], ["word", "class"])
+
+    listed = cells.groupBy("word", "class").agg(F.collect_list(F.struct("cell", "n")).alias("near"), F.sum("own").alias("own"))
+    return listed.select("word", "class", "near.cell", "near.n", "own").mapInArrow(choose, "word bigint, class int")
+
+
+def exchange_words(pairs: DataFrame, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Better classes than ``classes (word, class)``, and how often each class
+    follows each. Of all sweeps the most likely classes are returned."""
+    spark, best = pairs.sparkSession, None
+    for sweep in range(SWEEPS + 1):
+        cells = materialize(spark, neighbour_classes(pairs, classes), "neighbour-classes")
+        table = np.zeros((CLASSES, CLASSES), np.int64)
+        for r in cells.filter(F.col("cell") >= CLASSES).groupBy("class", "cell").agg(F.sum("n").alias("n")).collect():
+            table[r["class"], r["cell"] - CLASSES] = r["n"]
+        if best and likelihood(table) <= likelihood(best[1]):
+            break
+        best = classes, table
+        if sweep < SWEEPS:
+            classes = materialize(spark, best_classes(cells, table), "word-classes")
+    return best
+
+
+def transition_logs(table: np.ndarray, prior: float = 10.0) -> np.ndarray:
     """log10 of each class's probability after each class, smoothed towards its
     overall share."""
-    member = np.eye(CLASSES, dtype=np.int64)[of]
-    table = member.T @ pairs @ member
     share = (table.sum(0) + 1) / (table.sum() + CLASSES)
     return np.log10((table + prior * share) / (table.sum(1, keepdims=True) + prior))
 
@@ -183,59 +277,95 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = training.select("doc_id", "text")
     counts = materialize(spark, word_counts(texts), "word-counts")
-    counted = counts.filter(F.col("ending") != END)
+    counted = counts.filter(F.col("word") != END)
+    own = counted.filter(F.col("n") >= LEAST).select("word")
+    pairs = materialize(spark, word_pairs(texts, own), "word-pairs")
     common = F.col("n") >= (counted.agg(F.sum("n")).first()[0] or 0) / COMMON
-    frequent = [(r["word"], r["n"]) for r in counted.filter(common)
-                .orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).select("word", "n").toLocalIterator()]
-    words = Words(frequent)
-    pairs = unit_pairs(texts, words)
-    of = exchange_classes(pairs)
-    steps = transition_logs(pairs, of)
-
-    # Tokens and distinct words by unit: those of endings less the words that
-    # have a unit of their own.
-    size, distinct = np.zeros(UNITS), np.zeros(UNITS)
-    own = {h: (ENDINGS + 1 + i, n) for i, (h, n) in enumerate(frequent[:OWN_UNITS])}
-    for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        size[r["ending"]], distinct[r["ending"]] = r["n"], r["v"]
-    for r in counts.filter(F.col("word").isin(list(own))).collect() if own else []:
-        unit, n = own[r["word"]]
-        size[[unit, r["ending"]]] += n, -n
-        distinct[[unit, r["ending"]]] += 1, -1
-    total, vocabulary = int(size.sum()), int(distinct.sum())
-    class_logs = np.log10(np.bincount(of, size, CLASSES) + 0.5 * (np.bincount(of, distinct, CLASSES) + 1))
-    base_log = float(np.log10(total + 0.5 * (vocabulary + 1)))
-    ends = int(size[END])
+    top = counted.filter(common).orderBy(F.desc("n"), "word").limit(LOCAL_WORDS)
+    first = [r["word"] for r in top.limit(OWN_UNITS).collect()]
+    units = spark.createDataFrame([(w, ENDINGS + 1 + i) for i, w in enumerate(first)], "word bigint, unit bigint")
+    of = exchange_classes(unit_pairs(pairs, units)).tolist()
+    of_endings = F.array(*map(F.lit, of[:ENDINGS + 1]))
+
+    def by_ending(key: str) -> Column:
+        return F.get(of_endings, ending_of(key).cast("int"))
+
+    started = spark.createDataFrame([(w, c) for w, c in zip(first, of[ENDINGS + 1:])], "word bigint, class int")
+    start = (own.join(F.broadcast(started), "word", "left").select("word", F.coalesce("class", by_ending("word")).alias("class"))
+             .union(spark.range(ENDINGS + 1).select("id", by_ending("id"))))
+    classes, table = exchange_words(pairs, materialize(spark, start, "word-classes"))
+    steps = transition_logs(table)
+    # An ending that no rare word has is not among the classes; unseen words may have it.
+    for r in classes.filter("word >= 0").collect():
+        of[r["word"]] = r["class"]
+    of_endings = F.array(*map(F.lit, of[:ENDINGS + 1]))
+
+    vocabulary = materialize(spark, join_counted(counts, classes, ["word"], "left").select(
+        "word", "n", F.coalesce("class", by_ending("word")).alias("class")), "vocabulary")
+    size, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
+    for r in vocabulary.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        size[r["class"]], distinct[r["class"]] = r["n"], r["v"]
+    total, seen = int(size.sum()), int(distinct.sum())
+    class_logs = np.log10(size + 0.5 * (distinct + 1))
+    base_log = float(np.log10(total + 0.5 * (seen + 1)))
+    local = (vocabulary.filter((F.col("word") == END) | common).orderBy(F.col("word") != END, F.desc("n"), "word")
+             .limit(LOCAL_WORDS + 1).toArrow().sort_by("word"))
+    known_words, known_counts, known_classes = (local[c].to_numpy() for c in ("word", "n", "class"))
+    if END not in known_words:
+        known_words, known_counts, known_classes = (np.append(a, v) for a, v in (
+            (known_words, END), (known_counts, 0), (known_classes, 0)))
 
     def score(stream):
         for ids, group in batches(stream):
-            columns = [[] for _ in range(5)]
-            for text in group:
-                hashes, units, known = words.look_up(tokens(text))
-                known[-1] = ends
-                classes, here = of[units], known >= 0
-                logs = steps[np.concatenate(([0], classes[:-1])), classes] - class_logs[classes]
-                row = (len(units), int((known > 0).sum()), float(logs.sum()),
-                       float(np.log10(known[here] + 0.5).sum()), hashes[~here].view(np.int64))
-                for column, value in zip(columns, row):
-                    column.append(value)
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
+            columns = [[] for _ in range(6)]
+            for k in range(0, len(group), 256):
+                words, numbers, ends = numbered(group[k:k + 256])
+                keys = word_keys(words)
+                at = np.minimum(np.searchsorted(known_words, keys), len(known_words) - 1)
+                here = known_words[at] == keys
+                of_word, n = np.where(here, known_classes[at], 0), np.where(here, known_counts[at], 0)
+                logs = np.where(here, np.log10(n + 0.5), 0)
+                for text in np.split(numbers, ends[:-1]):
+                    found, now = here[text], of_word[text]
+                    before, found_before = np.append(0, now[:-1]), np.append(True, found[:-1])
+                    both = found & found_before
+                    # Transitions with a word to look up. Classes get a multiple of
+                    # their number added, so that the join spreads them.
+                    open_ = np.flatnonzero(~both)
+                    right = np.where(found[open_], now[open_] + CLASSES * open_, keys[text[open_]])
+                    left = np.where(found_before[open_], before[open_] + CLASSES * open_, keys[text[open_ - 1]])
+                    row = (len(text), int((n[text] > 0).sum()), float((steps[before, now] - class_logs[now])[both].sum()),
+                           float(logs[text].sum()), left, right)
+                    for column, value in zip(columns, row):
+                        column.append(value)
+            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, types)],
-                                             ["doc_id", "n_tokens", "known", "classes", "words", "rare"])
+                                             ["doc_id", "n_tokens", "known", "classes", "words", "left", "right"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    local = docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {id_type}, n_tokens bigint, known bigint, classes double, words double, rare array<bigint>")
-    local = materialize(spark, local.withColumn("row", F.monotonically_increasing_id()), "local-scores")
-    rare = (local.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
-            .groupBy("row").agg(F.count("n").alias("rare_known"),
-                                F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_words")))
+    scored = docs.select("doc_id", "text").mapInArrow(
+        score, f"doc_id {id_type}, n_tokens bigint, known bigint, classes double, words double, "
+               "left array<bigint>, right array<bigint>")
+    scored = materialize(spark, scored.withColumn("row", F.monotonically_increasing_id()), "local-scores")
+
+    def class_of(key: str, joined: str) -> Column:
+        return F.when(F.col(key) >= 0, F.col(key) % CLASSES).otherwise(F.coalesce(joined, by_ending(key))).cast("int")
+
+    rest = scored.select("row", F.inline(F.arrays_zip("left", "right")))
+    rest = join_counted(rest, classes.filter("word < 0").toDF("left", "a"), ["left"], "left")
+    rest = rest.join(vocabulary.filter("word < 0").toDF("right", "n", "b"), "right", "left")
+    logs = spark.createDataFrame([(a, b, float(steps[a, b] - class_logs[b])) for a in range(CLASSES) for b in range(CLASSES)],
+                                 "a int, b int, step double")
+    rest = (rest.select("row", "right", "n", class_of("left", "a").alias("a"), class_of("right", "b").alias("b"))
+            .join(F.broadcast(logs), ["a", "b"]).groupBy("row")
+            .agg(F.count("n").alias("rare_known"), F.sum("step").alias("rare_classes"),
+                 F.sum(F.when(F.col("right") < 0, F.log10(F.coalesce("n", F.lit(0)) + 0.5))).alias("rare_words")))
     emitted = F.col("words") + F.coalesce("rare_words", F.lit(0.0))
-    return local.join(rare, "row", "left").select(
+    return scored.join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (emitted - F.col("n_tokens") * base_log).alias("base_score"),
-        (emitted + F.col("classes")).alias("score"))
+        (emitted + F.col("classes") + F.coalesce("rare_classes", F.lit(0.0))).alias("score"))
 
 
 def document_probabilities(spark, tables_dir: str) -> DataFrame:

@@ -53,6 +53,20 @@ def test_exchange_separates_two_languages():
     assert len(set(of[one])) == len(set(of[two])) == 1 and of[0] != of[40]
 
 
+def test_less_frequent_words_with_one_ending_choose_their_classes(spark):
+    # Made-up texts in two languages, whose words all end alike. Those from
+    # number 350 on are too rare to be clustered one by one.
+    rng = np.random.default_rng(5)
+    share = np.repeat([4.0, 1.0], [350, 450])
+    picks = rng.choice(800, (6000, 10), p=share / share.sum())
+    train = documents(spark, [(i, " ".join(f"{'ab'[i % 2]}{w}xyz" for w in row)) for i, row in enumerate(picks)])
+    tried = documents(spark, [(2 * w + k, f"a1xyz a2xyz {'ab'[k]}{w}xyz a3xyz") for w in range(350, 800) for k in (0, 1)])
+    rows = {r.doc_id: r.score - r.base_score for r in class_lm.score_texts(tried, train).collect()}
+    seen = [Counter(picks[k::2].ravel().tolist()) for k in (0, 1)]
+    own = [w for w in range(350, 800) if min(seen[0][w], seen[1][w]) >= class_lm.LEAST]
+    assert len(own) > 300 and all(rows[2 * w] > rows[2 * w + 1] + 1 for w in own)
+
+
 def test_nothing_to_learn_or_score(spark):
     docs = documents(spark, [(1, "a b"), (2, None)])
     rows = {r.doc_id: r for r in class_lm.score_texts(docs, docs.limit(0)).collect()}
