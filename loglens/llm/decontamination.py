@@ -19,8 +19,8 @@ from loglens.llm.ngram_ratio import joined, with_word_pairs
 from loglens.sources.tables import read_table
 from loglens.storage import join_counted
 
-RADIUS = 15
-BLOCK_BITS = 64 // (RADIUS + 1)
+RADIUS = 20  # with fewer, some windows just above a similarity of 0.8 are lost
+BLOCK_BITS = 64 // (RADIUS + 1)  # the last block has the bits left over
 
 FINGERPRINT = """aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(
     2 * aggregate(shingles, 0L, (n, h) -> n + (shiftrightunsigned(h, b) & 1L)) > size(shingles),
@@ -43,7 +43,7 @@ def with_blocks(windows: DataFrame) -> DataFrame:
     marked = windows.withColumn("fingerprint", F.expr(FINGERPRINT))
     blocks = F.transform(F.sequence(F.lit(0), F.lit(RADIUS)), lambda b: F.struct(
         b.alias("block"), F.call_function("shiftrightunsigned", F.col("fingerprint"), b * BLOCK_BITS)
-        .bitwiseAND((1 << BLOCK_BITS) - 1).alias("value")))
+        .bitwiseAND(F.when(b < RADIUS, (1 << BLOCK_BITS) - 1).otherwise((1 << 64 - RADIUS * BLOCK_BITS) - 1)).alias("value")))
     return marked.select("*", F.inline(blocks))
 
 

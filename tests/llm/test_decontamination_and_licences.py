@@ -34,6 +34,15 @@ def test_every_near_copy_of_an_item_is_found(spark):
     assert all(r.similarity >= 0.8 and r.n_words == len(items[r.item_id]) for r in rows)
 
 
+def test_copies_at_the_limit_of_similarity_are_found(spark):
+    # One changed word in the middle of 49 leaves 40 of 50 shingles in common.
+    items = [[f"w{i}x{k}" for k in range(49)] for i in range(800)]
+    docs = [(i, " ".join([*w[:24], "other", *w[25:]])) for i, w in enumerate(items)]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in leaked_items(documents(spark, docs), table).collect()}
+    assert found == {(i, i) for i in range(800)}
+
+
 def test_no_items_or_documents(spark):
     docs = documents(spark, [(1, "a b c d e f")])
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id bigint, text string")
