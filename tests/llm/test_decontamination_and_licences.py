@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from loglens.llm.decontamination import leaked_items
-from loglens.llm.licenses import file_licences
+from loglens.llm.licenses import file_licences, long_templates
 from tests.llm.helpers import ODD_TEXTS, documents
 
 
@@ -65,3 +65,13 @@ def test_own_and_inherited_licences(spark):
         "ab/z.txt": (None, None, None), "a/q.txt": (None, "MIT", "a"), None: (None, None, None),
         "top.txt": ("all-rights-reserved", "all-rights-reserved", None)}
     assert file_licences(files.limit(0)).count() == 0
+
+
+def test_licence_texts_and_headers_are_recognised(spark):
+    texts = long_templates()
+    header = "\n".join(f" * {line}" for line in texts["GPL-3.0"][0].split("\n"))
+    files = [(f"{name}/COPYING", "Copyright (c) 2020 A. Holder\n" + found[-1]) for name, found in texts.items()]
+    files += [("GPL-2.0/src/a.c", "int a;"), ("x/b.c", f"/*\n * Copyright (C) 2021 A. Holder\n{header}\n */\n" + "int b(void);\n" * 200)]
+    rows = {r.path: (r.own_licence, r.licence) for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert rows == {**{f"{name}/COPYING": (name, name) for name in texts},
+                    "GPL-2.0/src/a.c": (None, "GPL-2.0"), "x/b.c": ("GPL-3.0", "GPL-3.0")}
