@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from loglens.operators import (
     catalog,
+    causes,
+    completeness,
+    dated,
     incidents,
     intervals,
     levels,
@@ -23,7 +26,7 @@ from loglens.operators import (
     saved_reports,
     sweep,
 )
-from loglens.plans import incremental
+from loglens.plans import configured, incremental
 from loglens.sources import reports as report_io
 from loglens.sources import tables
 from loglens.settings import DEFAULTS
@@ -252,6 +255,10 @@ def out_of_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.out_of_order_lines(_lines(spark, tables_dir))
 
 
+def dated_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dated.load_dated_lines(spark, _lines(spark, tables_dir), fresh_dir(spark, "dated-lines"))
+
+
 # The file catalog.
 
 def level_counts_by_service_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,6 +285,24 @@ def late_files_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def log_file_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return completeness.log_file_completeness(
+        _lines(spark, tables_dir), tables.read_log_files(spark, tables_dir)
+    )
+
+
+def preceding_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return causes.preceding_errors(
+        _lines(spark, tables_dir), tables.read_log_files(spark, tables_dir)
+    )
+
+
+def request_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return causes.request_traces(
+        _lines(spark, tables_dir), tables.read_log_files(spark, tables_dir)
+    )
+
+
 # Saved interval reports.
 
 def parse_interval_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,6 +354,11 @@ def settings_sweep_max_token_length(spark: SparkSession, tables_dir: str) -> Dat
     return sweep.sweep_max_token_length(_lines(spark, tables_dir), _sets(spark, tables_dir))
 
 
+def configured_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return configured.configured_log_report(
+        _lines(spark, tables_dir), tables.read_run_settings(spark, tables_dir), fresh_dir(spark, "configured"))
+
+
 # Incremental runs as files land.
 
 def merge_daily_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,3 +379,8 @@ def incremental_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{root}/state",
         f"{root}/reports",
     )
+
+
+def service_duration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.service_duration_report(
+        spark, _lines(spark, tables_dir), tables.read_log_files(spark, tables_dir), fresh_dir(spark, "durations"))

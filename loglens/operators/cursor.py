@@ -215,7 +215,7 @@ def partition_by_chunk(df: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN,
     return tagged.repartition("source", "_chunk").distinct()
 
 
-def composed_transfer(sorted_items: str, period: int) -> Column:
+def composed_transfer(sorted_items: str, period: int | Column) -> Column:
     """Transfer of a run of stretches: ``sorted_items`` is an array of
     structs with an ``adv`` array, in walk order. For each start residue the
     cursor is carried through every stretch, adding its advances."""
@@ -233,7 +233,7 @@ def composed_transfer(sorted_items: str, period: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(period - 1)), through)
 
 
-def start_points(sorted_items: str, start_k: Column, period: int) -> Column:
+def start_points(sorted_items: str, start_k: Column, period: int | Column) -> Column:
     """Cursor value at the start of each stretch of ``sorted_items`` (structs
     with an ``adv`` array, in walk order) when the first starts at
     ``start_k``."""
@@ -249,6 +249,32 @@ def start_points(sorted_items: str, start_k: Column, period: int) -> Column:
     return F.aggregate(F.col(sorted_items), zero, step, lambda acc: acc["starts"])
 
 
+def chunk_starts(transfers: DataFrame, walk_keys: list[str], period: int | Column) -> DataFrame:
+    """``(*walk_keys, _chunk, start_k)``: where the cursor stands at the start of
+    each chunk. ``transfers`` has one row per chunk with its ``_block`` and
+    transfer ``adv``; ``walk_keys`` tell the walks apart. One small array per
+    chunk is composed, so this runs in the JVM."""
+    chunk_list = F.array_sort(F.collect_list(F.struct("_chunk", "adv")))
+    blocks = transfers.groupBy(*walk_keys, "_block").agg(chunk_list.alias("cs")).select(
+        *walk_keys, "_block", composed_transfer("cs", period).alias("adv")
+    )
+    block_list = F.array_sort(F.collect_list(F.struct("_block", "adv")))
+    block_start = (
+        blocks.groupBy(*walk_keys).agg(block_list.alias("bs"))
+        .select(*walk_keys, "bs", start_points("bs", F.lit(0).cast("bigint"), period).alias("st"))
+        .select(*walk_keys, "bs", F.posexplode("st").alias("i", "start_k"))
+        .select(*walk_keys, F.col("bs")[F.col("i")]["_block"].alias("_block"), "start_k")
+    )
+    return (
+        transfers.join(block_start, [*walk_keys, "_block"])
+        .groupBy(*walk_keys, "_block")
+        .agg(F.max("start_k").alias("start_k"), chunk_list.alias("cs"))
+        .select(*walk_keys, "cs", start_points("cs", F.col("start_k"), period).alias("st"))
+        .select(*walk_keys, "cs", F.posexplode("st").alias("i", "start_k"))
+        .select(*walk_keys, F.col("cs")[F.col("i")]["_chunk"].alias("_chunk"), "start_k")
+    )
+
+
 def assign_cursor_intervals(
     errors: DataFrame,
     cfg: JobSettings = DEFAULTS,
@@ -283,27 +309,7 @@ def assign_cursor_intervals(
         "source", "_block", "_chunk"
     ).applyInPandas(summarize, "source string, _block bigint, _chunk bigint, adv array<int>")
 
-    period = len(ends)
-    # Stages 2 to 4 compose one small array per chunk; they run in the JVM.
-    chunk_list = F.array_sort(F.collect_list(F.struct("_chunk", "adv")))
-    blocks = transfers.groupBy("source", "_block").agg(chunk_list.alias("cs")).select(
-        "source", "_block", composed_transfer("cs", period).alias("adv")
-    )
-    block_list = F.array_sort(F.collect_list(F.struct("_block", "adv")))
-    block_start = (
-        blocks.groupBy("source").agg(block_list.alias("bs"))
-        .select("source", "bs", start_points("bs", F.lit(0).cast("bigint"), period).alias("st"))
-        .select("source", "bs", F.posexplode("st").alias("i", "start_k"))
-        .select("source", F.col("bs")[F.col("i")]["_block"].alias("_block"), "start_k")
-    )
-    chunk_start = (
-        transfers.join(block_start, ["source", "_block"])
-        .groupBy("source", "_block")
-        .agg(F.max("start_k").alias("start_k"), chunk_list.alias("cs"))
-        .select("source", "cs", start_points("cs", F.col("start_k"), period).alias("st"))
-        .select("source", "cs", F.posexplode("st").alias("i", "start_k"))
-        .select("source", F.col("cs")[F.col("i")]["_chunk"].alias("_chunk"), "start_k")
-    )
+    chunk_start = chunk_starts(transfers, ["source"], len(ends))
 
     carried = list(errors.columns)
     out_schema = ", ".join(
@@ -325,3 +331,47 @@ def assign_cursor_intervals(
     return chunked.groupBy("source", "_chunk").cogroup(
         chunk_start.groupBy("source", "_chunk")
     ).applyInPandas(label_chunk, out_schema)
+
+
+def count_cursor_intervals(chunked: DataFrame, cursors: list[tuple[str, JobSettings]],
+                           order: str = "offset") -> DataFrame:
+    """``(cursor, k, n)``: lines per interval for several cursors that walk the
+    same files side by side.
+
+    ``chunked`` comes from ``partition_by_chunk``. A cursor is the name of its
+    column with the second of the day, NULL for lines it passes over, and its
+    parameters. Its number in the list is ``cursor``. Each chunk gives one
+    transfer table per cursor, so all of them share the read and the shuffle
+    of the lines, and only counts leave the second walk.
+    """
+    ends = [interval_ends(cfg) for _, cfg in cursors]
+    columns = sorted({column for column, _ in cursors})
+    lines = chunked.where(F.coalesce(*columns).isNotNull()).select("source", "_block", "_chunk", order, *columns)
+
+    def times_of(pdf: pd.DataFrame, column: str) -> np.ndarray:
+        return pdf[column].dropna().to_numpy(dtype=np.int64)
+
+    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order)
+        rows = [
+            (i, len(ends[i]), pdf["source"].iat[0], int(pdf["_block"].iat[0]), int(pdf["_chunk"].iat[0]),
+             chunk_transfer(times, ends[i]).astype(np.int32))
+            for i, (column, _) in enumerate(cursors) if len(times := times_of(pdf, column))
+        ]
+        return pd.DataFrame(rows, columns=["cursor", "period", "source", "_block", "_chunk", "adv"])
+
+    transfers = lines.groupBy("source", "_block", "_chunk").applyInPandas(
+        summarize, "cursor int, period int, source string, _block bigint, _chunk bigint, adv array<int>")
+    starts = chunk_starts(transfers, ["cursor", "period", "source"], F.col("period"))
+
+    def count_chunk(pdf: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order)
+        counts = []
+        for i, start_k in zip(start["cursor"], start["start_k"]):
+            k, n = np.unique(walk(times_of(pdf, cursors[i][0]), ends[i], int(start_k)), return_counts=True)
+            counts.append(pd.DataFrame({"cursor": i, "k": k, "n": n}))
+        return pd.concat(counts) if counts else pd.DataFrame({"cursor": [], "k": [], "n": []}, dtype="int64")
+
+    counted = lines.groupBy("source", "_chunk").cogroup(starts.groupBy("source", "_chunk")).applyInPandas(
+        count_chunk, "cursor int, k bigint, n bigint")
+    return counted.groupBy("cursor", "k").agg(F.sum("n").alias("n"))

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators.records import LINE_KEY, level_column, one_row_per_line
+from loglens.operators.records import LINE_KEY, derive, level_column, one_row_per_line
 from loglens.plans.report import report_aggregates, rows_from_aggregates, write_report_folders
 from loglens.settings import DEFAULTS, JobSettings
 from loglens.storage import join_counted, materialize, read_parquet_or_none, version_log, write_version
@@ -31,13 +31,13 @@ UNCATALOGUED_BATCH = 1 << 40
 
 
 def merge_new_rows(spark: SparkSession, rows: DataFrame, table_path: str,
-                   key: list[str]) -> DataFrame:
+                   key: list[str], partition_by: list[str] | None = None) -> DataFrame:
     """Append to the Parquet table at ``table_path`` the rows whose ``key`` it
     does not hold yet, and return the whole table. Loading the same rows
     again adds nothing."""
     current = read_parquet_or_none(spark, table_path)
     new = rows if current is None else rows.join(current.select(*key), key, "left_anti")
-    new.write.mode("append").parquet(table_path)
+    new.write.partitionBy(*partition_by or []).mode("append").parquet(table_path)
     return spark.read.parquet(table_path)
 
 
@@ -57,11 +57,13 @@ def committed(spark: SparkSession, state_dir: str) -> list:
 
 def run_batches(spark: SparkSession, lines: DataFrame, files: DataFrame, state_dir: str,
                 aggregate: Callable[[DataFrame], DataFrame],
-                merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                merge: Callable[[DataFrame], DataFrame],
+                after_batch: Callable[[], None] = lambda: None) -> DataFrame:
     """Merge the lines of all new files into the state and return it.
 
     ``aggregate`` turns lines with a ``batch`` column into a small table that
     still has it; ``merge`` adds up rows of such tables without the column.
+    ``after_batch`` is called when a batch is in the state.
     """
     versions = committed(spark, state_dir)
     sources = lines.select("source").distinct().join(landing_batches(files), "source", "left")
@@ -79,6 +81,7 @@ def run_batches(spark: SparkSession, lines: DataFrame, files: DataFrame, state_d
         merged = merge(part if state is None else state.unionByName(part))
         state = spark.read.parquet(write_version(spark, merged, f"{state_dir}/state", number, files=added))
         number += 1
+        after_batch()
     return merge(sums.drop("batch")) if state is None else state
 
 
@@ -127,13 +130,51 @@ def incremental_log_report(spark: SparkSession, lines: DataFrame, files: DataFra
     def aggregate(tagged: DataFrame) -> DataFrame:
         return report_aggregates(tagged, cfg, "grid", key=(*LINE_KEY, "batch"), by=("batch",))
 
-    final = run_batches(spark, lines, files, state_dir, aggregate, merge)
-    written = read_parquet_or_none(spark, f"{state_dir}/published")
-    seen = set() if written is None else {r["version"] for r in written.collect()}
-    for version in committed(spark, state_dir):
-        if version["version"] not in seen:
-            folder = f"{output_path.rstrip('/')}/batch-{version['version']:012d}-{uuid.uuid4().hex}"
-            write_report_folders(rows_from_aggregates(spark.read.parquet(version["path"]), cfg), folder)
-            spark.createDataFrame([(version["version"], folder)], "version BIGINT, path STRING").write.mode(
-                "append").parquet(f"{state_dir}/published")
-    return rows_from_aggregates(final, cfg)
+    def publish() -> None:
+        written = read_parquet_or_none(spark, f"{state_dir}/published")
+        seen = set() if written is None else {r["version"] for r in written.collect()}
+        for version in committed(spark, state_dir):
+            if version["version"] not in seen:
+                folder = f"{output_path.rstrip('/')}/batch-{version['version']:012d}-{uuid.uuid4().hex}"
+                write_report_folders(rows_from_aggregates(spark.read.parquet(version["path"]), cfg), folder)
+                spark.createDataFrame([(version["version"], folder)], "version BIGINT, path STRING").write.mode(
+                    "append").parquet(f"{state_dir}/published")
+
+    publish()  # what a stopped run left out
+    return rows_from_aggregates(run_batches(spark, lines, files, state_dir, aggregate, merge, publish), cfg)
+
+
+DURATION_REGEX = "(^|[^0-9A-Za-z.])([0-9]{1,9}) ms($|[^0-9A-Za-z])"
+SKETCH_SIZE = 1000  # ranks are off by less than half a percent
+
+
+def service_duration_report(spark: SparkSession, lines: DataFrame, files: DataFrame,
+                            state_dir: str) -> DataFrame:
+    """How long operations take: ``(service, period, n, p50, p95, p99)``.
+
+    A line states a duration where a whole number is followed by ``ms``; the first
+    one counts. Each counts for the day of its file (``unknown`` without one)
+    and for ``all``. Lines of files missing from the catalog are left out.
+
+    The state holds a mergeable quantile sketch for each service and period,
+    so a batch is added without reading earlier files, and the state stays
+    small however many lines it stands for.
+    """
+    by_file = files.select("source", "service", F.coalesce(F.col("log_date").cast("string"), F.lit("unknown")).alias("day"))
+
+    def aggregate(tagged: DataFrame) -> DataFrame:
+        stated = derive(tagged.where(F.col("line").contains(" ms")), *LINE_KEY, "batch",
+                        ms=F.regexp_extract("line", DURATION_REGEX, 2).try_cast("bigint"))
+        per_file = one_row_per_line(stated.where("ms IS NOT NULL")).groupBy("source", "batch").agg(
+            F.count("*").alias("n"), F.kll_sketch_agg_bigint("ms", SKETCH_SIZE).alias("sketch"))
+        periods = per_file.join(by_file, "source").withColumn("period", F.explode(F.array("day", F.lit("all"))))
+        return periods.groupBy("batch", "service", "period").agg(*sums)
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("service", "period").agg(*sums)
+
+    sums = F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch")
+    landed = join_counted(lines, files.select("source"), ["source"], "left_semi")
+    state = run_batches(spark, landed, files, state_dir, aggregate, merge)
+    return state.select("service", "period", "n", *(
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(q / 100)).alias(f"p{q}") for q in (50, 95, 99)))
