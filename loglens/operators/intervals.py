@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import columns as C
-from loglens.operators.cursor import DEFAULT_CHUNK_SPAN, assign_cursor_intervals
+from loglens.operators.cursor import (
+    DEFAULT_CHUNK_SPAN,
+    assign_cursor_intervals,
+    count_cursor_intervals,
+    partition_by_chunk,
+)
 from loglens.operators.records import (
     LINE_KEY,
     RECORDS_SQL,
@@ -92,14 +97,6 @@ def cursor_interval_assignment(lines: DataFrame, cfg: JobSettings = DEFAULTS,
     )
 
 
-def _label_counts(keyed: DataFrame, cfg: JobSettings, *keys: str) -> DataFrame:
-    """Count rows per ``keys`` + ``k``, then per label (cursor indices a whole
-    period apart share a label)."""
-    per_k = keyed.groupBy(*keys, "k").agg(F.count(F.lit(1)).alias("n"))
-    labelled = per_k.withColumn("interval_label", label_of("k", cfg))
-    return labelled.groupBy(*keys, "interval_label").agg(F.sum("n").alias("n"))
-
-
 def grid_keys(lines: DataFrame, cfg: JobSettings, require_pattern: bool = False,
               extra: tuple[str, ...] = ()) -> DataFrame:
     """``(source, offset, *extra, k)``: one row per error line with its grid
@@ -128,9 +125,10 @@ def error_counts_by_interval(
         keyed = grid_keys(lines, cfg, require_pattern)
         counts = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
         return counts.select(label_of("k", cfg).alias("interval_label"), "n")
-    errors = timed_error_lines(lines, cfg, require_pattern)
-    keyed = assign_cursor_intervals(errors, cfg, chunk_span=chunk_span)
-    return _label_counts(keyed.select("k"), cfg)
+    errors = partition_by_chunk(timed_error_lines(lines, cfg, require_pattern), chunk_span)
+    counts = count_cursor_intervals(errors, [("second_of_day", cfg)])
+    # Cursor indices a whole period apart share a label.
+    return counts.groupBy(label_of("k", cfg).alias("interval_label")).agg(F.sum("n").alias("n"))
 
 
 def pattern_error_counts_by_interval(lines: DataFrame, cfg: JobSettings = DEFAULTS,

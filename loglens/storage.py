@@ -84,13 +84,14 @@ def version_log(spark: SparkSession, table_root: str) -> DataFrame | None:
     return read_parquet_or_none(spark, f"{table_root.rstrip('/')}/_log")
 
 
-def read_latest(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The newest committed version of the table, or None if there is none."""
+def read_latest(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed version of the table (``before`` a version, if
+    given), or None if there is none."""
     log = version_log(spark, table_root)
-    if log is None:
-        return None
-    newest = log.orderBy(F.col("version").desc(), F.col("path")).select("path").first()
-    return spark.read.parquet(newest["path"])
+    if log is not None and before is not None:
+        log = log.where(F.col("version") < before)
+    newest = log and log.orderBy(F.col("version").desc(), F.col("path")).select("path").first()
+    return newest and spark.read.parquet(newest["path"])
 
 
 BROADCAST_ROWS = 1_000_000
@@ -109,10 +110,5 @@ def join_counted(big: DataFrame, small: DataFrame, on: list[str], how: str = "in
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists (a folder, even an empty one, or a file)."""
-    try:
-        spark.read.format("text").load(path)
-        return True
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

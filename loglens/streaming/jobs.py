@@ -6,13 +6,14 @@ output table current. All queries keep their progress in a checkpoint
 folder, so a stopped query resumes where it left off without losing or
 repeating rows.
 
-Copies of a line may land in different files. Each query filters first and
-then drops copies with ``dropDuplicates(["source", "offset"])`` on the narrow
-filtered rows, so the de-duplication state holds only keys of lines the job
-uses. (Job 4's maximum needs no de-duplication at all.) Aggregates are small
-(one row per level or interval), so after each batch the complete result is
-written as a new logged version of the output table (``write_version``); a
-replayed batch adds an equal version, and nothing is overwritten.
+Copies of a line may land in different files and any time later. The queries
+that count keep the byte ranges of each file that have arrived
+(``first_deliveries``). Ranges that touch are joined, so this state grows with
+the gaps in the files, not with their lines. (Job 4's maximum needs no
+de-duplication at all.) Counts are small (one row per level or interval), so
+each batch adds its own to the last version of the output table and writes the
+sum as a new logged version (``write_version``); a replayed batch adds an equal
+version, and nothing is overwritten.
 
 ``run_until_caught_up`` drives a query with ``availableNow``: it processes
 everything that has landed and stops.
@@ -20,14 +21,18 @@ everything that has landed and stops.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loglens.functions import columns as C
-from loglens.operators.cursor import assign_cursor_intervals
+from loglens.operators.completeness import merged_ranges
+from loglens.operators.cursor import DEFAULT_CHUNK_SPAN, assign_cursor_intervals
 from loglens.operators.intervals import label_of
 from loglens.operators.records import (
     LINE_KEY,
@@ -96,39 +101,81 @@ def _complete_to_table(result: DataFrame, checkpoint_dir: str, output_dir: str)
     )
 
 
+def first_deliveries(lines: DataFrame, wanted: Column, chunk_span: int = DEFAULT_CHUNK_SPAN,
+                     **fields: Column) -> DataFrame:
+    """``(source, offset, *fields)`` of the ``wanted`` lines of a stream, each once.
+
+    All lines pass through, so that the ranges they cover join up. The state of
+    a stretch of ``chunk_span`` bytes of a file is the list of its ranges that
+    have arrived: one range once all its lines have. Lines of a file do not
+    overlap, so a line that begins in such a range has been delivered before.
+    """
+    end = F.col("offset") + F.octet_length("line") + 1
+    named = lines.select(
+        *LINE_KEY, F.floor(F.col("offset") / chunk_span).alias("_chunk"), end.alias("_end"),
+        F.coalesce(wanted, F.lit(False)).alias("_wanted"), *(value.alias(name) for name, value in fields.items()))
+    output = named.select(*LINE_KEY, *fields).schema
+    kept = output.names
+
+    def pick(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        starts, ends = (np.array(side, np.int64) for side in (state.get if state.exists else ([], [])))
+        for rows in batches:
+            rows = rows.drop_duplicates("offset")
+            offset = rows["offset"].to_numpy(np.int64)
+            at = np.searchsorted(starts, offset, "right") - 1
+            new = (at < 0) | (offset >= np.append(ends, 0)[at])
+            if new.any():
+                starts, ends = merged_ranges(
+                    np.append(starts, offset[new]), np.append(ends, rows["_end"].to_numpy(np.int64)[new]))
+            yield rows.loc[new & rows["_wanted"].to_numpy(bool), kept]
+        state.update((starts.tolist(), ends.tolist()))
+
+    return named.groupBy("source", "_chunk").applyInPandasWithState(
+        pick, output, "starts array<bigint>, ends array<bigint>", "append", GroupStateTimeout.NoTimeout)
+
+
+def _added_to_table(rows: DataFrame, key: str, checkpoint_dir: str, output_dir: str) -> StreamingQuery:
+    """Keep the number of rows per ``key`` current in ``output_dir``."""
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        counts = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        # A replayed batch starts from the version before it as well.
+        before = read_latest(batch.sparkSession, output_dir, before=epoch_id)
+        if before is not None:
+            counts = counts.unionByName(before).groupBy(key).agg(F.sum("n").alias("n"))
+        write_version(batch.sparkSession, counts, output_dir, epoch_id)
+
+    return (
+        rows.writeStream.foreachBatch(add)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def stream_level_counts(lines: DataFrame, checkpoint_dir: str, output_dir: str,
                         cfg: JobSettings = DEFAULTS) -> StreamingQuery:
     """Job 3: per-level line counts, kept current in ``output_dir``."""
-    keyed = lines.select(*LINE_KEY, level_column(cfg).alias("level")).where(
-        F.col("level").isNotNull()
-    ).dropDuplicates(LINE_KEY)
-    counts = keyed.groupBy("level").agg(F.count(F.lit(1)).alias("n"))
-    return _complete_to_table(counts, checkpoint_dir, output_dir)
+    level = level_column(cfg)
+    return _added_to_table(first_deliveries(lines, level.isNotNull(), level=level), "level", checkpoint_dir, output_dir)
 
 
 def stream_pattern_counts_in_range(lines: DataFrame, checkpoint_dir: str, output_dir: str,
                                    cfg: JobSettings = DEFAULTS) -> StreamingQuery:
     """Job 1: per-level counts of in-range lines containing the pattern."""
-    picked = lines.where(
-        in_time_range(time_column(cfg), cfg) & C.pattern_test("line", cfg.pattern_regex)
-    )
-    keyed = picked.select(*LINE_KEY, level_column(cfg).alias("level")).where(
-        F.col("level").isNotNull()
-    ).dropDuplicates(LINE_KEY)
-    counts = keyed.groupBy("level").agg(F.count(F.lit(1)).alias("n"))
-    return _complete_to_table(counts, checkpoint_dir, output_dir)
+    level = level_column(cfg)
+    wanted = in_time_range(time_column(cfg), cfg) & C.pattern_test("line", cfg.pattern_regex) & level.isNotNull()
+    return _added_to_table(first_deliveries(lines, wanted, level=level), "level", checkpoint_dir, output_dir)
 
 
 def stream_error_counts_by_interval_grid(lines: DataFrame, checkpoint_dir: str, output_dir: str,
                                          cfg: JobSettings = DEFAULTS) -> StreamingQuery:
     """Job 2 with grid intervals; a late line still counts in its interval."""
     k = C.grid_interval(time_column(cfg), cfg.first_start, cfg.first_end, cfg.step_seconds)
-    keyed = lines.where(C.contains_match("line", cfg.error_regex)).select(
-        *LINE_KEY, k.alias("k")
-    ).where(F.col("k").isNotNull()).dropDuplicates(LINE_KEY)
-    counts = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    labelled = counts.select(label_of("k", cfg).alias("interval_label"), "n")
-    return _complete_to_table(labelled, checkpoint_dir, output_dir)
+    wanted = C.contains_match("line", cfg.error_regex) & k.isNotNull()
+    label = F.when(wanted, label_of(k, cfg))
+    return _added_to_table(
+        first_deliveries(lines, wanted, interval_label=label), "interval_label", checkpoint_dir, output_dir)
 
 
 def stream_max_token_length_by_level(lines: DataFrame, checkpoint_dir: str, output_dir: str,
@@ -146,9 +193,9 @@ def stream_malformed_quarantine(lines: DataFrame, checkpoint_dir: str, quarantin
                                 cfg: JobSettings = DEFAULTS) -> StreamingQuery:
     """Append lines without a time, with an impossible time or without a
     level to a Parquet quarantine table, each line exactly once (the file
-    sink commits each batch once, and copies are dropped by key)."""
-    flagged = lines.select("source", "offset", "line", malformed_reason(cfg).alias("reason"))
-    bad = flagged.where(F.col("reason").isNotNull()).dropDuplicates(LINE_KEY)
+    sink commits each batch once)."""
+    reason = malformed_reason(cfg)
+    bad = first_deliveries(lines, reason.isNotNull(), line=F.when(reason.isNotNull(), F.col("line")), reason=reason)
     return (
         bad.writeStream.outputMode("append")
         .format("parquet")

@@ -63,6 +63,19 @@ def test_streams_resume_and_match_batch(spark, scratch_dir):
     assert normalise(tuple(r) for r in got.select("level", "n").collect()) == expected
 
 
+def test_stream_state_holds_ranges_not_lines(spark, scratch_dir):
+    # Made-up lines of 10 bytes; every second one arrives with the second file.
+    lines = spark.range(2000).selectExpr("'s' AS source", "id * 10 AS offset", "'INFO  abc' AS line")
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    for part in (0, 1):
+        lines.where(F.col("offset") / 10 % 2 == part).coalesce(1).write.parquet(f"{landing}/part={part}")
+        got = streaming.run_from_landing(spark, "level_counts", landing, work)
+        state = spark.read.format("statestore").load(f"{work}/checkpoint").select("value.*")
+        (ranges,) = [r[0]["starts"] if hasattr(r[0], "starts") else r["starts"] for r in state.collect()]
+        assert len(ranges) == (1000 if part == 0 else 1)
+    assert [tuple(r) for r in got.collect()] == [("INFO", 2000)]
+
+
 def test_stream_cursor_handles_late_lines(spark, scratch_dir):
     folder = tables_dir("sf0.001")
     lines = tables.read_log_lines(spark, folder)
