@@ -8,7 +8,9 @@ compared.
 
 Groups of many alike documents are linked in two steps. First everyone that
 shares a prefix shingle is compared with one of them, the hub. Then only
-documents still in different components are compared with each other.
+documents still in different components are compared with each other. A small
+bitmap of each set tells most of the pairs apart that are not alike enough, while
+prefixes are joined: where two bitmaps differ, so do the sets.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from loglens.sources.tables import read_table
 from loglens.storage import join_counted, materialize
 
 CELLS = 1 << 20  # counters that words share
+MARKS = 4  # 64-bit words of a set's bitmap
 LONGEST = 4  # most shared prefix shingles that can be asked for
 
 
@@ -51,6 +54,13 @@ def set_key(found: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
 
 
+def parity_marks(found: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle of a set turns over one bit. Each bit that
+    differs between two sets stands for at least one shingle that only one has."""
+    bits = np.bincount((found >> np.uint64(20)).astype(np.int64) % (64 * MARKS), minlength=64 * MARKS) % 2
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def word_levels(texts: DataFrame) -> np.ndarray:
     """How frequent words are, in steps of a quarter power of two, by the upper
     bits of their hashes. Words that share a counter look more frequent, which
@@ -123,16 +133,21 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     def summarise(stream):
         for ids, group in batches(stream):
             sets = [shingles(word_hashes(text), size)[0] for text in group]
+            bitmaps = np.array([parity_marks(s) for s in sets], np.int64).reshape(-1, MARKS)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64())],
-                ["doc_id", "n_shingles", "set"])
+                [ids, pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64()),
+                 *map(pa.array, np.ascontiguousarray(bitmaps.T))], ["doc_id", "n_shingles", "set", *marks])
 
-    known = materialize(spark, texts.mapInArrow(summarise, f"doc_id {id_type}, n_shingles bigint, set bigint"), "sets")
+    marks = [f"mark{i}" for i in range(MARKS)]
+    known = materialize(spark, texts.mapInArrow(
+        summarise, f"doc_id {id_type}, n_shingles bigint, set bigint, {', '.join(f'{m} bigint' for m in marks)}"), "sets")
     postings = materialize(spark, prefixes(texts, word_levels(texts), size, percent)
                            .repartition("shingle").dropDuplicates(["shingle", "set"]), "prefixes")
-    hubs = (postings.groupBy("shingle").agg(F.min(F.struct("place", "set", "size", "need")).alias("hub"), F.count("*").alias("n"))
-            .filter("n > 1").select("shingle", "hub.*"))
-    met = materialize(spark, postings.join(hubs.select("shingle"), "shingle"), "met-prefixes")
+    several = postings.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
+    bitmaps = known.select("set", *marks).dropDuplicates(["set"])
+    met = materialize(spark, postings.join(several, "shingle").join(bitmaps, "set"), "met-prefixes")
+    hubs = met.groupBy("shingle").agg(
+        F.min(F.struct("place", "set", "size", "need", *marks)).alias("hub")).select("shingle", "hub.*")
 
     def gather(stream):
         for _, group in batches(stream):
@@ -155,7 +170,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         need = F.least("a.need", "b.need")
         # What two sets can share from here on, the shingles asked for included.
         most = need + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
+        differ = sum(F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in marks)
         shared = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart
+                         & ((100 + percent) * differ <= (100 - percent) * (F.col("a.size") + F.col("b.size")))
                          & (100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)))
                   .groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
                   .agg(F.count("*").alias("n"), F.min(need).alias("need")).filter("n >= need").select("a", "b"))
