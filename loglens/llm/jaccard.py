@@ -6,11 +6,12 @@ joined. A prefix that would meet many others is lengthened by a few shingles;
 both documents must then share correspondingly more before their whole sets are
 compared.
 
-Groups of many alike documents are linked in two steps. First everyone that
-shares a prefix shingle is compared with one of them, the hub. Then only
-documents still in different components are compared with each other. A small
+Groups of many alike documents are linked in steps. First everyone that shares a
+prefix shingle is compared with one of them, the hub. What is still in different
+components is compared with further hubs, and in the end with each other. A
 bitmap of each set tells most of the pairs apart that are not alike enough, while
-prefixes are joined: where two bitmaps differ, so do the sets.
+prefixes are joined: where two bitmaps differ, so do the sets. After the first
+step larger sets have longer bitmaps, as a short one would not tell them apart.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from loglens.sources.tables import read_table
 from loglens.storage import join_counted, materialize
 
 CELLS = 1 << 20  # counters that words share
-MARKS = 4  # 64-bit words of a set's bitmap
+MARKS = 4  # 64-bit words of a set's short bitmap
+MOST_BITS = 64  # most words of its long one
+HUB_STEPS = 3  # comparisons with further hubs
 LONGEST = 4  # most shared prefix shingles that can be asked for
 
 
@@ -54,13 +57,28 @@ def set_key(found: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
 
 
-def parity_marks(found: np.ndarray) -> np.ndarray:
+def parity_bits(found: np.ndarray) -> np.ndarray:
     """A bitmap in which every shingle of a set turns over one bit. Each bit that
-    differs between two sets stands for at least one shingle that only one has."""
-    bits = np.bincount((found >> np.uint64(20)).astype(np.int64) % (64 * MARKS), minlength=64 * MARKS) % 2
+    differs between two sets stands for at least one shingle that only one has.
+    There are two bits or more a shingle, up to ``MOST_BITS`` words."""
+    words = MARKS
+    while 32 * words < len(found) and words < MOST_BITS:
+        words *= 2
+    bits = np.bincount((found >> np.uint64(20)).astype(np.int64) % (64 * words), minlength=64 * words) % 2
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def folded(bits: np.ndarray) -> np.ndarray:
+    """The same bitmap in ``MARKS`` words."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, MARKS))
+
+
+HALF = "transform(sequence(0, size({0}) div 2 - 1), i -> {0}[i] ^ {0}[i + size({0}) div 2])"
+A_BITS, B_BITS = (f"if(size({x}.bits) > size({y}.bits), {HALF.format(x + '.bits')}, {x}.bits)" for x, y in ("ab", "ba"))
+# Similar sets have bitmaps of one length, or one twice as long.
+DIFFERING_BITS = f"aggregate(zip_with({A_BITS}, {B_BITS}, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)"
+
+
 def word_levels(texts: DataFrame) -> np.ndarray:
     """How frequent words are, in steps of a quarter power of two, by the upper
     bits of their hashes. Words that share a counter look more frequent, which
@@ -133,14 +151,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     def summarise(stream):
         for ids, group in batches(stream):
             sets = [shingles(word_hashes(text), size)[0] for text in group]
-            bitmaps = np.array([parity_marks(s) for s in sets], np.int64).reshape(-1, MARKS)
+            bits = [parity_bits(s) for s in sets]
+            bitmaps = np.array([folded(b) for b in bits], np.int64).reshape(-1, MARKS)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64()),
-                 *map(pa.array, np.ascontiguousarray(bitmaps.T))], ["doc_id", "n_shingles", "set", *marks])
+                 *map(pa.array, np.ascontiguousarray(bitmaps.T)), pa.array(bits, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set", *marks, "bits"])
 
     marks = [f"mark{i}" for i in range(MARKS)]
     known = materialize(spark, texts.mapInArrow(
-        summarise, f"doc_id {id_type}, n_shingles bigint, set bigint, {', '.join(f'{m} bigint' for m in marks)}"), "sets")
+        summarise, f"doc_id {id_type}, n_shingles bigint, set bigint, {', '.join(f'{m} bigint' for m in marks)}, "
+                   "bits array<bigint>"), "sets")
     postings = materialize(spark, prefixes(texts, word_levels(texts), size, percent)
                            .repartition("shingle").dropDuplicates(["shingle", "set"]), "prefixes")
     several = postings.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
@@ -164,18 +185,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         found = owned.select("doc_id", "text").mapInArrow(gather, "set bigint, shingles array<bigint>")
         return materialize(spark, found.dropDuplicates(["set"]), "shingle-sets")
 
-    def links(left: DataFrame, right: DataFrame, apart) -> DataFrame:
-        """Pairs of sets that share enough of their prefixes and are similar."""
+    def alike(differ):
+        """Whether sets that differ in as many shingles can be similar."""
+        return (100 + percent) * differ <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
+
+    def links(left: DataFrame, right: DataFrame, apart, whole_prefixes: bool = True) -> DataFrame:
+        """Pairs of sets that share enough of their prefixes and are similar. When
+        ``right`` has only some sets of each shingle, one shared shingle is enough."""
         a, b = left.alias("a"), right.alias("b")
         need = F.least("a.need", "b.need")
         # What two sets can share from here on, the shingles asked for included.
         most = need + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
         differ = sum(F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in marks)
-        shared = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart
-                         & ((100 + percent) * differ <= (100 - percent) * (F.col("a.size") + F.col("b.size")))
-                         & (100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)))
+        shared = (a.join(b, (F.col("a.shingle") == F.col("b.shingle"))
+                         & (100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)) & alike(differ) & apart)
                   .groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
-                  .agg(F.count("*").alias("n"), F.min(need).alias("need")).filter("n >= need").select("a", "b"))
+                  .agg(F.count("*").alias("n"), F.min(need).alias("need"))
+                  .filter("n >= need" if whole_prefixes else "n > 0").select("a", "b"))
         shared = materialize(spark, shared, "candidates")
         sets = whole_sets(shared)
         both = (shared.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
@@ -183,15 +209,24 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         union = F.size("of_a") + F.size("of_b") - F.col("same")
         return both.filter(100 * F.col("same") >= percent * union).select("a", "b")
 
-    near_hubs = materialize(spark, links(met, hubs, F.col("a.set") != F.col("b.set")), "hub-links")
-    first = components(near_hubs)
-    rooted = (met.join(first.toDF("set", "root"), "set", "left")
-              .withColumn("root", F.coalesce("root", "set")))
-    mixed = (rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .filter("low <> high").select("shingle"))
-    open_ = materialize(spark, rooted.join(mixed, "shingle"), "open-prefixes")
-    rest = links(open_, open_, (F.col("a.set") < F.col("b.set")) & (F.col("a.root") != F.col("b.root")))
-    roots = components(near_hubs.union(rest)).toDF("set", "root")
+    linked = materialize(spark, links(met, hubs, F.col("a.set") != F.col("b.set")), "hub-links")
+    open_ = met.join(known.select("set", "bits").dropDuplicates(["set"]), "set")
+    for step in range(HUB_STEPS + 1):
+        roots = components(linked).toDF("set", "root")
+        rooted = open_.drop("root").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+        mixed = (rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                 .filter("low <> high").select("shingle"))
+        open_ = materialize(spark, rooted.join(mixed, "shingle"), "open-prefixes")
+        apart = (F.col("a.root") != F.col("b.root")) & alike(F.expr(DIFFERING_BITS))
+        if step < HUB_STEPS:
+            # Other hubs for each shingle, so that a group is compared with several.
+            hubs = open_.groupBy("shingle").agg(F.min_by(F.struct(*(c for c in open_.columns if c != "shingle")),
+                                                         F.xxhash64("set", "shingle", F.lit(step))).alias("hub")).select("shingle", "hub.*")
+            found = links(open_, hubs, apart, whole_prefixes=False)
+        else:
+            found = links(open_, open_, (F.col("a.set") < F.col("b.set")) & apart)
+        linked = materialize(spark, linked.union(found), "links-so-far")
+    roots = components(linked).toDF("set", "root")
 
     placed = (known.join(roots, "set", "left")
               .withColumn("root", F.coalesce("root", "set")))
