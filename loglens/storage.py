@@ -11,6 +11,7 @@ overwritten or removed.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -57,6 +58,14 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished steps now. It does so once
+    the driver's garbage collector finds their plans unused, which can take so
+    long that the files of all steps of a job add up on disk."""
+    gc.collect()  # plans that only Python still refers to
+    spark.sparkContext._jvm.System.gc()
+
+
 def write_version(spark: SparkSession, df: DataFrame, table_root: str, version: int,
                   partition_by: list[str] | None = None, **tags: int | str) -> str:
     """Write ``df`` as a new version of the table at ``table_root``.
