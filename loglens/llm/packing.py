@@ -8,8 +8,11 @@ levels open, so later documents find one they fill exactly.
 
 from __future__ import annotations
 
+import functools
+import os
 import struct
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +26,33 @@ from loglens.sources.tables import read_table
 
 OPEN_WINDOWS = 4096  # partly filled windows a task holds before it joins them
 BATCH_IDS = 1_000_000
-CACHED = 500_000  # distinct words whose ids a task remembers before it starts afresh
+CACHED = 1_000_000  # distinct words whose ids a process remembers before it starts afresh
+TOGETHER = 256  # texts whose new words are encoded in one call
 
 
 class WordIds(dict):
-    """The token ids of a word as bytes, encoded when first asked for."""
+    """The token ids of words, as bytes."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED:
+    def learn(self, words: set[bytes]) -> None:
+        """Encode those of the words that are new."""
+        new = list(words - self.keys())
+        if len(self) + len(new) > CACHED:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        made = self[word] = struct.pack(f"<{len(ids)}i", *ids)
-        return made
+            new = list(words)
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        for word, tokens in zip(new, encoded):
+            ids = tokens.ids
+            self[word] = struct.pack(f"<{len(ids)}i", *ids)
+
+
+@functools.cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One table a process: the tasks that run in it one after the other share it."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    return WordIds(tokenizer_file)
 
 
 class Windows:
@@ -118,7 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def pack(stream):
-        encoded = WordIds(tokenizer_file)
+        encoded = word_ids(tokenizer_file)
         end = np.array([end_id], "<i4").tobytes()
         windows, full, waiting = Windows(capacity), [], 0
         sequence = TaskContext.get().partitionId() << 33
@@ -147,8 +162,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
 
         for doc_ids, texts in batches(stream):
             arrow_id = doc_ids.type
-            for doc_id, text in zip(doc_ids.to_pylist(), texts):
-                ids = np.frombuffer(b"".join(map(encoded.__getitem__, text.split())) + end, "<i4")
+            for at, (doc_id, text) in enumerate(zip(doc_ids.to_pylist(), texts)):
+                if at % TOGETHER == 0:
+                    split = [t.split() for t in texts[at:at + TOGETHER]]
+                    encoded.learn(set(chain.from_iterable(split)))
+                ids = np.frombuffer(b"".join(map(encoded.__getitem__, split[at % TOGETHER])) + end, "<i4")
                 tail = len(ids) - len(ids) % capacity
                 full += [[(doc_id, at, len(ids), ids[at:at + capacity])]
                          for at in range(0, tail, capacity)]
