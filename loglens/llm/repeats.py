@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from loglens.llm.text import hash_words, window_hashes
 from loglens.sources.tables import read_table
-from loglens.storage import materialize
+from loglens.storage import free_shuffles, materialize
 
 ANCHOR = 5
 WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
@@ -133,7 +133,11 @@ def remove_repeats(docs: DataFrame, size: int = 20, id_col: str = "doc_id", text
     """
     order = order_of(id_col, text_col)
     texts = docs.select(*order, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = later_spans(materialize(docs.sparkSession, paths(texts, repeated_anchors(texts, size), size), "path-places"))
+    spark = docs.sparkSession
+    found = materialize(spark, paths(texts, repeated_anchors(texts, size), size), "path-places")
+    free_shuffles(spark)
+    spans = materialize(spark, later_spans(found), "later-spans")
+    free_shuffles(spark)
     rows = docs.drop("n_words", "n_removed")
     placed = (docs.select(F.struct(*rows.columns).alias("row"), *order)
               .join(spans, ["doc", "tie"], "left").select("row.*", F.col("spans").alias("_spans")))
