@@ -27,6 +27,7 @@ from loglens.sources.tables import read_table
 OPEN_WINDOWS = 4096  # partly filled windows a task holds before it joins them
 BATCH_IDS = 1_000_000
 CACHED = 1_000_000  # distinct words whose ids a process remembers before it starts afresh
+MARKS = b".,;:!?"
 TOGETHER = 256  # texts whose new words are encoded in one call
 
 
@@ -35,17 +36,32 @@ class WordIds(dict):
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.encode([b"one", b"1", *(bytes([m]) for m in MARKS), *(w + bytes([m]) for w in (b"one", b"1") for m in MARKS)])
+        self.cuts_at_marks = all(self[w + bytes([m])] == self[w] + self[bytes([m])] for w in (b"one", b"1") for m in MARKS)
+
+    def encode(self, words: list[bytes]) -> None:
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        for word, tokens in zip(words, encoded):
+            ids = tokens.ids
+            self[word] = struct.pack(f"<{len(ids)}i", *ids)
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode those of the words that are new."""
-        new = list(words - self.keys())
+        """Add those of the words that are new. Words that differ only in the mark
+        after them are encoded once if the tokenizer cuts there."""
+        new = words - self.keys()
         if len(self) + len(new) > CACHED:
             self.clear()
-            new = list(words)
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, tokens in zip(new, encoded):
-            ids = tokens.ids
-            self[word] = struct.pack(f"<{len(ids)}i", *ids)
+            new = words
+        marked = {}
+        if self.cuts_at_marks:
+            for word in new:
+                core = word.rstrip(MARKS)
+                if len(core) == len(word) - 1 and core[-1:].isalnum():
+                    marked[word] = core
+        parts = (new - marked.keys()).union(marked.values(), (word[-1:] for word in marked))
+        self.encode(list(parts - self.keys()))
+        for word, core in marked.items():
+            self[word] = self[core] + self[word[-1:]]
 
 
 @functools.cache
