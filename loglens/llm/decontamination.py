@@ -6,8 +6,10 @@ pairs within a given Hamming distance: if at most ``RADIUS`` bits differ, one
 of ``RADIUS + 1`` blocks is the same. Pairs found this way are kept when the
 counts of their five-word shingles agree well enough.
 
-Only windows that hold a shingle of an item can agree with it, so each shared
-shingle places one window: where the item would begin in the document.
+A window can only agree with an item if it holds enough shingles of items of its
+length, in any order. The best one begins with such a shingle or is the document's
+last, so only these windows get fingerprints, and those where an item would lie if the
+shingle had its place there.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ BLOCK_BITS = 64 // (RADIUS + 1)  # the last block has the bits left over
 FINGERPRINT = """aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(
     2 * aggregate(shingles, 0L, (n, h) -> n + (shiftrightunsigned(h, b) & 1L)) > size(shingles),
     shiftleft(1L, b), 0L))"""
+# First shingles of the windows with enough of the places ``at``.
+STARTS = """if(size(at) < need, array(), array_distinct(concat(
+    filter(transform(sequence(0, size(at) - need), i -> if(at[i] <= last and at[i + need - 1] < at[i] + size, at[i], -1)), s -> s >= 0),
+    if(at[size(at) - need] >= last, array(last), array()))))"""
 SHARED = """aggregate(array_distinct(shingles), 0, (n, h) -> n + least(
     size(filter(shingles, x -> x = h)), size(filter(item_shingles, x -> x = h))))"""
 
@@ -59,15 +65,17 @@ def leaked_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) ->
     """
     wanted = (with_shingles(items.select("item_id", "text").dropDuplicates()).filter(F.size("shingles") > 0)
               .select("item_id", "shingles", F.size("shingles").alias("size")))
-    places = wanted.select("size", F.posexplode("shingles").alias("offset", "shingle")).distinct()
-    texts = with_shingles(docs.select("doc_id", "text"))
-    found = join_counted(texts.select("doc_id", "shingles", F.posexplode("shingles").alias("at", "shingle")),
-                         places, ["shingle"])
-    last = F.size("shingles") - F.col("size")
-    start = F.greatest(F.least(F.col("at") - F.col("offset"), last), F.lit(0))
-    windows = (found.select("doc_id", "size", start.alias("start"), "shingles")
-               .select("doc_id", "size", "start", F.expr("slice(shingles, start + 1, size)").alias("shingles"))
-               .groupBy("doc_id", "size", "start").agg(F.any_value("shingles").alias("shingles")))
+    parts = wanted.select("size", F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    texts = with_shingles(docs.select("doc_id", "text")).select("doc_id", "shingles", F.xxhash64("shingles").alias("content"))
+    found = (join_counted(texts.select("*", F.posexplode("shingles").alias("at", "shingle")), parts, ["shingle"])
+             .withColumn("last", F.greatest(F.size("shingles") - F.col("size"), F.lit(0)))
+             .groupBy("doc_id", "content", "size", "last")
+             .agg(F.sort_array(F.collect_set("at")).alias("at"), F.any_value("shingles").alias("shingles"),
+                  F.collect_set(F.greatest(F.least(F.col("at") - F.col("offset"), "last"), F.lit(0))).alias("aligned")))
+    both = F.col("size") + F.least(F.col("size"), F.size("shingles"))
+    windows = (found.withColumn("need", F.ceil(both * (similarity / (1 + similarity)) - 1e-6).cast("int"))
+               .select("doc_id", "size", "shingles", F.explode(F.array_union("aligned", F.expr(STARTS))).alias("start"))
+               .select("doc_id", "size", "start", F.expr("slice(shingles, start + 1, size)").alias("shingles")))
     index = with_blocks(wanted).select("item_id", "size", "block", "value", F.col("fingerprint").alias("item_fingerprint"),
                                        F.col("shingles").alias("item_shingles"))
     near = (with_blocks(windows).join(index, ["size", "block", "value"])

@@ -43,6 +43,28 @@ def test_copies_at_the_limit_of_similarity_are_found(spark):
     assert found == {(i, i) for i in range(800)}
 
 
+def test_reordered_items_are_found_as_by_comparing_all_windows(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    items = [[rng.choice(words) for _ in range(60)] for _ in range(4)]
+    docs = []
+    for i in range(60):
+        item = list(items[i % 4])
+        cut = rng.randrange(10, 50)
+        item = item[cut:] + item[:cut]
+        for _ in range(i % 3):
+            item[rng.randrange(60)] = "other"
+        before, after = ([rng.choice(words) for _ in range(rng.randrange(30))] for _ in range(2))
+        docs.append((i, [*before, *item, *after][:rng.choice((55, 200))]))
+    best = {(d, k): max(similarity(text[a:a + 60], item) for a in range(max(1, len(text) - 59)))
+            for d, text in docs for k, item in enumerate(items)}
+    expected = {pair: round(s, 9) for pair, s in best.items() if s >= 0.8}
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    rows = leaked_items(documents(spark, [(d, " ".join(w)) for d, w in docs]), table).collect()
+    assert 10 < len(expected) < len(docs)
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in rows} == expected
+
+
 def test_no_items_or_documents(spark):
     docs = documents(spark, [(1, "a b c d e f")])
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id bigint, text string")
