@@ -27,8 +27,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the least id of each group of near copies."""
-    least = similar_documents(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("least")).distinct()
-    return docs.join(least, F.col("doc_id").eqNullSafe(F.col("least")), "left_semi").dropDuplicates(["doc_id", "text"])
+    least = similar_documents(docs).filter("doc_id <=> component_id").select("doc_id").distinct()
+    same = F.col("docs.doc_id").eqNullSafe(F.col("least.doc_id"))
+    return docs.alias("docs").join(least.alias("least"), same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,9 +40,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = leaked_items(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    """Documents that contain no benchmark item. Texts are told apart by their hash,
+    as ids can be null or repeated."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = leaked_items(texts, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+    return docs.alias("docs").join(leaks.alias("leaks"), F.xxhash64("docs.text") == F.col("leaks.doc_id"), "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
