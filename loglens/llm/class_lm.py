@@ -7,63 +7,79 @@ within its class.
 
 Every word seen at least ``LEAST`` times has a class of its own choice; rarer
 ones share that of their ending. The most frequent words and the endings are
-clustered first, one after the other. From there all words choose at once, sweep
-by sweep, each by the classes of its neighbours, as long as the likelihood grows.
-
-A word's key is a negative number that holds its hash and its ending. Counts and
-classes of the most frequent words go to every task; the rest are joined.
+clustered first, one after the other. From there all other words choose at once by
+the classes of the words before them: frequent ones sweep by sweep, as long as the
+likelihood grows, the rest when these are settled.
+
+A word's key is a negative number that holds its hash and its ending. Every task
+holds the counts and classes of the ``LOCAL_WORDS`` most frequent words, whose
+classes predict the next word; a rarer word predicts it by the class of its ending.
+So the words that stand before a word are counted once, as a list of bounded
+length, and a sweep reads these lists without a shuffle.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.quality_gam import remainder
-from loglens.llm.text import batches, hash_words
+from loglens.llm.text import FOLD, MIX, batches
 from loglens.sources.tables import read_table
-from loglens.storage import join_counted, materialize
+from loglens.storage import free_shuffles, materialize
 
 OWN_UNITS, ENDINGS, CLASSES = 640, 383, 64
 UNITS = ENDINGS + 1 + OWN_UNITS  # endings, the end of a text, frequent words
 END = ENDINGS
 LEAST = 10  # a word seen as often has a class of its own
 SWEEPS = 4
-LOCAL_WORDS = 131_072  # most frequent words whose counts every task holds
+LOCAL_WORDS = 131_072  # most frequent words that every task holds; below 2**20 with the endings
 COMMON = 1_000_000  # only words that are one in this many can be among them, which keeps the sort small
-HELD = 500_000  # distinct words a task counts before it passes them on
-HELD_PAIRS = 2_000_000  # word pairs a task gathers before it passes on their counts
-
-
-def ending(word: bytes) -> int:
-    return zlib.crc32(word[-3:]) % ENDINGS
-
-
-def tokens(text: bytes) -> list[bytes]:
-    """Lower-case words (A-Z only) and the end of the text, an empty word."""
-    return [*text.lower().split(), b""]
-
-
-def word_keys(words: list[bytes]) -> np.ndarray:
-    """The sign bit, 54 bits of the hash and 9 bits of the ending; ``END`` for
-    the end of a text."""
-    endings = np.fromiter(map(ending, words), np.uint64, len(words))
-    keys = (hash_words(words) & np.uint64(2**63 - 512) | np.uint64(2**63) | endings).view(np.int64)
-    keys[[i for i, w in enumerate(words) if not w]] = END
-    return keys
-
-
-def numbered(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The distinct words of texts, the number of each token's word, and where
-    each text ends."""
-    ids: dict[bytes, int] = {}
-    found = [[ids.setdefault(w, len(ids)) for w in tokens(text)] for text in texts]
-    return list(ids), np.concatenate(found), np.cumsum([len(f) for f in found])
+HELD = 3_000_000  # tokens a task gathers before it passes on their counts
+LONG = 256  # bytes of a word from which it is hashed by itself
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+def token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each token of some texts, and where each text ends. Tokens are
+    lower-case words (A-Z only) and the end of a text, ``END``. A word's key is the
+    sign bit, 54 bits of its hash and 9 bits of its ending."""
+    data = b"\n".join(texts).lower() + b"\n" + bytes(8)
+    letters = np.frombuffer(data, np.uint8)
+    space = SPACE[letters[:-8]]
+    edges = np.flatnonzero(np.diff(space, prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    size = ends - starts
+    # Hash eight bytes at a time, all words together; the last bytes are masked.
+    eights = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
+    hashes = size.astype(np.uint64) * MIX
+    left = np.flatnonzero(size < LONG)
+    for at in range(0, LONG, 8):
+        left = left[size[left] > at]
+        if not len(left):
+            break
+        unused = 8 * np.maximum(at + 8 - size[left], 0).astype(np.uint64)
+        part = hashes[left] ^ (eights[starts[left] + at] << unused)
+        for _ in range(2):
+            part *= MIX
+            part ^= part >> FOLD
+        hashes[left] = part
+    for i in np.flatnonzero(size >= LONG):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i]:ends[i]])
+    tail = sum(np.where(size > k, letters[ends - 1 - k], 0).astype(np.uint64) << np.uint64(8 * k) for k in range(3))
+    keys = (hashes & np.uint64(2**63 - 512) | np.uint64(2**63) | tail % np.uint64(ENDINGS)).view(np.int64)
+    stops = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    return np.insert(keys, stops, END), stops + np.arange(1, len(texts) + 1)
+
+
+def token_groups(stream, size: int = 256):
+    """The tokens of ``(doc_id, text)`` batches, a few texts at a time."""
+    for _, group in batches(stream):
+        for k in range(0, len(group), size):
+            yield token_keys(group[k:k + size])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -71,69 +87,81 @@ def word_counts(texts: DataFrame) -> DataFrame:
     Tasks pass on sums, not single words."""
 
     def count(stream):
-        seen: Counter[bytes] = Counter()
+        parts, held = [], 0
+        for keys, _ in token_groups(stream):
+            parts.append(keys)
+            held += len(keys)
+            if held >= HELD:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(np.concatenate(parts), return_counts=True))], ["word", "n"])
+                parts, held = [], 0
+        if parts:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(np.concatenate(parts), return_counts=True))], ["word", "n"])
 
-        def rows():
-            return pa.RecordBatch.from_arrays([pa.array(word_keys(list(seen))), pa.array(seen.values(), pa.int64())],
-                                              ["word", "n"])
+    return texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
-        for _, group in batches(stream):
-            for text in group:
-                seen.update(tokens(text))
-                if len(seen) >= HELD:
-                    yield rows()
-                    seen.clear()
-        yield rows()
 
-    return texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+def units_of(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The number of each word as a context: its place among ``frequent`` (sorted
+    keys, the end of a text last) after the endings, or else its ending."""
+    at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+    return np.where(frequent[at] == keys, ENDINGS + 1 + at, keys & 511)
 
 
-def word_pairs(texts: DataFrame, own: DataFrame) -> DataFrame:
-    """``(left, right, n)``: how often each word follows each, in partial sums. Words
-    that are not in ``own (word)`` are replaced by their endings. A text begins
-    after an end."""
+def words_before(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``(word, n, units, times)``: for every word its count, and how often each unit
+    stands before it. A text begins after an end. Sums are made before lists, so a
+    list is never longer than there are units."""
 
     def count(stream):
-        ids, parts, held = {b"": 0}, [], 0
+        words, before, held = [], [], 0
 
         def rows():
-            keys = word_keys(list(ids))
-            found, n = np.unique(np.concatenate(parts), return_counts=True)
+            distinct, at = np.unique(np.concatenate(words), return_inverse=True)
+            found, n = np.unique(at << 20 | np.concatenate(before), return_counts=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(keys[found >> 32]), pa.array(keys[found & (2**32 - 1)]), pa.array(n)], ["left", "right", "n"])
-
-        for _, group in batches(stream):
-            for text in group:
-                words = np.array([ids.setdefault(w, len(ids)) for w in tokens(text)], np.int64)
-                parts.append(np.concatenate(([0], words[:-1])) << 32 | words)
-                held += len(words)
-                if held >= HELD_PAIRS:
-                    yield rows()
-                    ids, parts, held = {b"": 0}, [], 0
-        if parts:
+                [pa.array(distinct[found >> 20]), pa.array((found & (2**20 - 1)).astype(np.int32)), pa.array(n)],
+                ["word", "unit", "n"])
+
+        for keys, _ in token_groups(stream):
+            units = units_of(keys, frequent)
+            words.append(keys)
+            before.append(np.append(units_of(np.array([END]), frequent), units[:-1]))
+            held += len(keys)
+            if held >= HELD:
+                yield rows()
+                words, before, held = [], [], 0
+        if words:
             yield rows()
 
-    pairs = texts.mapInArrow(count, "left bigint, right bigint, n bigint")
-    for side in ("left", "right"):
-        pairs = join_counted(pairs, own.select(F.col("word").alias(side), F.lit(True).alias("own")), [side], "left")
-        pairs = pairs.withColumn(side, F.when(F.col("own"), F.col(side)).otherwise(ending_of(side))).drop("own")
-    return pairs.select("left", "right", "n")
+    sums = texts.mapInArrow(count, "word bigint, unit int, n bigint").groupBy("word", "unit").agg(F.sum("n").alias("n"))
+    lists = sums.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("unit", "n")).alias("near"))
+    return lists.select("word", "n", F.col("near.unit").alias("units"), F.col("near.n").alias("times"))
+
 
+def listed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of a batch of ``words_before``, for each entry of its lists: the row, the unit
+    and the count."""
+    row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(2).offsets.to_numpy()))
+    return row, batch.column(2).flatten().to_numpy(), batch.column(3).flatten().to_numpy()
 
-def ending_of(key: str) -> Column:
-    return F.col(key).bitwiseAND(511)
 
+def count_steps(lists: DataFrame, frequent: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """How often each label follows each, when ``labels`` holds one below ``size``
+    for each unit; at most ``size`` squared numbers."""
 
-def unit_pairs(pairs: DataFrame, frequent: DataFrame) -> np.ndarray:
-    """How often each unit follows each; at most ``UNITS`` squared numbers. Units
-    are the words of ``frequent (word, unit)`` and the endings of all others."""
-    for side in ("left", "right"):
-        pairs = (pairs.join(F.broadcast(frequent.toDF(side, "unit")), side, "left")
-                 .withColumn(side, F.coalesce("unit", ending_of(side))).drop("unit"))
-    sums = pairs.groupBy((F.col("left") * UNITS + F.col("right")).alias("cell")).agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(UNITS * UNITS, np.int64)
+    def count(stream):
+        sums = np.zeros(size * size, np.int64)
+        for batch in stream:
+            row, unit, times = listed(batch)
+            right = labels[units_of(batch.column(0).to_numpy(), frequent)]
+            sums += np.bincount(labels[unit] * size + right[row], times, size * size).astype(np.int64)
+        cells = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums[cells])], ["cell", "n"])
+
+    sums = lists.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size * size, np.int64)
     table[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    return table.reshape(UNITS, UNITS)
+    return table.reshape(size, size)
 
 
 def information(n: np.ndarray) -> np.ndarray:
@@ -200,62 +228,51 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12
     return of
 
 
-def neighbour_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(word, class, cell, n, own)``: how often each class stands before a word
-    (cells from 0) and after it (from ``CLASSES``), and the word itself after it."""
-    both = join_counted(pairs, classes.toDF("left", "a"), ["left"])
-    both = join_counted(both, classes.toDF("right", "b"), ["right"])
-    sides = F.array(F.struct(F.col("left").alias("word"), F.col("a").alias("class"), (F.col("b") + CLASSES).alias("cell"),
-                             "n", F.when(F.col("left") == F.col("right"), F.col("n")).otherwise(0).alias("own")),
-                    F.struct(F.col("right").alias("word"), F.col("b").alias("class"), F.col("a").alias("cell"),
-                             "n", F.lit(0).cast("bigint").alias("own")))
-    return (both.select(F.inline(sides)).groupBy("word", "class", "cell")
-            .agg(F.sum("n").alias("n"), F.sum("own").alias("own")))
-
-
-def best_classes(cells: DataFrame, table: np.ndarray) -> DataFrame:
-    """``(word, class)``: the class that suits each word best while all others stay."""
+def best_classes(table: np.ndarray, old: np.ndarray, row: np.ndarray, before: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The class that suits each of some words best while all others stay. The words
+    are in the table under their ``old`` classes; ``n[i]`` times the class
+    ``before[i]`` stands before word ``row[i]``, with rows in order and none left out."""
+    cells = table[before].astype(float)
+    cells[np.arange(len(row)), old[row]] -= n
+    first = np.flatnonzero(np.diff(row, prepend=-1))
+    gain = np.add.reduceat(information(cells + n[:, None]) - information(cells), first)
+    count = np.add.reduceat(n, first)
+    sizes = np.tile(table.sum(0).astype(float), (len(old), 1))
+    sizes[np.arange(len(old)), old] -= count
+    gain -= information(sizes + count[:, None]) - information(sizes)
+    gain[:, 0] = -np.inf
+    best = gain.argmax(1)
+    words = np.arange(len(old))
+    return np.where(gain[words, best] > gain[words, old] + 1e-9, best, old)
+
+
+def choose_classes(lists: DataFrame, frequent: np.ndarray, classes: np.ndarray, table: np.ndarray,
+                   settled: np.ndarray) -> DataFrame:
+    """``(word, n, class, before, times)``: the words of ``words_before`` with their
+    best classes, and how often each class stands before them. Words seen fewer than
+    ``LEAST`` times and those of the units ``settled`` keep their classes."""
 
     def choose(stream):
-        now = table.copy()
         for batch in stream:
-            of = batch.column(1).to_numpy().copy()
-            ends = batch.column(2).offsets.to_numpy()
-            at, n = (batch.column(k).flatten().to_numpy() for k in (2, 3))
-            for i, (word, old, own) in enumerate(zip(batch.column(0).to_pylist(), of.tolist(), batch.column(4).to_pylist())):
-                if word == END:
-                    continue
-                near = np.zeros(2 * CLASSES, np.int64)
-                near[at[ends[i]:ends[i + 1]]] = n[ends[i]:ends[i + 1]]
-                before, after = near[:CLASSES], near[CLASSES:]
-                before[old] -= own
-                after[old] -= own
-                shift(now, old, after, before, own, -1)
-                gain = gains(now, after, before, own)
-                shift(now, old, after, before, own, 1)
-                new = int(gain.argmax())
-                of[i] = new if gain[new] > gain[old] + 1e-9 else old
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(of)], ["word", "class"])
-
-    listed = cells.groupBy("word", "class").agg(F.collect_list(F.struct("cell", "n")).alias("near"), F.sum("own").alias("own"))
-    return listed.select("word", "class", "near.cell", "near.n", "own").mapInArrow(choose, "word bigint, class int")
-
-
-def exchange_words(pairs: DataFrame, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Better classes than ``classes (word, class)``, and how often each class
-    follows each. Of all sweeps the most likely classes are returned."""
-    spark, best = pairs.sparkSession, None
-    for sweep in range(SWEEPS + 1):
-        cells = materialize(spark, neighbour_classes(pairs, classes), "neighbour-classes")
-        table = np.zeros((CLASSES, CLASSES), np.int64)
-        for r in cells.filter(F.col("cell") >= CLASSES).groupBy("class", "cell").agg(F.sum("n").alias("n")).collect():
-            table[r["class"], r["cell"] - CLASSES] = r["n"]
-        if best and likelihood(table) <= likelihood(best[1]):
-            break
-        best = classes, table
-        if sweep < SWEEPS:
-            classes = materialize(spark, best_classes(cells, table), "word-classes")
-    return best
+            words, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            row, unit, times = listed(batch)
+            sums = np.bincount(row * CLASSES + classes[unit], times, len(words) * CLASSES)
+            cells = np.flatnonzero(sums)
+            row, before, times = cells // CLASSES, cells % CLASSES, sums[cells]
+            units = units_of(words, frequent)
+            of = classes[units]
+            free = np.flatnonzero((n >= LEAST) & ~settled[units])
+            ends = np.searchsorted(row, np.arange(len(words) + 1))
+            for some in np.split(free, range(512, len(free), 512)):
+                if len(some):
+                    at = np.concatenate([np.arange(ends[i], ends[i + 1]) for i in some])
+                    of[some] = best_classes(table, of[some], np.searchsorted(some, row[at]), before[at], times[at])
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(v)) for v in
+                     (before.astype(np.int32), times.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(of.astype(np.int32)), *lists],
+                                             ["word", "n", "class", "before", "times"])
+
+    return lists.mapInArrow(choose, "word bigint, n bigint, class int, before array<int>, times array<bigint>")
 
 
 def transition_logs(table: np.ndarray, prior: float = 10.0) -> np.ndarray:
@@ -277,91 +294,90 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = training.select("doc_id", "text")
     counts = materialize(spark, word_counts(texts), "word-counts")
-    counted = counts.filter(F.col("word") != END)
-    own = counted.filter(F.col("n") >= LEAST).select("word")
-    pairs = materialize(spark, word_pairs(texts, own), "word-pairs")
-    common = F.col("n") >= (counted.agg(F.sum("n")).first()[0] or 0) / COMMON
-    top = counted.filter(common).orderBy(F.desc("n"), "word").limit(LOCAL_WORDS)
-    first = [r["word"] for r in top.limit(OWN_UNITS).collect()]
-    units = spark.createDataFrame([(w, ENDINGS + 1 + i) for i, w in enumerate(first)], "word bigint, unit bigint")
-    of = exchange_classes(unit_pairs(pairs, units)).tolist()
-    of_endings = F.array(*map(F.lit, of[:ENDINGS + 1]))
-
-    def by_ending(key: str) -> Column:
-        return F.get(of_endings, ending_of(key).cast("int"))
-
-    started = spark.createDataFrame([(w, c) for w, c in zip(first, of[ENDINGS + 1:])], "word bigint, class int")
-    start = (own.join(F.broadcast(started), "word", "left").select("word", F.coalesce("class", by_ending("word")).alias("class"))
-             .union(spark.range(ENDINGS + 1).select("id", by_ending("id"))))
-    classes, table = exchange_words(pairs, materialize(spark, start, "word-classes"))
-    steps = transition_logs(table)
-    # An ending that no rare word has is not among the classes; unseen words may have it.
-    for r in classes.filter("word >= 0").collect():
-        of[r["word"]] = r["class"]
-    of_endings = F.array(*map(F.lit, of[:ENDINGS + 1]))
-
-    vocabulary = materialize(spark, join_counted(counts, classes, ["word"], "left").select(
-        "word", "n", F.coalesce("class", by_ending("word")).alias("class")), "vocabulary")
-    size, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in vocabulary.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        size[r["class"]], distinct[r["class"]] = r["n"], r["v"]
-    total, seen = int(size.sum()), int(distinct.sum())
-    class_logs = np.log10(size + 0.5 * (distinct + 1))
+    total, seen, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
+                                   F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0))).first()
+    top = (counts.filter((F.col("word") != END) & (F.col("n") >= total / COMMON))
+           .orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).toArrow())
+    first, ordered = top["word"].to_numpy()[:OWN_UNITS], top.sort_by("word")
+    frequent = np.append(ordered["word"].to_numpy(), END)
+    frequent_counts = np.append(ordered["n"].to_numpy(), ends)
+    lists = materialize(spark, words_before(texts, frequent), "words-before")
+    free_shuffles(spark)
+
+    # Words that are not clustered one after the other start in the class of their ending.
+    labels = np.append(np.arange(ENDINGS + 1), frequent & 511)
+    own = ENDINGS + 1 + np.searchsorted(frequent, first)
+    labels[own] = ENDINGS + 1 + np.arange(len(first))
+    settled = np.isin(np.arange(len(labels)), [*own, len(labels) - 1])
+    classes = exchange_classes(count_steps(lists, frequent, labels, UNITS))[labels]
+    table = count_steps(lists, frequent, classes, CLASSES)
+    least = max(LEAST, int(frequent_counts[:-1].min(initial=total)))
+    for _ in range(SWEEPS):
+        chosen = choose_classes(lists.filter(F.col("n") >= least), frequent, classes, table, settled)
+        chosen = chosen.filter(F.col("n") >= total / COMMON).select("word", "class").toArrow()
+        units = units_of(chosen["word"].to_numpy(), frequent)
+        tried = classes.copy()
+        tried[units[units > END]] = chosen["class"].to_numpy()[units > END]
+        steps = count_steps(lists, frequent, tried, CLASSES)
+        if likelihood(steps) <= likelihood(table):
+            break
+        classes, table = tried, steps
+
+    settled[ENDINGS + 1:] = True
+    vocabulary = materialize(spark, choose_classes(lists, frequent, classes, table, settled), "vocabulary")
+    distinct = np.zeros(CLASSES)
+    for r in vocabulary.groupBy("class").count().collect():
+        distinct[r["class"]] = r["count"]
+    table = np.zeros((CLASSES, CLASSES), np.int64)
+    for r in (vocabulary.select("class", F.inline(F.arrays_zip("before", "times"))).groupBy("before", "class")
+              .agg(F.sum("times").alias("n")).collect()):
+        table[r["before"], r["class"]] = r["n"]
+    # log10 of a class after a class, over the size of the class
+    steps = transition_logs(table) - np.log10(table.sum(0) + 0.5 * (distinct + 1))
     base_log = float(np.log10(total + 0.5 * (seen + 1)))
-    local = (vocabulary.filter((F.col("word") == END) | common).orderBy(F.col("word") != END, F.desc("n"), "word")
-             .limit(LOCAL_WORDS + 1).toArrow().sort_by("word"))
-    known_words, known_counts, known_classes = (local[c].to_numpy() for c in ("word", "n", "class"))
-    if END not in known_words:
-        known_words, known_counts, known_classes = (np.append(a, v) for a, v in (
-            (known_words, END), (known_counts, 0), (known_classes, 0)))
 
     def score(stream):
+        word_logs = np.log10(frequent_counts + 0.5)
         for ids, group in batches(stream):
             columns = [[] for _ in range(6)]
             for k in range(0, len(group), 256):
-                words, numbers, ends = numbered(group[k:k + 256])
-                keys = word_keys(words)
-                at = np.minimum(np.searchsorted(known_words, keys), len(known_words) - 1)
-                here = known_words[at] == keys
-                of_word, n = np.where(here, known_classes[at], 0), np.where(here, known_counts[at], 0)
-                logs = np.where(here, np.log10(n + 0.5), 0)
-                for text in np.split(numbers, ends[:-1]):
-                    found, now = here[text], of_word[text]
-                    before, found_before = np.append(0, now[:-1]), np.append(True, found[:-1])
-                    both = found & found_before
-                    # Transitions with a word to look up. Classes get a multiple of
-                    # their number added, so that the join spreads them.
-                    open_ = np.flatnonzero(~both)
-                    right = np.where(found[open_], now[open_] + CLASSES * open_, keys[text[open_]])
-                    left = np.where(found_before[open_], before[open_] + CLASSES * open_, keys[text[open_ - 1]])
-                    row = (len(text), int((n[text] > 0).sum()), float((steps[before, now] - class_logs[now])[both].sum()),
-                           float(logs[text].sum()), left, right)
-                    for column, value in zip(columns, row):
-                        column.append(value)
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, types)],
-                                             ["doc_id", "n_tokens", "known", "classes", "words", "left", "right"])
+                keys, stops = token_keys(group[k:k + 256])
+                starts = np.append(0, stops[:-1])
+                units = units_of(keys, frequent)
+                here, at, of = units > END, np.maximum(units - END - 1, 0), classes[units]
+                before = np.append(0, of[:-1])
+                known = here & (frequent_counts[at] > 0)
+                rare = np.flatnonzero(~here)
+                cuts = pa.array(np.searchsorted(rare, np.append(0, stops)), pa.int32())
+                for column, values in zip(columns, (
+                        pa.array(stops - starts), pa.array(np.add.reduceat(known.astype(np.int64), starts)),
+                        pa.array(np.add.reduceat(np.where(here, steps[before, of], 0), starts)),
+                        pa.array(np.add.reduceat(np.where(here, word_logs[at], 0), starts)),
+                        pa.ListArray.from_arrays(cuts, pa.array(keys[rare])),
+                        pa.ListArray.from_arrays(cuts, pa.array(before[rare].astype(np.int32))))):
+                    column.append(values)
+            if len(group):
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.concat_arrays, columns)],
+                                                 ["doc_id", "n_tokens", "known", "classes", "words", "word", "before"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInArrow(
         score, f"doc_id {id_type}, n_tokens bigint, known bigint, classes double, words double, "
-               "left array<bigint>, right array<bigint>")
+               "word array<bigint>, before array<int>")
     scored = materialize(spark, scored.withColumn("row", F.monotonically_increasing_id()), "local-scores")
 
-    def class_of(key: str, joined: str) -> Column:
-        return F.when(F.col(key) >= 0, F.col(key) % CLASSES).otherwise(F.coalesce(joined, by_ending(key))).cast("int")
-
-    rest = scored.select("row", F.inline(F.arrays_zip("left", "right")))
-    rest = join_counted(rest, classes.filter("word < 0").toDF("left", "a"), ["left"], "left")
-    rest = rest.join(vocabulary.filter("word < 0").toDF("right", "n", "b"), "right", "left")
-    logs = spark.createDataFrame([(a, b, float(steps[a, b] - class_logs[b])) for a in range(CLASSES) for b in range(CLASSES)],
-                                 "a int, b int, step double")
-    rest = (rest.select("row", "right", "n", class_of("left", "a").alias("a"), class_of("right", "b").alias("b"))
-            .join(F.broadcast(logs), ["a", "b"]).groupBy("row")
+    # The other words are looked up; one never seen has the class of its ending.
+    by_ending = F.get(F.array(*map(F.lit, classes[:ENDINGS].tolist())), F.col("word").bitwiseAND(511).cast("int"))
+    logs = spark.createDataFrame([(a, b, float(steps[a, b])) for a in range(CLASSES) for b in range(CLASSES)],
+                                 "before int, class int, step double")
+    rest = (scored.select("row", F.inline(F.arrays_zip("word", "before")))
+            .join(vocabulary.select("word", "n", "class"), "word", "left")
+            .select("row", "before", "n", F.coalesce("class", by_ending.cast("int")).alias("class"))
+            .join(F.broadcast(logs), ["before", "class"]).groupBy("row")
             .agg(F.count("n").alias("rare_known"), F.sum("step").alias("rare_classes"),
-                 F.sum(F.when(F.col("right") < 0, F.log10(F.coalesce("n", F.lit(0)) + 0.5))).alias("rare_words")))
+                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_words")))
     emitted = F.col("words") + F.coalesce("rare_words", F.lit(0.0))
-    return scored.join(rest, "row", "left").select(
+    return scored.drop("word", "before").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (emitted - F.col("n_tokens") * base_log).alias("base_score"),
