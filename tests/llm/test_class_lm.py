@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from loglens.llm import class_lm
+from loglens.storage import materialize
 from tests.llm.helpers import ODD_TEXTS, documents
 
 TEXTS = [*ODD_TEXTS, *(" ".join(("der die das", "the an it")[i % 2].split()[(i * k) % 3] + f" w{(i + k) % 40}"
@@ -34,6 +35,46 @@ def test_base_score_and_counts(spark, monkeypatch, local_words):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_score_equals_a_plain_walk_with_the_same_classes(spark, monkeypatch):
+    kept = {}
+
+    def keep(spark, table, purpose):
+        kept[purpose] = materialize(spark, table, purpose)
+        return kept[purpose]
+
+    monkeypatch.setattr(class_lm, "materialize", keep)
+    docs = documents(spark, [*enumerate(TEXTS)])
+    rows = class_lm.score_texts(docs, docs).collect()
+    found = {r.word: r for r in kept["vocabulary"].collect()}
+    words = {w: found[k] for t in TEXTS for w, k in zip(brute(t), class_lm.token_keys([(t or "").encode()])[0].tolist())}
+    seen = Counter(w for t in TEXTS for w in brute(t))
+    assert {w: r.n for w, r in words.items()} == seen
+    of = {w: r["class"] for w, r in words.items()}
+    steps = Counter((of[a], of[b]) for t in TEXTS for a, b in zip([b"", *brute(t)], brute(t)))
+    total, size, left, distinct = sum(seen.values()), Counter(), Counter(), Counter(of.values())
+    for (a, b), n in steps.items():
+        size[b] += n
+        left[a] += n
+    assert len(size) > 3 and all(of[w] for w in seen if w)  # the end has class 0 to itself
+
+    def log(a, b, n):
+        share = (size[b] + 1) / (total + class_lm.CLASSES)
+        return math.log10((steps[a, b] + 10 * share) / (left[a] + 10)) + math.log10((n + 0.5) / (size[b] + 0.5 * (distinct[b] + 1)))
+
+    for r in rows:
+        text = brute(TEXTS[r.doc_id])
+        assert r.score == pytest.approx(sum(log(of[a], of[b], seen[b]) for a, b in zip([b"", *text], text)))
+
+
+def test_tokens_are_those_of_split():
+    long = b"x" * class_lm.LONG
+    texts = [b"", b" \t ", b"A b\x0bB\x0cab", long + b" " + long + b"y", "\u00c9 \u00e9 \u0130".encode(), b"abcdefgh abcdefghi abcdefgh\0 a\0 a"]
+    keys, stops = class_lm.token_keys(texts)
+    plain = [w for t in texts for w in [*t.lower().split(), b""]]
+    assert stops.tolist() == np.cumsum([len(t.split()) + 1 for t in texts]).tolist()
+    assert len(keys) == len(plain) and len(set(zip(keys.tolist(), plain))) == len(set(keys.tolist())) == len(set(plain))
+
+
 def test_probabilities_of_a_next_word_sum_to_one(spark):
     train = documents(spark, [(1, "a b a c"), (2, "b a")])
     # Each word after "a", the end, and one word never seen for every class.
