@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loglens.llm.components import components
 from loglens.llm.text import batches, hash_words, keyed_texts, window_hashes
 from loglens.sources.tables import read_table
-from loglens.storage import join_counted, materialize
+from loglens.storage import free_shuffles, join_counted, materialize
 
 CELLS = 1 << 20  # counters that words share
 MARKS = 4  # 64-bit words of a set's short bitmap
@@ -164,9 +164,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
                    "bits array<bigint>"), "sets")
     postings = materialize(spark, prefixes(texts, word_levels(texts), size, percent)
                            .repartition("shingle").dropDuplicates(["shingle", "set"]), "prefixes")
+    free_shuffles(spark)
     several = postings.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
     bitmaps = known.select("set", *marks).dropDuplicates(["set"])
     met = materialize(spark, postings.join(several, "shingle").join(bitmaps, "set"), "met-prefixes")
+    free_shuffles(spark)
     hubs = met.groupBy("shingle").agg(
         F.min(F.struct("place", "set", "size", "need", *marks)).alias("hub")).select("shingle", "hub.*")
 
@@ -203,6 +205,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
                   .agg(F.count("*").alias("n"), F.min(need).alias("need"))
                   .filter("n >= need" if whole_prefixes else "n > 0").select("a", "b"))
         shared = materialize(spark, shared, "candidates")
+        free_shuffles(spark)
         sets = whole_sets(shared)
         both = (shared.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
                 .withColumn("same", F.size(F.array_intersect("of_a", "of_b"))))
@@ -210,7 +213,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         return both.filter(100 * F.col("same") >= percent * union).select("a", "b")
 
     linked = materialize(spark, links(met, hubs, F.col("a.set") != F.col("b.set")), "hub-links")
-    open_ = met.join(known.select("set", "bits").dropDuplicates(["set"]), "set")
+    free_shuffles(spark)
+    # The bitmaps of a set are many times larger than a row of its prefix, so they
+    # join the rows only while pairs are compared and are not written with them.
+    longer = known.select("set", *marks, "bits").dropDuplicates(["set"])
+    open_ = met.drop(*marks)
     for step in range(HUB_STEPS + 1):
         roots = components(linked).toDF("set", "root")
         rooted = open_.drop("root").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
@@ -222,10 +229,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
             # Other hubs for each shingle, so that a group is compared with several.
             hubs = open_.groupBy("shingle").agg(F.min_by(F.struct(*(c for c in open_.columns if c != "shingle")),
                                                          F.xxhash64("set", "shingle", F.lit(step))).alias("hub")).select("shingle", "hub.*")
-            found = links(open_, hubs, apart, whole_prefixes=False)
+            found = links(open_.join(longer, "set"), hubs.join(longer, "set"), apart, whole_prefixes=False)
         else:
-            found = links(open_, open_, (F.col("a.set") < F.col("b.set")) & apart)
+            both = open_.join(longer, "set")
+            found = links(both, both, (F.col("a.set") < F.col("b.set")) & apart)
         linked = materialize(spark, linked.union(found), "links-so-far")
+        free_shuffles(spark)
     roots = components(linked).toDF("set", "root")
 
     placed = (known.join(roots, "set", "left")

@@ -5,8 +5,10 @@ import re
 
 import pytest
 
+from loglens.llm import jaccard
 from loglens.llm.components import components
 from loglens.llm.jaccard import similar_documents
+from loglens.storage import materialize
 from tests.llm.helpers import ODD_TEXTS, documents
 
 
@@ -52,6 +54,18 @@ def test_empty_table_and_repeated_rows(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_bitmaps_are_not_written_for_every_prefix_row(spark, monkeypatch):
+    written = {}
+
+    def record(spark, df, purpose):
+        written[purpose] = df.columns
+        return materialize(spark, df, purpose)
+
+    monkeypatch.setattr(jaccard, "materialize", record)
+    similar_documents(documents(spark, [(1, "a b c d"), (2, "a b c d e")]), 3, 60)
+    assert set(written["open-prefixes"]) == {"shingle", "set", "place", "size", "need", "root"}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(5, 3), (3, 5), (9, 9)], "a bigint, b bigint")
     rows = {r.node: r.root for r in components(links).collect()}
