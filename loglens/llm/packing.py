@@ -28,7 +28,7 @@ OPEN_WINDOWS = 4096  # partly filled windows a task holds before it joins them
 BATCH_IDS = 1_000_000
 CACHED = 1_000_000  # distinct words whose ids a process remembers before it starts afresh
 MARKS = b".,;:!?"
-TOGETHER = 256  # texts whose new words are encoded in one call
+TOGETHER = 256  # texts whose new words are encoded in one call, and words in one text for it
 
 
 class WordIds(dict):
@@ -36,19 +36,44 @@ class WordIds(dict):
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.joins = bool(suffix)
         self.encode([b"one", b"1", *(bytes([m]) for m in MARKS), *(w + bytes([m]) for w in (b"one", b"1") for m in MARKS)])
         self.cuts_at_marks = all(self[w + bytes([m])] == self[w] + self[bytes([m])] for w in (b"one", b"1") for m in MARKS)
 
+    def tokens(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(self, words: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        for word, tokens in zip(words, encoded):
-            ids = tokens.ids
+        """Words of letters are encoded many in one text, which is faster, and told
+        apart by the tokens that end a word. If their number differs from that of
+        the words, these are encoded one by one, like all others."""
+        alone, joined = [], []
+        for word in words:
+            (joined if self.joins and word.decode().isalpha() else alone).append(word)
+        groups = [joined[at:at + TOGETHER] for at in range(0, len(joined), TOGETHER)]
+        for group, ids in zip(groups, self.tokens([b" ".join(g).decode() for g in groups])):
+            ids = np.array(ids, "<i4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(group) and ends[-1] == ids.nbytes:
+                ids = ids.tobytes()
+                self.update((word, ids[a:b]) for word, a, b in zip(group, [0, *ends], ends))
+            else:
+                alone += group
+        for word, ids in zip(alone, self.tokens([w.decode() for w in alone])):
             self[word] = struct.pack(f"<{len(ids)}i", *ids)
 
+    def unknown(self, words: set[bytes]) -> set[bytes]:
+        """Looks each word up; ``words - self.keys()`` would walk the whole table."""
+        return {word for word in words if word not in self}
+
     def learn(self, words: set[bytes]) -> None:
         """Add those of the words that are new. Words that differ only in the mark
         after them are encoded once if the tokenizer cuts there."""
-        new = words - self.keys()
+        new = self.unknown(words)
         if len(self) + len(new) > CACHED:
             self.clear()
             new = words
@@ -59,7 +84,7 @@ class WordIds(dict):
                 if len(core) == len(word) - 1 and core[-1:].isalnum():
                     marked[word] = core
         parts = (new - marked.keys()).union(marked.values(), (word[-1:] for word in marked))
-        self.encode(list(parts - self.keys()))
+        self.encode(list(self.unknown(parts)))
         for word, core in marked.items():
             self[word] = self[core] + self[word[-1:]]
 

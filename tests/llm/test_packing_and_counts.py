@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from loglens.llm.packing import Windows, pack_documents, with_checksums
+from loglens.llm.packing import Windows, WordIds, pack_documents, with_checksums
 from loglens.llm.token_counts import count_tokens
 from tests.llm.helpers import ODD_TEXTS, WORD_BPE, documents
 
@@ -33,6 +33,24 @@ def test_tokenizer_that_keeps_white_space_is_refused(spark):
         count_tokens(documents(spark, [(1, "a")]), WORD_BPE.replace("word_bpe_49k", "byte_bpe_50k"))
 
 
+def test_words_get_the_ids_they_have_alone():
+    words = "the cat İstanbul ﬁn ét ǅ ªº straße ไทย x1 a.b <|endoftext|> don't ' WORD 中文 qzxj".split()
+    for group in (words, ["the", "cat", "qzxj"], ["İ", "the"], ["1"]):
+        ids = WordIds(WORD_BPE)
+        ids.learn({w.encode() for w in group})
+        assert {w: np.frombuffer(ids[w.encode()], "<i4").tolist() for w in group} == {w: whole(w) for w in group}
+
+
+def test_learning_words_does_not_walk_the_known_ones():
+    class Table(WordIds):
+        def keys(self):
+            raise AssertionError("all known words were read")
+
+    ids = Table(WORD_BPE)
+    ids.learn({b"the", b"cat."})
+    assert {b"the", b"cat", b"cat."} <= set(ids)
+
+
 @pytest.mark.parametrize("capacity", [8, 2048])
 def test_packing_is_a_round_trip(spark, capacity):
     texts = [*ODD_TEXTS, *("some words " * n for n in range(1, 40))]
