@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.components import components
@@ -31,6 +31,8 @@ CELLS = 1 << 20  # counters that words share
 MARKS = 4  # 64-bit words of a set's short bitmap
 MOST_BITS = 64  # most words of its long one
 HUB_STEPS = 3  # comparisons with further hubs
+TEXTS = 1000  # texts whose sets a task holds at once
+FEW = 8  # sets with one shingle that are compared at once
 LONGEST = 4  # most shared prefix shingles that can be asked for
 
 
@@ -86,7 +88,7 @@ def word_levels(texts: DataFrame) -> np.ndarray:
 
     def count(stream):
         cells = np.zeros(CELLS, np.int64)
-        for _, group in batches(stream):
+        for _, group in batches(stream, TEXTS):
             for text in group:
                 np.add.at(cells, word_hashes(text) >> np.uint64(44), 1)
         used = np.flatnonzero(cells)
@@ -115,7 +117,7 @@ def prefixes(texts: DataFrame, levels: np.ndarray, size: int, percent: int) -> D
     """``(shingle, set, place, size, need)`` for the prefix of every text."""
 
     def cut(stream):
-        for _, group in batches(stream):
+        for _, group in batches(stream, TEXTS):
             parts = []
             for text in group:
                 words = word_hashes(text)
@@ -149,7 +151,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def summarise(stream):
-        for ids, group in batches(stream):
+        for ids, group in batches(stream, TEXTS):
             sets = [shingles(word_hashes(text), size)[0] for text in group]
             bits = [parity_bits(s) for s in sets]
             bitmaps = np.array([folded(b) for b in bits], np.int64).reshape(-1, MARKS)
@@ -162,18 +164,39 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     known = materialize(spark, texts.mapInArrow(
         summarise, f"doc_id {id_type}, n_shingles bigint, set bigint, {', '.join(f'{m} bigint' for m in marks)}, "
                    "bits array<bigint>"), "sets")
-    postings = materialize(spark, prefixes(texts, word_levels(texts), size, percent)
-                           .repartition("shingle").dropDuplicates(["shingle", "set"]), "prefixes")
+
+    def can_meet(x, y) -> Column:
+        """Whether sets that share a shingle of their prefixes can be similar, by
+        their sizes. ``x`` and ``y`` give the columns of the two rows."""
+        # What two sets can share from here on, the shingles asked for included.
+        most = F.least(x("need"), y("need")) + F.least(x("size") - x("place"), y("size") - y("place")) - 1
+        return 100 * most >= percent * (x("size") + y("size") - most)
+
+    def alike(differ, x, y) -> Column:
+        """Whether sets that differ in as many shingles can be similar."""
+        return (100 + percent) * differ <= (100 - percent) * (x("size") + y("size"))
+
+    def differing(x, y) -> Column:
+        return sum(F.bit_count(x(m).bitwiseXOR(y(m))) for m in marks)
+
+    # Most shingles of the prefixes are in one set only, or in sets that have
+    # nothing else in common. Neither kind is passed on.
+    group = Window.partitionBy("shingle")
+    postings = prefixes(texts, word_levels(texts), size, percent).repartition("shingle").dropDuplicates(["shingle", "set"])
+    several = materialize(spark, postings.withColumn("n", F.count("*").over(group)).filter("n > 1"), "prefixes")
     free_shuffles(spark)
-    several = postings.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
     bitmaps = known.select("set", *marks).dropDuplicates(["set"])
-    met = materialize(spark, postings.join(several, "shingle").join(bitmaps, "set"), "met-prefixes")
+    row = F.struct("set", "place", "size", "need", *marks)
+    others = several.join(bitmaps, "set").withColumn("others", F.collect_list(F.when(F.col("n") <= FEW, row)).over(group))
+    similar = F.exists("others", lambda o: (o["set"] != F.col("set")) & can_meet(F.col, o.getField)
+                       & alike(differing(F.col, o.getField), F.col, o.getField))
+    met = materialize(spark, others.filter((F.col("n") > FEW) | similar).drop("n", "others"), "met-prefixes")
     free_shuffles(spark)
     hubs = met.groupBy("shingle").agg(
         F.min(F.struct("place", "set", "size", "need", *marks)).alias("hub")).select("shingle", "hub.*")
 
     def gather(stream):
-        for _, group in batches(stream):
+        for _, group in batches(stream, TEXTS):
             sets = [shingles(word_hashes(text), size)[0] for text in group]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(map(set_key, sets), pa.int64()),
@@ -187,20 +210,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         found = owned.select("doc_id", "text").mapInArrow(gather, "set bigint, shingles array<bigint>")
         return materialize(spark, found.dropDuplicates(["set"]), "shingle-sets")
 
-    def alike(differ):
-        """Whether sets that differ in as many shingles can be similar."""
-        return (100 + percent) * differ <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
+    def of_a(name: str) -> Column:
+        return F.col(f"a.{name}")
+
+    def of_b(name: str) -> Column:
+        return F.col(f"b.{name}")
 
     def links(left: DataFrame, right: DataFrame, apart, whole_prefixes: bool = True) -> DataFrame:
         """Pairs of sets that share enough of their prefixes and are similar. When
         ``right`` has only some sets of each shingle, one shared shingle is enough."""
         a, b = left.alias("a"), right.alias("b")
         need = F.least("a.need", "b.need")
-        # What two sets can share from here on, the shingles asked for included.
-        most = need + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
-        differ = sum(F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in marks)
         shared = (a.join(b, (F.col("a.shingle") == F.col("b.shingle"))
-                         & (100 * most >= percent * (F.col("a.size") + F.col("b.size") - most)) & alike(differ) & apart)
+                         & can_meet(of_a, of_b) & alike(differing(of_a, of_b), of_a, of_b) & apart)
                   .groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
                   .agg(F.count("*").alias("n"), F.min(need).alias("need"))
                   .filter("n >= need" if whole_prefixes else "n > 0").select("a", "b"))
@@ -224,7 +246,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         mixed = (rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                  .filter("low <> high").select("shingle"))
         open_ = materialize(spark, rooted.join(mixed, "shingle"), "open-prefixes")
-        apart = (F.col("a.root") != F.col("b.root")) & alike(F.expr(DIFFERING_BITS))
+        apart = (F.col("a.root") != F.col("b.root")) & alike(F.expr(DIFFERING_BITS), of_a, of_b)
         if step < HUB_STEPS:
             # Other hubs for each shingle, so that a group is compared with several.
             hubs = open_.groupBy("shingle").agg(F.min_by(F.struct(*(c for c in open_.columns if c != "shingle")),

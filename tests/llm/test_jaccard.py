@@ -66,6 +66,23 @@ def test_bitmaps_are_not_written_for_every_prefix_row(spark, monkeypatch):
     assert set(written["open-prefixes"]) == {"shingle", "set", "place", "size", "need", "root"}
 
 
+def test_only_shingles_of_sets_that_can_be_similar_are_passed_on(spark, monkeypatch):
+    written = {}
+
+    def record(spark, df, purpose):
+        written[purpose] = materialize(spark, df, purpose)
+        return written[purpose]
+
+    rng = random.Random(3)
+    # Both texts begin with the same rare words and have no others in common.
+    texts = ["rare words here " + " ".join(rng.choice(v) for _ in range(200)) for v in ("abcdefgh", "qrstuvwx")]
+    monkeypatch.setattr(jaccard, "materialize", record)
+    rows = similar_documents(documents(spark, enumerate(texts)), 3, 90).collect()
+    assert {r.component_id for r in rows} == {0, 1}
+    assert written["prefixes"].groupBy("shingle").count().filter("count = 1").count() == 0 < written["prefixes"].count()
+    assert written["met-prefixes"].count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(5, 3), (3, 5), (9, 9)], "a bigint, b bigint")
     rows = {r.node: r.root for r in components(links).collect()}
