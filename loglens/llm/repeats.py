@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.llm.text import hash_words, window_hashes
+from loglens.llm.text import hash_words, parts, window_hashes
 from loglens.sources.tables import read_table
 from loglens.storage import free_shuffles, materialize
 
 ANCHOR = 5
+TEXTS = 500  # texts whose words and windows a task holds at once
 WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 LAST = (1 << 63) - 1
 
@@ -53,7 +54,7 @@ def repeated_anchors(texts: DataFrame, size: int) -> DataFrame:
     """``(doc, tie, anchors)``: per text, its anchors that occur twice or more."""
 
     def find(stream):
-        for batch in stream:
+        for batch in parts(stream, TEXTS):
             anchors = [anchor_runs(hash_words(t.split()), size)[0]
                        for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -72,7 +73,7 @@ def paths(texts: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
     hashes of its words, ``windows`` those of its ``n`` windows."""
 
     def walk(stream):
-        for batch in stream:
+        for batch in parts(stream, TEXTS):
             columns = [[] for _ in range(8)]
             for text, doc, tie, wanted in zip(
                     batch.column("text").cast(pa.binary()).to_pylist(), batch.column("doc").to_pylist(),
@@ -144,7 +145,7 @@ def remove_repeats(docs: DataFrame, size: int = 20, id_col: str = "doc_id", text
     names, at = rows.columns, rows.columns.index(text_col)
 
     def cut(stream):
-        for batch in stream:
+        for batch in parts(stream, TEXTS):
             texts, counts, gone = batch.column(at).cast(pa.binary()).to_pylist(), [], []
             for i, runs in enumerate(batch.column(len(names)).to_pylist()):
                 n = len((texts[i] or b"").split())

@@ -31,15 +31,20 @@ def word_bpe_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def batches(stream: Iterator[pa.RecordBatch], rows: int | None = None) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Per Arrow batch of ``(doc_id, text)``, or per ``rows`` rows of it: the ids,
-    and each text as UTF-8 bytes, null as empty."""
+def parts(stream: Iterator[pa.RecordBatch], rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The Arrow batches of a stream, cut into parts of at most ``rows`` rows."""
     for whole in stream:
         step = rows or max(1, len(whole))
         for at in range(0, max(1, len(whole)), step):
-            batch = whole.slice(at, step)
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            yield batch.column(0), [t or b"" for t in texts]
+            yield whole.slice(at, step)
+
+
+def batches(stream: Iterator[pa.RecordBatch], rows: int | None = None) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Per Arrow batch of ``(doc_id, text)``, or per ``rows`` rows of it: the ids,
+    and each text as UTF-8 bytes, null as empty."""
+    for batch in parts(stream, rows):
+        texts = batch.column(1).cast(pa.binary()).to_pylist()
+        yield batch.column(0), [t or b"" for t in texts]
 
 
 def hash_words(words: list[bytes]) -> np.ndarray:

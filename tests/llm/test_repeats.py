@@ -1,10 +1,13 @@
 """Removal of repeated passages against looking at every window."""
 
 import random
+from unittest.mock import MagicMock
 
+import pyarrow as pa
 import pytest
 
-from loglens.llm.repeats import remove_repeats
+from loglens.llm.repeats import TEXTS, anchor_runs, paths, remove_repeats
+from loglens.llm.text import hash_words
 from tests.llm.helpers import ODD_TEXTS, documents
 
 
@@ -54,3 +57,17 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = {(r.doc_id, r.text): r.n_removed for r in remove_repeats(docs).collect()}
     assert rows == {(5, text): 0, (None, "end"): 30, (6, None): 0}
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_task_holds_the_windows_of_few_texts_at_once():
+    texts = MagicMock()
+    paths(texts, MagicMock(), 20)
+    walk = texts.join.return_value.select.return_value.mapInArrow.call_args.args[0]
+    n = 2 * TEXTS + 1
+    anchor = int(anchor_runs(hash_words([b"x"] * 20), 20)[0][0])
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(["x " * 20] * n), pa.array(range(n)), pa.array([0] * n, pa.int32()), pa.array([[anchor]] * n)],
+        ["text", "doc", "tie", "anchors"])
+    out = list(walk(iter([batch])))
+    assert [len(part) for part in out] == [TEXTS, TEXTS, 1]
+    assert [doc for part in out for doc in part.column(3).to_pylist()] == list(range(n))
