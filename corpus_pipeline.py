@@ -48,8 +48,9 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of 2048."""
-    return pack_documents(docs, word_bpe_file())
+    """Token ids of all documents in sequences of 2048. Few words are remembered, as
+    executors still hold memory that the other stages took."""
+    return pack_documents(docs, word_bpe_file(), known_words=200_000)
 
 
 STAGES = [

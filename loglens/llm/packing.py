@@ -25,16 +25,17 @@ from loglens.llm.token_counts import check_cuts_at_space
 from loglens.sources.tables import read_table
 
 OPEN_WINDOWS = 4096  # partly filled windows a task holds before it joins them
-BATCH_IDS = 1_000_000
+BATCH_IDS = 250_000
 CACHED = 1_000_000  # distinct words whose ids a process remembers before it starts afresh
 MARKS = b".,;:!?"
-TOGETHER = 256  # texts whose new words are encoded in one call, and words in one text for it
+TOGETHER = 256  # texts held and encoded at once, and words in one text for the tokenizer
 
 
 class WordIds(dict):
-    """The token ids of words, as bytes."""
+    """The token ids of words, as bytes, of ``most`` words at once."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, most: int = CACHED):
+        self.most = most
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         vocabulary = self.tokenizer.get_vocab()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -74,7 +75,7 @@ class WordIds(dict):
         """Add those of the words that are new. Words that differ only in the mark
         after them are encoded once if the tokenizer cuts there."""
         new = self.unknown(words)
-        if len(self) + len(new) > CACHED:
+        if len(self) + len(new) > self.most:
             self.clear()
             new = words
         marked = {}
@@ -89,11 +90,11 @@ class WordIds(dict):
             self[word] = self[core] + self[word[-1:]]
 
 
-@functools.cache
-def word_ids(tokenizer_file: str) -> WordIds:
+@functools.lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str, most: int = CACHED) -> WordIds:
     """One table a process: the tasks that run in it one after the other share it."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-    return WordIds(tokenizer_file)
+    return WordIds(tokenizer_file, most)
 
 
 class Windows:
@@ -158,7 +159,7 @@ class Windows:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", known_words: int = CACHED) -> DataFrame:
     """Pieces of documents in sequences of at most ``capacity`` token ids:
     ``(doc_id, start, ids, doc_tokens, sequence_id, offset)``.
 
@@ -168,13 +169,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     sequence's. Each task packs the rows it reads, so nothing is shuffled and
     a lost task packs its rows again in the same way. Repeated rows are packed
     as often as they occur; an empty table gives no rows.
+
+    A process remembers the ids of ``known_words`` distinct words, nearly 200 MB
+    for a million. With fewer it encodes rare words again more often.
     """
     check_cuts_at_space(tokenizer_file)
     rows = keyed_texts(docs, id_col, text_col)
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def pack(stream):
-        encoded = word_ids(tokenizer_file)
+        encoded = word_ids(tokenizer_file, known_words)
         end = np.array([end_id], "<i4").tobytes()
         windows, full, waiting = Windows(capacity), [], 0
         sequence = TaskContext.get().partitionId() << 33
@@ -201,13 +205,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
                  pa.array(offsets, pa.int64())],
                 ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
-        for doc_ids, texts in batches(stream):
+        for doc_ids, texts in batches(stream, TOGETHER):
             arrow_id = doc_ids.type
-            for at, (doc_id, text) in enumerate(zip(doc_ids.to_pylist(), texts)):
-                if at % TOGETHER == 0:
-                    split = [t.split() for t in texts[at:at + TOGETHER]]
-                    encoded.learn(set(chain.from_iterable(split)))
-                ids = np.frombuffer(b"".join(map(encoded.__getitem__, split[at % TOGETHER])) + end, "<i4")
+            split = [t.split() for t in texts]
+            encoded.learn(set(chain.from_iterable(split)))
+            for doc_id, words in zip(doc_ids.to_pylist(), split):
+                ids = np.frombuffer(b"".join(map(encoded.__getitem__, words)) + end, "<i4")
                 tail = len(ids) - len(ids) % capacity
                 full += [[(doc_id, at, len(ids), ids[at:at + capacity])]
                          for at in range(0, tail, capacity)]

@@ -1,12 +1,15 @@
 """Token counts and packing against the tokenizer run on whole texts."""
 
 import functools
+from unittest.mock import MagicMock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from loglens.llm.packing import Windows, WordIds, pack_documents, with_checksums
+from loglens.llm import packing
+from loglens.llm.packing import TOGETHER, Windows, WordIds, pack_documents, with_checksums
 from loglens.llm.token_counts import count_tokens
 from tests.llm.helpers import ODD_TEXTS, WORD_BPE, documents
 
@@ -51,6 +54,31 @@ def test_learning_words_does_not_walk_the_known_ones():
     assert {b"the", b"cat", b"cat."} <= set(ids)
 
 
+def test_a_task_holds_few_texts_and_words_at_once(monkeypatch):
+    held = []
+
+    class Table(WordIds):
+        def learn(self, words):
+            super().learn(words)
+            held.append((len(words), len(self)))
+
+    docs = MagicMock()
+    monkeypatch.setattr(packing, "word_ids", lambda file, most: Table(file, most))
+    monkeypatch.setattr(packing, "TaskContext", MagicMock(**{"get.return_value.partitionId.return_value": 0}))
+    pack_documents(docs, WORD_BPE, known_words=2 * TOGETHER)
+    pack = docs.select.return_value.mapInArrow.call_args.args[0]
+    n = 4 * TOGETHER + 1
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([f"x{i}" for i in range(n)])], ["doc_id", "text"])
+    texts = MagicMock(wraps=packing.batches)
+    monkeypatch.setattr(packing, "batches", texts)
+    rows = [row for part in pack(iter([batch])) for row in part.to_pylist()]
+    assert texts.call_args.args[1:] == (TOGETHER,)
+    assert [words for words, _ in held] == [TOGETHER] * 4 + [1]
+    assert max(known for _, known in held) <= 2 * TOGETHER
+    ids = {i: [x for r in sorted(rows, key=lambda r: r["start"]) if r["doc_id"] == i for x in r["ids"]] for i in (0, n - 1)}
+    assert ids == {i: [*whole(f"x{i}"), 1] for i in ids}
+
+
 @pytest.mark.parametrize("capacity", [8, 2048])
 def test_packing_is_a_round_trip(spark, capacity):
     texts = [*ODD_TEXTS, *("some words " * n for n in range(1, 40))]
